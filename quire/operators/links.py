@@ -74,3 +74,12 @@ def time_labels(links: DataFrame) -> DataFrame:
     return dedupe_link_queue(links).select(
         "seq", time_label("queued_at").alias("label"),
         time_label("queued_at", extended=True).alias("label_extended"))
+
+
+def new_links_since(links_df: DataFrame, seen_urls: DataFrame) -> DataFrame:
+    """Distinct queued PDF URLs never seen before (exact comparison)."""
+    arrivals = dedupe_link_queue(links_df).where(urls.is_pdf_url("pdf_url"))
+    per_url = arrivals.groupBy("pdf_url").agg(F.min("seq").alias("first_seq"),
+                                              F.count(F.lit(1)).alias("n_arrivals"))
+    seen = seen_urls.where(F.col("pdf_url").isNotNull()).select("pdf_url").distinct()
+    return per_url.join(seen, "pdf_url", "left_anti")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import features, fetch, links, pdf, text
 from quire.plans import scrape
+from quire.sources import history
 from quire.session import scratch_path
 from quire.sources.tables import read_table
 
@@ -309,3 +310,50 @@ def approx_distinct_terms(spark, root):
 
 def approx_top_terms(spark, root):
     return features.approx_top_terms(_docs(spark, root))
+
+
+# ---------------------------------------------------------------- earlier scrape files
+
+def _parsed_history(spark, root):
+    return history.parsed_records(_t(spark, root, "scrape_history")).checkpoint(eager=True)
+
+
+def load_scrape_table(spark, root):
+    out = scratch_path(spark, "scrape_table")
+    loaded = history.load_scrape_table(_t(spark, root, "scrape_history"), table_path=f"{out}/records",
+                                       quarantine_path=f"{out}/quarantine")
+    loaded.createOrReplaceTempView("scrape_records")
+    return spark.sql("SELECT * FROM scrape_records")
+
+
+def quarantine_scrape_history(spark, root):
+    out = scratch_path(spark, "scrape_quarantine")
+    history.quarantine(_parsed_history(spark, root)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def assign_global_history_ids(spark, root):
+    from quire.operators.ids import dense_ids
+    loaded = history.loaded_records(_parsed_history(spark, root))
+    return dense_ids(loaded.select("source_file", "pdf_id", "pdf_url"), ["source_file", "pdf_id"],
+                     "global_id").select("source_file", "pdf_id", "global_id", "pdf_url")
+
+
+def merge_scrape_results(spark, root):
+    loaded = history.loaded_records(_parsed_history(spark, root))
+    return history.merge_scrape_results(loaded, scratch_path(spark, "merged_scrapes"))
+
+
+def history_entities(spark, root):
+    return history.history_entities(history.loaded_records(_parsed_history(spark, root)))
+
+
+def history_status_by_file(spark, root):
+    parsed = _parsed_history(spark, root)
+    return history.history_status_by_file(_t(spark, root, "scrape_history"), parsed,
+                                          history.loaded_records(parsed))
+
+
+def new_links_since_history(spark, root):
+    loaded = history.loaded_records(_parsed_history(spark, root))
+    return links.new_links_since(_t(spark, root, "link_queue"), loaded.select("pdf_url"))
