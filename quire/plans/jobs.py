@@ -357,3 +357,56 @@ def history_status_by_file(spark, root):
 def new_links_since_history(spark, root):
     loaded = history.loaded_records(_parsed_history(spark, root))
     return links.new_links_since(_t(spark, root, "link_queue"), loaded.select("pdf_url"))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dirs(spark, name):
+    base = scratch_path(spark, name)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def scrape_stream(spark, root):
+    from quire.schemas import SCRAPE_COLUMNS
+    from quire.streaming import links as S
+    out, ck = _stream_dirs(spark, "scrape_stream")
+    S.scrape_stream(S.stream_links(spark, root), _t(spark, root, "pdf_fetches"), out, ck,
+                    maxpages=SCRAPE_MAXPAGES)
+    return S.read_output(spark, out).select(*SCRAPE_COLUMNS)
+
+
+def stream_dedupe_links(spark, root):
+    from quire.streaming import links as S
+    out, ck = _stream_dirs(spark, "stream_dedupe_links")
+    S.stream_dedupe_links(S.stream_links(spark, root), out, ck)
+    return spark.read.parquet(out)
+
+
+def stream_new_urls(spark, root):
+    from quire.streaming import links as S
+    out, ck = _stream_dirs(spark, "stream_new_urls")
+    S.stream_new_urls(S.stream_links(spark, root), out, ck)
+    return S.read_output(spark, out)
+
+
+def stream_links_per_referrer(spark, root):
+    from quire.streaming import links as S
+    out, ck = _stream_dirs(spark, "stream_links_per_referrer")
+    S.stream_links_per_referrer(S.stream_links(spark, root), out, ck)
+    return S.links_per_referrer_result(spark, out)
+
+
+# Documents scraped before this instant (2026-05-01 00:00 UTC, in epoch
+# microseconds) fit the vocabulary that later arrivals are vectorised against.
+VOCABULARY_CUTOFF_MICROS = 1_777_593_600_000_000
+
+
+def stream_count_vectors(spark, root):
+    from quire.streaming import links as S
+    base = scratch_path(spark, "stream_count_vectors")
+    docs = _docs(spark, root)
+    fitted = docs.where(F.col("scraped_at") < F.timestamp_micros(F.lit(VOCABULARY_CUTOFF_MICROS)))
+    features.fit_vocabulary(fitted).write.mode("overwrite").parquet(f"{base}/vocabulary")
+    vocab = spark.read.parquet(f"{base}/vocabulary")
+    S.stream_count_vectors(S.stream_docs(spark, root), vocab, f"{base}/out", f"{base}/checkpoint")
+    return S.read_output(spark, f"{base}/out")
