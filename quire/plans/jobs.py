@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.operators import features, fetch, links, pdf, text
+from quire.operators import entities, features, fetch, links, pdf, text
 from quire.plans import scrape
 from quire.sources import history
 from quire.session import scratch_path
@@ -410,3 +410,54 @@ def stream_count_vectors(spark, root):
     vocab = spark.read.parquet(f"{base}/vocabulary")
     S.stream_count_vectors(S.stream_docs(spark, root), vocab, f"{base}/out", f"{base}/checkpoint")
     return S.read_output(spark, f"{base}/out")
+
+
+# ---------------------------------------------------------------- entities
+
+def gazetteer_mentions(spark, root):
+    return entities.gazetteer_mentions(_docs(spark, root), _t(spark, root, "gazetteer"))
+
+
+def entity_label_counts(spark, root):
+    docs = _docs(spark, root)
+    return entities.entity_label_counts(entities.gazetteer_mentions(docs, _t(spark, root, "gazetteer")), docs)
+
+
+def extract_entities(spark, root):
+    tagged = entities.extract_entities(_docs(spark, root), _t(spark, root, "gazetteer"))
+    return tagged.select("doc_id", F.posexplode("nlp").alias("pos", "m")).select(
+        "doc_id", F.col("pos").cast("int").alias("pos"), "m.text", "m.ner", "m.begin", "m.end")
+
+
+# ---------------------------------------------------------------- learning
+
+def train_form_classifier(spark, root):
+    from quire.operators import ml
+    docs = _docs(spark, root)
+    model = ml.train_form_classifier(docs, model_path=scratch_path(spark, "form_classifier"))
+    return ml.evaluate_form_classifier(model, docs)
+
+
+def predict_form_labels(spark, root):
+    from quire.operators import ml
+    docs = _docs(spark, root)
+    model = ml.train_form_classifier(docs, model_path=scratch_path(spark, "form_classifier"))
+    return ml.score_forms(model, docs.where(F.col("form_label").isNull()))
+
+
+def cluster_documents(spark, root):
+    from quire.operators import ml
+    return ml.cluster_documents(_docs(spark, root), k=20)
+
+
+def topic_model(spark, root):
+    from quire.operators import ml
+    doc_topics, topic_terms = ml.topic_model(_docs(spark, root), k=10,
+                                             stop_words=text.word_list(_t(spark, root, "stop_words"), "word"))
+    topic_terms.write.mode("overwrite").parquet(scratch_path(spark, "topic_terms"))
+    return doc_topics
+
+
+def similar_documents_lsh(spark, root):
+    from quire.operators import similarity
+    return similarity.similar_pairs(_docs(spark, root))
