@@ -173,3 +173,46 @@ def approx_top_terms(docs: DataFrame, support: float = 0.001) -> DataFrame:
     total = toks.select(F.count(F.lit(1))).scalar()
     counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("cf_est"))
     return counts.where(F.col("cf_est") >= total * F.lit(support * 0.75))
+
+
+def _terms_sql() -> str:
+    from quire.operators.text import TOKENS_SQL
+    return f"SELECT doc_id, token AS term FROM ({TOKENS_SQL}) WHERE length(token) >= 2"
+
+
+# DuckDB statements of what the feature jobs return (tests compare with them).
+ORACLE_SQL = {
+    "fit_vocabulary": f"""
+        WITH c AS (SELECT doc_id, term, count(*) AS n FROM ({_terms_sql()}) GROUP BY ALL),
+             s AS (SELECT term, count(*) AS df, sum(n) AS cf FROM c GROUP BY term)
+        SELECT term, CAST(row_number() OVER (ORDER BY term COLLATE "C") - 1 AS INTEGER) AS term_id,
+               CAST(df AS BIGINT) AS df, CAST(cf AS BIGINT) AS cf,
+               ln((1 + (SELECT count(*) FROM doc_texts)) / (1 + df)) + 1 AS idf FROM s""",
+    "count_vectors": f"""
+        WITH c AS (SELECT doc_id, term, count(*) AS n FROM ({_terms_sql()}) GROUP BY ALL),
+             v AS (SELECT term, CAST(row_number() OVER (ORDER BY term COLLATE "C") - 1 AS INTEGER) AS term_id
+                   FROM (SELECT DISTINCT term FROM c))
+        SELECT doc_id, term, term_id, CAST(n AS BIGINT) AS count FROM c JOIN v USING (term)""",
+    "tfidf_vectors": f"""
+        WITH c AS (SELECT doc_id, term, count(*) AS n FROM ({_terms_sql()}) GROUP BY ALL),
+             i AS (SELECT term, ln((1 + (SELECT count(*) FROM doc_texts)) / (1 + count(*))) + 1 AS idf
+                   FROM c GROUP BY term),
+             w AS (SELECT doc_id, term, n * idf AS w FROM c JOIN i USING (term))
+        SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS tfidf FROM w""",
+    "term_matrix": f"""
+        WITH t AS ({_terms_sql()})
+        SELECT d.doc_id,
+               CAST(count(CASE WHEN term = 'form' THEN 1 END) AS BIGINT) AS form,
+               CAST(count(CASE WHEN term = 'permit' THEN 1 END) AS BIGINT) AS permit,
+               CAST(count(CASE WHEN term = 'signature' THEN 1 END) AS BIGINT) AS signature,
+               CAST(count(CASE WHEN term = 'applicant' THEN 1 END) AS BIGINT) AS applicant,
+               CAST(count(CASE WHEN term = 'fee' THEN 1 END) AS BIGINT) AS fee,
+               CAST(count(CASE WHEN term = 'tax' THEN 1 END) AS BIGINT) AS tax
+        FROM doc_texts d LEFT JOIN t USING (doc_id) GROUP BY d.doc_id""",
+    "top_terms_corpus": f"""
+        WITH t AS (SELECT * FROM ({_terms_sql()}) WHERE term NOT IN (SELECT word FROM stop_words)),
+             s AS (SELECT term, count(DISTINCT doc_id) AS df, count(*) AS cf FROM t GROUP BY term)
+        SELECT CAST(row_number() OVER (ORDER BY df DESC, cf DESC, term COLLATE "C") AS INTEGER) AS rank,
+               term, CAST(df AS BIGINT) AS df, CAST(cf AS BIGINT) AS cf
+        FROM s QUALIFY rank <= 100""",
+}

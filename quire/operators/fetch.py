@@ -177,3 +177,33 @@ def changed_documents(fetches: DataFrame) -> DataFrame:
     return (latest.join(prev, "pdf_url").where(F.col("d0") != F.col("d1"))
                   .select("pdf_url", "previous_fetched_at", "latest_fetched_at",
                           "previous_n_bytes", "latest_n_bytes"))
+
+
+# DuckDB statements of what the fetch-log jobs return (tests compare with them).
+_CURRENT_SQL = """
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pdf_url ORDER BY fetched_at DESC) AS rn
+                   FROM pdf_fetches) WHERE rn = 1"""
+ORACLE_SQL = {
+    "read_pdf_files": f"""
+        SELECT pdf_url, fetched_at, CAST(octet_length(content) AS BIGINT) AS n_bytes, content
+        FROM ({_CURRENT_SQL}) WHERE http_status = 200 AND content IS NOT NULL
+          AND starts_with(hex(content), '255044462D')""",
+    "validate_pdf_store": """
+        SELECT pdf_url, fetched_at, http_status, CAST(octet_length(content) AS BIGINT) AS n_bytes,
+               CASE WHEN http_status <> 200 THEN 'http_error'
+                    WHEN content IS NULL THEN 'no_content'
+                    WHEN octet_length(content) = 0 THEN 'empty'
+                    WHEN NOT starts_with(hex(content), '255044462D') THEN 'not_pdf'
+                    WHEN NOT regexp_matches(hex(content), '^(..)*2525454F46(20|09|0A|0D|0C|00)*$')
+                         THEN 'truncated'
+                    ELSE 'ok' END AS verdict
+        FROM (SELECT DISTINCT ON (pdf_url, fetched_at) * FROM pdf_fetches)""",
+    "changed_documents": """
+        WITH good AS (SELECT DISTINCT ON (pdf_url, fetched_at) pdf_url, fetched_at,
+                             CAST(octet_length(content) AS BIGINT) AS n, md5(content) AS d
+                      FROM pdf_fetches WHERE http_status = 200 AND content IS NOT NULL),
+             r AS (SELECT *, row_number() OVER (PARTITION BY pdf_url ORDER BY fetched_at DESC) AS rn FROM good)
+        SELECT a.pdf_url, b.fetched_at AS previous_fetched_at, a.fetched_at AS latest_fetched_at,
+               b.n AS previous_n_bytes, a.n AS latest_n_bytes
+        FROM r a JOIN r b ON a.pdf_url = b.pdf_url AND a.rn = 1 AND b.rn = 2 WHERE a.d <> b.d""",
+}

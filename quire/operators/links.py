@@ -83,3 +83,39 @@ def new_links_since(links_df: DataFrame, seen_urls: DataFrame) -> DataFrame:
                                               F.count(F.lit(1)).alias("n_arrivals"))
     seen = seen_urls.where(F.col("pdf_url").isNotNull()).select("pdf_url").distinct()
     return per_url.join(seen, "pdf_url", "left_anti")
+
+
+# DuckDB statements of what the link-queue jobs return, over the same tables
+# registered as views; tests compare each job with its statement.
+ORACLE_SQL = {
+    "read_links": "SELECT seq, from_page, pdf_url FROM link_queue",
+    "dedupe_link_queue": "SELECT DISTINCT seq, queued_at, from_page, pdf_url, crawler FROM link_queue",
+    "assign_pdf_ids": """
+        SELECT seq, CAST(dense_rank() OVER (ORDER BY seq) - 1 AS BIGINT) AS pdf_id, pdf_url
+        FROM (SELECT DISTINCT seq, pdf_url FROM link_queue)""",
+    "limit_links": """
+        SELECT seq, from_page, pdf_url FROM (SELECT DISTINCT seq, from_page, pdf_url FROM link_queue)
+        ORDER BY seq LIMIT 1000""",
+    "is_pdf_url": """
+        SELECT DISTINCT seq, pdf_url, contains(pdf_url, '.pdf') AS is_pdf FROM link_queue""",
+    "escape_url": """
+        SELECT DISTINCT pdf_url, replace(pdf_url, ' ', '%20') AS request_url
+        FROM link_queue WHERE pdf_url IS NOT NULL""",
+    "url_file_name": """
+        SELECT pdf_url, replace(regexp_extract(regexp_replace(replace(pdf_url, ' ', '%20'),
+                   '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*|[?#].*$', '', 'g'), '([^/;]*)[^/]*$', 1),
+                   '%20', '_') AS file_name
+        FROM (SELECT DISTINCT pdf_url FROM link_queue WHERE pdf_url IS NOT NULL)""",
+    "links_per_host": """
+        SELECT lower(regexp_extract(pdf_url, '^[A-Za-z]+://([^/?#]*)', 1)) AS host,
+               count(*) AS n_arrivals, count(DISTINCT pdf_url) AS n_urls
+        FROM (SELECT DISTINCT seq, pdf_url FROM link_queue)
+        WHERE contains(pdf_url, '.pdf') AND (starts_with(pdf_url, 'http://') OR starts_with(pdf_url, 'https://'))
+        GROUP BY 1""",
+    "time_label": """
+        SELECT seq,
+               concat_ws('_', month(queued_at), day(queued_at), hour(queued_at), minute(queued_at)) AS label,
+               concat_ws('_', month(queued_at), day(queued_at), hour(queued_at), minute(queued_at),
+                         second(queued_at), microsecond(queued_at) % 1000000) AS label_extended
+        FROM (SELECT DISTINCT seq, queued_at FROM link_queue)""",
+}

@@ -189,3 +189,40 @@ def concat_text(docs: DataFrame, group: str = "source", order: str = "doc_id") -
          .alias("parts"))
     return parts.select(group, F.size("parts").cast("long").alias("n_docs"),
                         F.array_join(F.transform("parts", lambda p: p["t"]), "").alias("text"))
+
+
+# DuckDB statement of the tokenizer, the base of the text oracles below.
+TOKENS_SQL = r"""
+    WITH cleaned AS (
+        SELECT doc_id, regexp_replace(regexp_replace(text, '(?i)n''t\b|''(s|m|d|ll|re|ve)\b', ' ', 'g'),
+                                      '[,;:@#$%&?!*()\[\]{}<>"]|--|\.{2,}', ' ', 'g') AS s
+        FROM doc_texts WHERE text IS NOT NULL),
+    parts AS (
+        SELECT doc_id, list_transform(regexp_split_to_array(s, '[ \t\n\x0B\f\r]+'),
+                                      lambda p: regexp_replace(p, '^''+|''*\.?''*$', '', 'g')) AS ps
+        FROM cleaned),
+    kept AS (
+        SELECT doc_id, list_transform(list_filter(ps, lambda p: regexp_full_match(p, '\p{L}+')), lambda p: lower(p)) AS toks
+        FROM parts)
+    SELECT doc_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM kept
+"""
+
+ORACLE_SQL = {
+    "tokenize": TOKENS_SQL,
+    "count_substrings": """
+        SELECT doc_id, needle, CAST(CASE WHEN needle = '' THEN length(text) + 1
+               ELSE (length(text) - length(replace(text, needle, ''))) // length(needle) END AS BIGINT) AS count
+        FROM doc_texts, (SELECT unnest(['form', 'Form', 'signature', '____', '$', '.', 'é', '']) AS needle)""",
+    "count_substrings_lower": """
+        SELECT doc_id, needle, CAST(CASE WHEN needle = '' THEN length(lower(text)) + 1
+               ELSE (length(lower(text)) - length(replace(lower(text), needle, ''))) // length(needle) END AS BIGINT)
+               AS count
+        FROM doc_texts, (SELECT unnest(['form', 'Form', 'signature', '____', '$', '.', 'é', '']) AS needle)""",
+    "concat_text": """
+        SELECT source, count(CASE WHEN text <> '' THEN 1 END) AS n_docs,
+               coalesce(string_agg(CASE WHEN text <> '' THEN text END, '' ORDER BY doc_id), '') AS text
+        FROM doc_texts GROUP BY source""",
+    "remove_stopwords": f"""
+        SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY pos) - 1 AS INTEGER) AS pos, token
+        FROM ({TOKENS_SQL}) t WHERE token NOT IN (SELECT word FROM stop_words)""",
+}

@@ -6,8 +6,8 @@ module only gathers them by query name.
 
 
 def all_sql() -> dict[str, str]:
-    from quire.operators import links
+    from quire.operators import features, fetch, links, text
     out = {}
-    for mod in (links,):
+    for mod in (links, fetch, text, features):
         out.update(getattr(mod, "ORACLE_SQL", {}))
     return out

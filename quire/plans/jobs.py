@@ -461,3 +461,18 @@ def topic_model(spark, root):
 def similar_documents_lsh(spark, root):
     from quire.operators import similarity
     return similarity.similar_pairs(_docs(spark, root))
+
+
+def incremental_scrape_records(spark, root):
+    return scrape.incremental_scrape_records(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"),
+                                             scratch_path(spark, "incremental_scrapes"),
+                                             maxpages=SCRAPE_MAXPAGES)
+
+
+def write_scrape_csv(spark, root):
+    from quire.sources import csvio
+    base = scratch_path(spark, "scrape_csv")
+    records = scrape.scrape_links(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"),
+                                  maxpages=SCRAPE_MAXPAGES, output_path=f"{base}/table")
+    csvio.write_scrape_csv(records, f"{base}/csv")
+    return csvio.read_scrape_csv(spark, f"{base}/csv")

@@ -183,3 +183,63 @@ def retry_failed_links(records: DataFrame, fetches: DataFrame) -> DataFrame:
     return (per_url.withColumn("request_url", urls.escape_url("pdf_url"))
                    .join(last, "request_url", "left")
                    .select("pdf_url", "n_arrivals", "last_seq", "last_status"))
+
+
+# ---------------------------------------------------------------- incremental table
+
+INCREMENTAL_COLUMNS = ["pdf_url", "request_url", "fetched_at", "dl_status", "scrape_status",
+                       "num_pages", "is_fillable", "text"]
+
+
+def _latest_snapshot(spark, table_path: str):
+    """``(number, rows)`` of the newest committed snapshot, or ``(0, None)``."""
+    from pyspark.errors import AnalysisException
+    try:
+        snaps = spark.read.parquet(table_path)
+    except AnalysisException:
+        return 0, None
+    if "snapshot" not in snaps.columns:
+        return 0, None
+    latest = snaps.select(F.max("snapshot")).first()[0]
+    if latest is None:
+        return 0, None
+    return int(latest), snaps.where(F.col("snapshot") == latest).drop("snapshot")
+
+
+def incremental_scrape_records(links: DataFrame, fetches: DataFrame, table_path: str,
+                               maxpages: int = 5) -> DataFrame:
+    """Bring the per-URL scrape table at ``table_path`` up to date.
+
+    Only URLs that are new, or whose latest fetch changed since the stored
+    row, are fetched and decoded; other rows are carried over unchanged.
+    Each run writes a complete new snapshot (``snapshot=<n>``); a failed run
+    commits nothing, so rerunning it rewrites the same snapshot number and
+    never duplicates rows.
+    """
+    spark = links.sparkSession
+    wanted = (links.select("pdf_url").where(urls.is_pdf_url("pdf_url")).distinct()
+                   .withColumn("request_url", urls.escape_url("pdf_url")))
+    latest = (fetches.groupBy("pdf_url").agg(F.max("fetched_at").alias("fetched_at"))
+                     .withColumnRenamed("pdf_url", "request_url"))
+    current = wanted.join(latest, "request_url", "left").select("pdf_url", "request_url", "fetched_at")
+    n, prev = _latest_snapshot(spark, table_path)
+    if prev is not None:
+        same = (current.alias("c").join(prev.alias("p"),
+                                        (F.col("c.pdf_url") == F.col("p.pdf_url"))
+                                        & F.col("c.fetched_at").eqNullSafe(F.col("p.fetched_at")))
+                       .select("p.*"))
+        todo = current.join(same.select("pdf_url"), "pdf_url", "left_anti")
+    else:
+        same, todo = None, current
+    requests = todo.select("request_url").distinct()
+    outcome = per_url_outcome(fetch_and_decode(requests, fetches, pdf.TextSpec(maxpages=maxpages),
+                                               f"{table_path}/_work/snapshot={n + 1}/fetched"),
+                              maxpages, False)
+    fresh = todo.join(outcome.drop("fetched_at"), "request_url", "left").select(
+        "pdf_url", "request_url", "fetched_at",
+        F.coalesce(F.col("_fetched"), F.lit("Failed")).alias("dl_status"),
+        "scrape_status", "num_pages", "is_fillable", "text")
+    snapshot = fresh if same is None else fresh.unionByName(same.select(*INCREMENTAL_COLUMNS))
+    target = f"{table_path}/snapshot={n + 1}"
+    snapshot.select(*INCREMENTAL_COLUMNS).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
