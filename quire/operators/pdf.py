@@ -160,7 +160,8 @@ def compat_page_outcome(page) -> F.Column:
 
     NULL means "undecided, go on to the next page".
     """
-    first = F.try_element_at(page["annots"], F.lit(1))
+    # The array's first element: a position-0 row exists only when it is a dictionary.
+    first = F.try_element_at(F.filter(page["annots"], lambda a: a["annot_pos"] == 0), F.lit(1))
     decides = first.isNotNull() & first["array_indirect"]
     return (F.when(~decides, F.lit(None).cast("string"))
              .when(~first["annot_indirect"], F.lit(CHECK_FAILED))
