@@ -42,12 +42,52 @@ def labelled_split(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def train_form_classifier(docs: DataFrame, model_path: str | None = None) -> PipelineModel:
+# Layout cues of a fillable form that word tokens lose: fill-in lines,
+# "Label: " fields, check boxes and date blanks (Java regex).
+LAYOUT_PATTERNS = {
+    "n_blanks": r"_{3,}",
+    "n_fields": r"\p{L}+: ",
+    "n_boxes": r"\[ \]|\u2610",
+    "n_date_blanks": r"__/__/____",
+}
+
+
+def with_layout(docs: DataFrame) -> DataFrame:
+    """Log-scaled counts of the layout cues, computed natively per row."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return docs.withColumns({name: F.log1p(F.size(F.regexp_extract_all(text, F.lit(p), 0)).cast("double"))
+                             for name, p in LAYOUT_PATTERNS.items()})
+
+
+# Words typical of form instructions, counted per document.
+FORM_WORDS = ["signature", "form", "applicant", "date", "name", "address", "sign", "print",
+              "return", "submit", "fee", "office", "use", "only"]
+
+
+def _equals(word: str):
+    return lambda t: t == F.lit(word)
+
+
+def with_form_cues(docs: DataFrame) -> DataFrame:
+    """Dense, log-scaled cue columns: layout cues, form words and text length."""
+    df = with_layout(with_terms(docs))
+    cues = {f"w_{w}": F.log1p(F.size(F.filter("terms", _equals(w))).cast("double")) for w in FORM_WORDS}
+    cues["log_terms"] = F.log1p(F.size("terms").cast("double"))
+    return df.withColumns(cues)
+
+
+FORM_CUES = list(LAYOUT_PATTERNS) + [f"w_{w}" for w in FORM_WORDS] + ["log_terms"]
+
+
+def train_form_classifier(docs: DataFrame, model_path: str | None = None,
+                          reg: float = 0.1) -> PipelineModel:
+    """Logistic regression on a few dense cues (robust with few labels, fast to fit)."""
+    from pyspark.ml.feature import VectorAssembler
     train, _ = labelled_split(docs)
-    stages = tfidf_pipeline() + [
-        LogisticRegression(featuresCol="tfidf", labelCol="label", maxIter=100, regParam=0.01,
-                           elasticNetParam=0.0, probabilityCol="probability")]
-    data = with_terms(train).withColumn("label", F.col("form_label").cast("double"))
+    stages = [VectorAssembler(inputCols=FORM_CUES, outputCol="features"),
+              LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
+                                 probabilityCol="probability")]
+    data = with_form_cues(train).withColumn("label", F.col("form_label").cast("double"))
     model = Pipeline(stages=stages).fit(data)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -56,7 +96,7 @@ def train_form_classifier(docs: DataFrame, model_path: str | None = None) -> Pip
 
 def score_forms(model: PipelineModel, docs: DataFrame) -> DataFrame:
     """``doc_id, form_prob, is_form``; NULL or empty text scores 0."""
-    scored = model.transform(with_terms(docs))
+    scored = model.transform(with_form_cues(docs))
     has_text = F.col("text").isNotNull() & (F.col("text") != "")
     prob = F.when(has_text, vector_to_array("probability")[1]).otherwise(F.lit(0.0))
     return scored.select("doc_id", prob.alias("form_prob"), (prob >= 0.5).alias("is_form"))
@@ -66,7 +106,7 @@ def evaluate_form_classifier(model: PipelineModel, docs: DataFrame) -> DataFrame
     """One row: train and test sizes, held-out accuracy and ROC AUC."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     train, test = labelled_split(docs)
-    scored = model.transform(with_terms(test)).withColumn("label", F.col("form_label").cast("double"))
+    scored = model.transform(with_form_cues(test)).withColumn("label", F.col("form_label").cast("double"))
     # numBins=0: exact curve from a distributed sort, no down-sampling.
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                         metricName="areaUnderROC", numBins=0).evaluate(scored)

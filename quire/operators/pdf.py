@@ -59,9 +59,8 @@ def decode_pdfs(df: DataFrame, content_col: str = "content", url_col: str = "pdf
     """
     spark = df.sparkSession
     ship_package(spark)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
+    from quire.operators.parallel import spread
+    df = spread(df, min_partitions)
     keep = [f for f in df.schema.fields if f.name != content_col]
     out_schema = StructType(keep + DECODED_FIELDS)
     keep_names = [f.name for f in keep]

@@ -224,7 +224,8 @@ def retry_failed_links(spark, root):
 # ---------------------------------------------------------------- text
 
 def _docs(spark, root):
-    return _t(spark, root, "doc_texts")
+    from quire.operators.parallel import spread
+    return spread(_t(spark, root, "doc_texts"))
 
 
 def tokenize(spark, root):
