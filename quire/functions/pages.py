@@ -6,7 +6,7 @@ sampling applies only when ``k > 0`` and ``n - base > k``; the sample is the
 ``seed:url:page``, so it is stable across task retries and reruns.  Pages
 come out in page order; ``maxpages > 0`` keeps the first ``maxpages``.
 
-``compat`` reproduces the original tool: every sampled-mode candidate is
+``compat`` reproduces the legacy scraper's selection: every sampled-mode candidate is
 shifted by one (its reader took 1-based numbers as 0-based), those beyond
 ``n`` are dropped, and the cap stops after the first page numbered at least
 ``maxpages`` rather than after ``maxpages`` pages.

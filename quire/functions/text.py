@@ -85,4 +85,4 @@ def time_label(ts, extended: bool = False) -> Column:
 
 def whitespace_signature(text) -> Column:
     """Lowercased text with white-space runs collapsed to one space and trimmed."""
-    return F.trim(F.regexp_replace(F.lower(_c(text)), r"[ \t\n\x0B\f\r]+", " "))
+    return F.trim(F.regexp_replace(F.lower(_c(text)), r"(?U)\s+", " "))

@@ -65,7 +65,7 @@ def tfidf_vectors(docs: DataFrame) -> DataFrame:
 
 
 def tfidf_vectors_compat(docs: DataFrame) -> DataFrame:
-    """TF-IDF the way the original tool computed it.
+    """TF-IDF by the legacy rules behind earlier scrape runs' feature files.
 
     The vocabulary and "document" frequencies come from the flat token list
     of the whole corpus (each token counts as a document), while term

@@ -155,7 +155,7 @@ def page_fillable(decoded: DataFrame) -> DataFrame:
 
 
 def compat_page_outcome(page) -> F.Column:
-    """Outcome of one page under the original first-annotation check.
+    """Outcome of one page under the legacy first-annotation check.
 
     NULL means "undecided, go on to the next page".
     """

@@ -191,6 +191,23 @@ def concat_text(docs: DataFrame, group: str = "source", order: str = "doc_id") -
                         F.array_join(F.transform("parts", lambda p: p["t"]), "").alias("text"))
 
 
+def duplicate_texts(docs: DataFrame) -> DataFrame:
+    """Groups of documents whose texts match ignoring case and white space.
+
+    Documents are grouped by digests of the normalised text (SHA-256 and
+    MD5 together), so the shuffle carries 48 bytes per document, not texts.
+    """
+    sig = T.whitespace_signature(F.col("text"))
+    keyed = (docs.where(F.col("text").isNotNull())
+                 .select("doc_id", sig.alias("_sig"))
+                 .where(F.col("_sig") != "")
+                 .select("doc_id", F.sha2("_sig", 256).alias("_digest"), F.md5("_sig").alias("_check")))
+    groups = keyed.groupBy("_digest", "_check").agg(
+        F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("n_docs"),
+        F.array_sort(F.collect_list("doc_id")).alias("doc_ids"))
+    return groups.where(F.col("n_docs") >= 2).select("group_id", "n_docs", "doc_ids")
+
+
 # DuckDB statement of the tokenizer, the base of the text oracles below.
 TOKENS_SQL = r"""
     WITH cleaned AS (

@@ -244,6 +244,10 @@ def concat_text(spark, root):
     return text.concat_text(_docs(spark, root))
 
 
+def duplicate_texts(spark, root):
+    return text.duplicate_texts(_docs(spark, root))
+
+
 def remove_stopwords(spark, root):
     return text.remove_stopwords(_docs(spark, root), _t(spark, root, "stop_words"))
 

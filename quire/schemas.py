@@ -39,7 +39,7 @@ TABLES = {
 MENTION = StructType([StructField("text", StringType()), StructField("ner", StringType()),
                       StructField("begin", IntegerType()), StructField("end", IntegerType())])
 
-# The scrape record: the ten fields of the original CSV header plus `error`.
+# The scrape record: the ten fields of the scrape CSV header plus `error`.
 SCRAPE_RECORD = _s(("pdf_id", LongType()), ("from_page", StringType()), ("pdf_url", StringType()),
                    ("dl_status", StringType()), ("scrape_status", StringType()),
                    ("num_pages", IntegerType()), ("num_pages_scraped", IntegerType()),
