@@ -75,8 +75,8 @@ def gazetteer_mentions(docs: DataFrame, gazetteer: DataFrame) -> DataFrame:
         return docs.sparkSession.createDataFrame([], "doc_id long, begin int, end int, text string, ner string")
     pattern = phrase_pattern([p for p, _ in pairs])
     labels = docs.sparkSession.createDataFrame(pairs, "text string, ner string")
-    found = (docs.where(F.col("text").isNotNull())
-                 .select("doc_id", F.inline(matches_with_offsets(F.col("text"), pattern))))
+    found = (docs.select("doc_id", F.inline_outer(matches_with_offsets(F.col("text"), pattern)))
+                 .where(F.col("text").isNotNull()))
     # The label list is the inlined phrase list: small and already size-checked.
     return (found.join(F.broadcast(labels), "text")
                  .select("doc_id", F.col("begin").cast("int"), F.col("end").cast("int"), "text", "ner"))

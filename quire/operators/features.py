@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.operators.ids import dense_ids
-from quire.operators.text import drop_words, word_list
+from quire.operators.text import drop_words, explode_terms, word_list
 
 HASH_FEATURES = 1 << 20
 
 
 def doc_terms(docs: DataFrame, min_len: int = 2) -> DataFrame:
     """``(doc_id, term, count)`` from each document's own tokens (length >= min_len)."""
-    toks = docs.select("doc_id", F.explode(F.filter(T.tokenize(F.col("text")),
-                                                    lambda t: F.length(t) >= min_len)).alias("term"))
+    toks = explode_terms(docs, ["doc_id"], F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= min_len))
     return toks.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -71,11 +70,11 @@ def tfidf_vectors_compat(docs: DataFrame) -> DataFrame:
     of the whole corpus (each token counts as a document), while term
     frequencies come from the raw-text analyser.
     """
-    tokens = docs.select(F.explode(T.tokenize(F.col("text"))).alias("term"))
+    tokens = explode_terms(docs, [], T.tokenize(F.col("text")))
     n_tokens = tokens.select(F.count(F.lit(1))).scalar()
     vocab = (tokens.where(F.length("term") >= 2).groupBy("term")
                    .agg(_idf(n_tokens, F.count(F.lit(1))).alias("idf")))
-    words = docs.select("doc_id", F.explode(T.analysed_words(F.col("text"))).alias("term"))
+    words = explode_terms(docs, ["doc_id"], T.analysed_words(F.col("text")))
     tf = words.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     raw = tf.join(vocab, "term").withColumn("_w", F.col("tf") * F.col("idf"))
     return l2_normalise(raw, "_w", "tfidf").select("doc_id", "term", "tfidf")
@@ -87,8 +86,7 @@ def hash_vectors(docs: DataFrame, n_features: int = HASH_FEATURES) -> DataFrame:
     bucket = first 8 hex digits of MD5 mod n_features; the sign is + when
     the 9th hex digit is 0-7.  Buckets summing to zero are dropped.
     """
-    toks = docs.select("doc_id", F.explode(F.filter(T.tokenize(F.col("text")),
-                                                    lambda t: F.length(t) >= 2)).alias("term"))
+    toks = explode_terms(docs, ["doc_id"], F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= 2))
     h = F.md5(F.col("term"))
     hashed = toks.select(
         "doc_id",
@@ -119,7 +117,7 @@ def top_terms_corpus(docs: DataFrame, stop_words: DataFrame, n: int = 100) -> Da
     words = word_list(stop_words, "word") or []
     toks = F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= 2)
     toks = drop_words(toks, words)
-    counts = (docs.select("doc_id", F.explode(toks).alias("term"))
+    counts = (explode_terms(docs, ["doc_id"], toks)
                   .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("c")))
     stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("c").cast("long").alias("cf"))
     top = stats.orderBy(F.col("df").desc(), F.col("cf").desc(), F.col("term")).limit(n)
@@ -139,9 +137,8 @@ def form_indicative_terms(docs: DataFrame, n: int = 50, min_docs: int = 20) -> D
     labelled = docs.where(F.col("form_label").isNotNull())
     n1 = labelled.select(F.count(F.when(F.col("form_label") == 1, 1))).scalar()
     n0 = labelled.select(F.count(F.when(F.col("form_label") == 0, 1))).scalar()
-    present = (labelled.select("doc_id", "form_label",
-                               F.explode(F.array_distinct(F.filter(T.tokenize(F.col("text")),
-                                                                   lambda t: F.length(t) >= 2))).alias("term")))
+    present = explode_terms(labelled, ["doc_id", "form_label"],
+                            F.array_distinct(F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= 2)))
     stats = present.groupBy("term").agg(
         F.count(F.when(F.col("form_label") == 1, 1)).alias("df1"),
         F.count(F.when(F.col("form_label") == 0, 1)).alias("df0"))
@@ -155,8 +152,7 @@ def form_indicative_terms(docs: DataFrame, n: int = 50, min_docs: int = 20) -> D
 
 def approx_distinct_terms(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct terms per source, with exact doc counts."""
-    toks = docs.select("source", F.explode(F.filter(T.tokenize(F.col("text")),
-                                                    lambda t: F.length(t) >= 2)).alias("term"))
+    toks = explode_terms(docs, ["source"], F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= 2))
     est = toks.groupBy("source").agg(F.approx_count_distinct("term", rsd).cast("double").alias("n_terms_est"))
     n_docs = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n_docs"))
     return est.join(n_docs, "source").select("source", "n_docs", "n_terms_est")
@@ -169,7 +165,7 @@ def approx_top_terms(docs: DataFrame, support: float = 0.001) -> DataFrame:
     in one task; the cut-off sits between the required support and half of
     it, so rounding in the total cannot drop a qualifying term.
     """
-    toks = docs.select(F.explode(T.tokenize(F.col("text"))).alias("term"))
+    toks = explode_terms(docs, [], T.tokenize(F.col("text")))
     total = toks.select(F.count(F.lit(1))).scalar()
     counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("cf_est"))
     return counts.where(F.col("cf_est") >= total * F.lit(support * 0.75))

@@ -40,7 +40,7 @@ def similar_pairs(docs: DataFrame, threshold: float = 0.7, min_terms: int = 5,
                   bands: int = 10, rows: int = 5) -> DataFrame:
     """``doc_a < doc_b`` pairs whose exact token-set Jaccard is at least ``threshold``."""
     sets = token_sets(docs, min_terms)
-    keyed = sets.select("doc_id", F.posexplode(band_keys(minhash_signature(F.col("terms"), bands * rows),
+    keyed = sets.select("doc_id", F.posexplode_outer(band_keys(minhash_signature(F.col("terms"), bands * rows),
                                                          bands, rows)).alias("band", "bucket"))
     a, b = keyed.alias("a"), keyed.alias("b")
     cands = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))

@@ -23,9 +23,20 @@ def with_tokens(docs: DataFrame, text_col: str = "text", out: str = "tokens") ->
 
 
 def explode_tokens(df: DataFrame, tokens_col: str, key: str = "doc_id", name: str = "token") -> DataFrame:
-    """One row per ``(key, pos, token)``; NULL or empty arrays give no rows."""
-    return df.select(key, F.posexplode(tokens_col).alias("pos", name)).select(
-        key, F.col("pos").cast("int").alias("pos"), name)
+    """One row per ``(key, pos, token)``; NULL or empty arrays give no rows.
+
+    The outer generator plus a filter on its output keeps the optimiser from
+    inferring a ``size(tokens) > 0`` filter and pushing that copy of the
+    tokenizer below an earlier repartition, into the scan's tasks.
+    """
+    return (df.select(key, F.posexplode_outer(tokens_col).alias("pos", name))
+              .where(F.col("pos").isNotNull())
+              .select(key, F.col("pos").cast("int").alias("pos"), name))
+
+
+def explode_terms(df: DataFrame, keys: list[str], array_col, name: str = "term") -> DataFrame:
+    """One row per element of ``array_col`` with ``keys`` (see :func:`explode_tokens`)."""
+    return df.select(*keys, F.explode_outer(array_col).alias(name)).where(F.col(name).isNotNull())
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
@@ -173,7 +184,7 @@ def preprocess_lemmas(docs: DataFrame, lexicon: DataFrame, exceptions: DataFrame
 
 def count_substrings(docs: DataFrame, needles, force_lower: bool = False) -> DataFrame:
     """One row per ``(doc_id, needle)`` with its non-overlapping count."""
-    return docs.select("doc_id", F.inline(T.count_substrings(F.col("text"), list(needles), force_lower)))
+    return docs.select("doc_id", F.inline_outer(T.count_substrings(F.col("text"), list(needles), force_lower)))
 
 
 def concat_text(docs: DataFrame, group: str = "source", order: str = "doc_id") -> DataFrame:

@@ -430,7 +430,7 @@ def entity_label_counts(spark, root):
 
 def extract_entities(spark, root):
     tagged = entities.extract_entities(_docs(spark, root), _t(spark, root, "gazetteer"))
-    return tagged.select("doc_id", F.posexplode("nlp").alias("pos", "m")).select(
+    return tagged.select("doc_id", F.posexplode_outer("nlp").alias("pos", "m")).where("pos IS NOT NULL").select(
         "doc_id", F.col("pos").cast("int").alias("pos"), "m.text", "m.ner", "m.begin", "m.end")
 
 

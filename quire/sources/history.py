@@ -244,6 +244,7 @@ def history_entities(loaded: DataFrame) -> DataFrame:
         return pd.Series([parse_printed_mentions(s) for s in col])
 
     has = loaded.where(F.col("nlp").isNotNull())
-    return (has.select("source_file", "pdf_id", F.posexplode(parse(F.col("nlp"))).alias("pos", "m"))
+    return (has.select("source_file", "pdf_id", F.posexplode_outer(parse(F.col("nlp"))).alias("pos", "m"))
+               .where(F.col("pos").isNotNull())
                .select("source_file", "pdf_id", F.col("pos").cast("int").alias("pos"),
                        "m.text", "m.ner", "m.begin", "m.end"))

@@ -168,7 +168,7 @@ def stream_count_vectors(docs: DataFrame, vocab: DataFrame, out: str, checkpoint
     the vocabulary table joined in; nothing is kept in state.
     """
     def per_batch(df: DataFrame, batch_id: int):
-        toks = df.select("doc_id", F.explode(T.tokenize(F.col("text"))).alias("term"))
+        toks = df.select("doc_id", F.explode_outer(T.tokenize(F.col("text"))).alias("term")).where("term IS NOT NULL")
         counts = toks.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
         vec = counts.join(vocab.select("term", "term_id"), "term").select("doc_id", "term_id", "count")
         vec.write.mode("overwrite").parquet(_batch_dir(out, batch_id))

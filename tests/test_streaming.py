@@ -35,6 +35,8 @@ def _feed(src, staged, upto):
         os.makedirs(os.path.dirname(dst), exist_ok=True)
         with open(os.path.join(staged, name, files[0]), "rb") as fi, open(dst, "wb") as fo:
             fo.write(fi.read())
+        # Files arrive in queue order: later parts get later modification times.
+        os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 def test_stream_dedupe_and_scrape_survive_restart(spark, data_dir, scratch):
