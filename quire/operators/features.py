@@ -171,6 +171,11 @@ def approx_top_terms(docs: DataFrame, support: float = 0.001) -> DataFrame:
     return counts.where(F.col("cf_est") >= total * F.lit(support * 0.75))
 
 
+def _tokens_sql() -> str:
+    from quire.operators.text import TOKENS_SQL
+    return TOKENS_SQL
+
+
 def _terms_sql() -> str:
     from quire.operators.text import TOKENS_SQL
     return f"SELECT doc_id, token AS term FROM ({TOKENS_SQL}) WHERE length(token) >= 2"
@@ -205,6 +210,42 @@ ORACLE_SQL = {
                CAST(count(CASE WHEN term = 'fee' THEN 1 END) AS BIGINT) AS fee,
                CAST(count(CASE WHEN term = 'tax' THEN 1 END) AS BIGINT) AS tax
         FROM doc_texts d LEFT JOIN t USING (doc_id) GROUP BY d.doc_id""",
+    "top_keywords_per_document": f"""
+        WITH c AS (SELECT doc_id, term, count(*) AS n FROM ({_terms_sql()}) GROUP BY ALL),
+             i AS (SELECT term, ln((1 + (SELECT count(*) FROM doc_texts)) / (1 + count(*))) + 1 AS idf
+                   FROM c GROUP BY term),
+             w AS (SELECT doc_id, term, n * idf AS w FROM c JOIN i USING (term)),
+             t AS (SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS tfidf FROM w)
+        SELECT doc_id, CAST(rank AS INTEGER) AS rank, term, tfidf FROM (
+            SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY tfidf DESC, term COLLATE "C") AS rank FROM t)
+        WHERE rank <= 5""",
+    "form_indicative_terms": f"""
+        WITH l AS (SELECT doc_id, form_label FROM doc_texts WHERE form_label IS NOT NULL),
+             p AS (SELECT DISTINCT t.doc_id, t.term, l.form_label FROM ({_terms_sql()}) t JOIN l USING (doc_id)),
+             s AS (SELECT term, count(CASE WHEN form_label = 1 THEN 1 END) AS df1,
+                          count(CASE WHEN form_label = 0 THEN 1 END) AS df0 FROM p GROUP BY term),
+             n AS (SELECT count(CASE WHEN form_label = 1 THEN 1 END) AS n1,
+                          count(CASE WHEN form_label = 0 THEN 1 END) AS n0 FROM l),
+             o AS (SELECT term, df1, df0, ln((df1 + 1) / (n1 - df1 + 1)) - ln((df0 + 1) / (n0 - df0 + 1)) AS log_odds
+                   FROM s, n WHERE df1 + df0 >= 20)
+        SELECT CAST(row_number() OVER (ORDER BY log_odds DESC, term COLLATE "C") AS INTEGER) AS rank,
+               term, CAST(df1 AS BIGINT) AS df1, CAST(df0 AS BIGINT) AS df0, log_odds
+        FROM o QUALIFY rank <= 50""",
+    "tfidf_vectors_compat": f"""
+        WITH toks AS (SELECT token FROM ({_tokens_sql()})),
+             v AS (SELECT token AS term, ln((1 + (SELECT count(*) FROM toks)) / (1 + count(*))) + 1 AS idf
+                   FROM toks WHERE length(token) >= 2 GROUP BY token),
+             words AS (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\p{{L}}\p{{N}}_]{{2,}}')) AS term
+                       FROM doc_texts WHERE text IS NOT NULL),
+             tf AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
+             w AS (SELECT doc_id, term, tf * idf AS w FROM tf JOIN v USING (term))
+        SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS tfidf FROM w""",
+    "hash_vectors": f"""
+        WITH h AS (SELECT doc_id, md5(term) AS h FROM ({_terms_sql()})),
+             b AS (SELECT doc_id, CAST(('0x' || substr(h, 1, 8))::UBIGINT % 1048576 AS INTEGER) AS bucket,
+                          CASE WHEN substr(h, 9, 1) < '8' THEN 1 ELSE -1 END AS sign FROM h),
+             s AS (SELECT doc_id, bucket, sum(sign) AS v FROM b GROUP BY ALL HAVING sum(sign) <> 0)
+        SELECT doc_id, bucket, v / sqrt(sum(v * v) OVER (PARTITION BY doc_id)) AS value FROM s""",
     "top_terms_corpus": f"""
         WITH t AS (SELECT * FROM ({_terms_sql()}) WHERE term NOT IN (SELECT word FROM stop_words)),
              s AS (SELECT term, count(DISTINCT doc_id) AS df, count(*) AS cf FROM t GROUP BY term)

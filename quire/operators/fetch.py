@@ -183,7 +183,36 @@ def changed_documents(fetches: DataFrame) -> DataFrame:
 _CURRENT_SQL = """
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pdf_url ORDER BY fetched_at DESC) AS rn
                    FROM pdf_fetches) WHERE rn = 1"""
+_FETCH_LOOKUP_SQL = f"""
+    SELECT pdf_url AS request_url,
+           CASE WHEN http_status = 200 AND content IS NOT NULL THEN 'Success' ELSE 'Failed' END AS status,
+           CASE WHEN http_status = 200 THEN content END AS body, http_status
+    FROM ({_CURRENT_SQL})"""
 ORACLE_SQL = {
+    "fetch_pdfs": f"""
+        WITH a AS (SELECT DISTINCT seq, pdf_url, replace(pdf_url, ' ', '%20') AS request_url FROM link_queue)
+        SELECT seq, pdf_url, request_url,
+               CASE WHEN pdf_url IS NULL THEN 'Error' WHEN NOT contains(pdf_url, '.pdf') THEN 'Not a PDF'
+                    ELSE coalesce(f.status, 'Failed') END AS dl_status,
+               CASE WHEN contains(pdf_url, '.pdf') AND f.status = 'Success' THEN f.body END AS content
+        FROM a LEFT JOIN ({_FETCH_LOOKUP_SQL}) f USING (request_url)""",
+    "retry_failed_links": f"""
+        WITH a AS (SELECT DISTINCT seq, pdf_url, replace(pdf_url, ' ', '%20') AS request_url FROM link_queue
+                   WHERE contains(pdf_url, '.pdf')),
+             s AS (SELECT a.*, coalesce(f.status, 'Failed') AS dl_status, f.http_status
+                   FROM a LEFT JOIN ({_FETCH_LOOKUP_SQL}) f USING (request_url))
+        SELECT pdf_url, count(*) AS n_arrivals, max(seq) AS last_seq, any_value(http_status) AS last_status
+        FROM s GROUP BY pdf_url HAVING bool_or(dl_status = 'Failed')""",
+    "archive_pdfs": """
+        SELECT pdf_url, replace(regexp_extract(regexp_replace(replace(pdf_url, ' ', '%20'),
+                   '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*|[?#].*$', '', 'g'), '([^/;]*)[^/]*$', 1), '%20', '_') AS file_name,
+               fetched_at, content
+        FROM (SELECT *, row_number() OVER (PARTITION BY pdf_url ORDER BY fetched_at DESC) AS rn
+              FROM pdf_fetches WHERE http_status = 200 AND content IS NOT NULL) WHERE rn = 1""",
+    "duplicate_pdf_content": f"""
+        SELECT sha256(content) AS content_sha256, count(*) AS n_urls, list_sort(list(pdf_url)) AS urls
+        FROM ({_CURRENT_SQL}) WHERE http_status = 200 AND octet_length(content) > 0
+        GROUP BY 1 HAVING count(*) >= 2""",
     "read_pdf_files": f"""
         SELECT pdf_url, fetched_at, CAST(octet_length(content) AS BIGINT) AS n_bytes, content
         FROM ({_CURRENT_SQL}) WHERE http_status = 200 AND content IS NOT NULL

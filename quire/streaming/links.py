@@ -184,3 +184,16 @@ def read_output(spark, out: str, schema: StructType | None = None) -> DataFrame:
     """Everything a foreachBatch job has written, without the batch column."""
     df = spark.read.option("basePath", out).parquet(out)
     return df.drop("batch_id") if "batch_id" in df.columns else df
+
+
+# DuckDB statements of the drained results of the stream jobs over the whole table.
+ORACLE_SQL = {
+    "stream_dedupe_links": "SELECT DISTINCT seq, queued_at, from_page, pdf_url, crawler FROM link_queue",
+    "stream_new_urls": """
+        SELECT pdf_url, min(seq) AS first_seq, arg_min(queued_at, seq) AS first_queued_at
+        FROM link_queue WHERE contains(pdf_url, '.pdf') GROUP BY pdf_url""",
+    "stream_links_per_referrer": """
+        SELECT from_page, CAST(queued_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT seq) AS n_links,
+               count(DISTINCT CASE WHEN contains(pdf_url, '.pdf') THEN pdf_url END) AS n_pdf_urls
+        FROM link_queue GROUP BY ALL""",
+}
