@@ -231,7 +231,7 @@ ORACLE_SQL = {
         SELECT CAST(row_number() OVER (ORDER BY log_odds DESC, term COLLATE "C") AS INTEGER) AS rank,
                term, CAST(df1 AS BIGINT) AS df1, CAST(df0 AS BIGINT) AS df0, log_odds
         FROM o QUALIFY rank <= 50""",
-    "tfidf_vectors_compat": f"""
+    "tfidf_vectors_compat": rf"""
         WITH toks AS (SELECT token FROM ({_tokens_sql()})),
              v AS (SELECT token AS term, ln((1 + (SELECT count(*) FROM toks)) / (1 + count(*))) + 1 AS idf
                    FROM toks WHERE length(token) >= 2 GROUP BY token),

@@ -179,6 +179,22 @@ def changed_documents(fetches: DataFrame) -> DataFrame:
                           "previous_n_bytes", "latest_n_bytes"))
 
 
+def fetch_log_summary(fetches: DataFrame) -> DataFrame:
+    """Per host and HTTP status: fetches, distinct URLs, bytes kept and refetch ratio.
+
+    Plans refetching: hosts that answer 403/5xx or are refetched often.
+    """
+    rows = fetches.dropDuplicates(["pdf_url", "fetched_at"]).select(
+        F.lower(F.regexp_extract("pdf_url", r"^[A-Za-z]+://([^/?#]*)", 1)).alias("host"),
+        "http_status", "pdf_url", F.length("content").cast("long").alias("n_bytes"))
+    per_url = rows.groupBy("host", "http_status", "pdf_url").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b"))
+    return per_url.groupBy("host", "http_status").agg(
+        F.sum("n").cast("long").alias("n_fetches"), F.count(F.lit(1)).alias("n_urls"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("n_bytes"),
+        (F.sum("n") / F.count(F.lit(1))).alias("fetches_per_url"))
+
+
 # DuckDB statements of what the fetch-log jobs return (tests compare with them).
 _CURRENT_SQL = """
     SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pdf_url ORDER BY fetched_at DESC) AS rn
@@ -189,6 +205,12 @@ _FETCH_LOOKUP_SQL = f"""
            CASE WHEN http_status = 200 THEN content END AS body, http_status
     FROM ({_CURRENT_SQL})"""
 ORACLE_SQL = {
+    "fetch_log_summary": """
+        SELECT lower(regexp_extract(pdf_url, '^[A-Za-z]+://([^/?#]*)', 1)) AS host, http_status,
+               count(*) AS n_fetches, count(DISTINCT pdf_url) AS n_urls,
+               CAST(coalesce(sum(octet_length(content)), 0) AS BIGINT) AS n_bytes,
+               count(*) / count(DISTINCT pdf_url) AS fetches_per_url
+        FROM (SELECT DISTINCT ON (pdf_url, fetched_at) * FROM pdf_fetches) GROUP BY ALL""",
     "fetch_pdfs": f"""
         WITH a AS (SELECT DISTINCT seq, pdf_url, replace(pdf_url, ' ', '%20') AS request_url FROM link_queue)
         SELECT seq, pdf_url, request_url,

@@ -204,6 +204,18 @@ def document_text(decoded: DataFrame) -> DataFrame:
                      joined_text(F.col("pages")).alias("text"))
 
 
+def page_text_quality(decoded: DataFrame) -> DataFrame:
+    """Per readable document: pages, pages with no extractable text, and their share.
+
+    Documents made of scanned pages show up with a share near 1.
+    """
+    ok = decoded.where(F.col("readable") & F.col("text_ok") & (F.size("pages") > 0))
+    blank = F.size(F.filter("pages", lambda p: F.trim(F.coalesce(p["text"], F.lit(""))) == ""))
+    return ok.select("pdf_url", F.size("pages").cast("int").alias("n_pages"),
+                     blank.cast("int").alias("n_blank_pages"),
+                     (blank / F.size("pages")).alias("blank_share"))
+
+
 def extraction_status(decoded: DataFrame) -> DataFrame:
     ok = F.col("readable") & F.col("text_ok")
     return decoded.select(

@@ -96,6 +96,14 @@ def duplicate_pdf_content(spark, root):
     return fetch.duplicate_pdf_content(_t(spark, root, "pdf_fetches"))
 
 
+def fetch_log_summary(spark, root):
+    return fetch.fetch_log_summary(_t(spark, root, "pdf_fetches"))
+
+
+def page_text_quality(spark, root):
+    return pdf.page_text_quality(_decoded(spark, root))
+
+
 def changed_documents(spark, root):
     return fetch.changed_documents(_t(spark, root, "pdf_fetches"))
 
