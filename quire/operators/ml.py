@@ -87,8 +87,11 @@ def train_form_classifier(docs: DataFrame, model_path: str | None = None,
     stages = [VectorAssembler(inputCols=FORM_CUES, outputCol="features"),
               LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
                                  probabilityCol="probability")]
-    data = with_form_cues(train).withColumn("label", F.col("form_label").cast("double"))
+    # Persisted (not checkpointed): the optimiser reads the cue rows once per
+    # iteration; lost blocks are recomputed from lineage.
+    data = with_form_cues(train).withColumn("label", F.col("form_label").cast("double")).persist()
     model = Pipeline(stages=stages).fit(data)
+    data.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     return model
@@ -106,16 +109,20 @@ def evaluate_form_classifier(model: PipelineModel, docs: DataFrame) -> DataFrame
     """One row: train and test sizes, held-out accuracy and ROC AUC."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     train, test = labelled_split(docs)
-    scored = model.transform(with_form_cues(test)).withColumn("label", F.col("form_label").cast("double"))
+    scored = (model.transform(with_form_cues(test)).withColumn("label", F.col("form_label").cast("double"))
+                   .persist())
     # numBins=0: exact curve from a distributed sort, no down-sampling.
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
                                         metricName="areaUnderROC", numBins=0).evaluate(scored)
     n_train = train.select(F.count(F.lit(1))).scalar()
     prob = vector_to_array("probability")[1]
     hit = ((prob >= 0.5).cast("int") == F.col("form_label")).cast("double")
-    return scored.agg(F.count(F.lit(1)).alias("n_test"), F.avg(hit).alias("accuracy")).select(
-        n_train.cast("long").alias("n_train"), F.col("n_test").cast("long").alias("n_test"),
-        "accuracy", F.lit(float(auc)).alias("auc"))
+    row = scored.agg(F.count(F.lit(1)).alias("n_test"), F.avg(hit).alias("accuracy")).first()
+    scored.unpersist()
+    spark = docs.sparkSession
+    return (spark.createDataFrame([(int(row["n_test"]), float(row["accuracy"] or 0.0), float(auc))],
+                                  "n_test long, accuracy double, auc double")
+                 .select(n_train.cast("long").alias("n_train"), "n_test", "accuracy", "auc"))
 
 
 # ---------------------------------------------------------------- unsupervised
