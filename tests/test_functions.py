@@ -66,3 +66,20 @@ def test_page_selection_expression_matches_python(spark, compat):
                                                                   "7", compat).alias("s")).collect()}
         for n, u in rows:
             assert got[n] == select_pages_py(n, u, maxpages, base, k, "7", compat), (n, maxpages, base, k)
+
+
+def test_large_cap_matches_top_k(spark):
+    import datetime as dt
+    from quire.operators import links
+    from quire.schemas import LINK_QUEUE
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(s, t0, "p", f"https://h/{s}.pdf", "c") for s in range(0, 3000, 3)]
+    q = spark.createDataFrame(rows + rows[:50], LINK_QUEUE).repartition(4)
+    small = sorted(r.seq for r in links.limit_links(q, 700).collect())
+    old = links.TOP_K_LIMIT
+    links.TOP_K_LIMIT = 10
+    try:
+        large = sorted(r.seq for r in links.limit_links(q, 700).collect())
+    finally:
+        links.TOP_K_LIMIT = old
+    assert small == large == list(range(0, 2100, 3))
