@@ -235,8 +235,29 @@ TOKENS_SQL = r"""
     SELECT doc_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM kept
 """
 
+_LEMMAS_SQL = f"""
+    WITH t AS ({TOKENS_SQL}),
+         v AS (SELECT DISTINCT token FROM t),
+         swaps AS (SELECT * FROM (VALUES ('s', ''), ('ses', 's'), ('ves', 'f'), ('xes', 'x'), ('zes', 'z'),
+                                         ('ches', 'ch'), ('shes', 'sh'), ('men', 'man'), ('ies', 'y')) s(suf, rep)),
+         cands AS (
+            SELECT token, token AS cand FROM v
+            UNION ALL SELECT v.token, e.lemma FROM v JOIN lemma_exceptions e ON e.form = v.token
+            UNION ALL SELECT v.token, left(v.token, length(v.token) - length(suf)) || rep
+              FROM v, swaps WHERE ends_with(v.token, suf)
+                AND v.token NOT IN (SELECT form FROM lemma_exceptions)),
+         best AS (SELECT token, arg_min(cand, (length(cand), cand COLLATE "C")) AS lemma
+                  FROM cands WHERE cand IN (SELECT lemma FROM lexicon) GROUP BY token)
+    SELECT t.doc_id, t.pos, coalesce(best.lemma, t.token) AS lemma FROM t LEFT JOIN best USING (token)
+"""
+
 ORACLE_SQL = {
     "tokenize": TOKENS_SQL,
+    "lemmatize": _LEMMAS_SQL,
+    "preprocess_lemmas": f"""
+        SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY pos) - 1 AS INTEGER) AS pos,
+               lemma AS token
+        FROM ({_LEMMAS_SQL}) WHERE lemma NOT IN (SELECT word FROM stop_words)""",
     "count_substrings": """
         SELECT doc_id, needle, CAST(CASE WHEN needle = '' THEN length(text) + 1
                ELSE (length(text) - length(replace(text, needle, ''))) // length(needle) END AS BIGINT) AS count
