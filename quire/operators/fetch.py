@@ -31,7 +31,8 @@ def good_current_copies(fetches: DataFrame) -> DataFrame:
     return current_copies(fetches).where((F.col("http_status") == 200) & F.col("content").isNotNull())
 
 
-def fetch_status(url_col: str = "request_url") -> F.Column:
+def fetch_status() -> F.Column:
+    """``Failed`` unless the looked-up fetch is status 200 with a body."""
     return (F.when(F.col("http_status").isNull() | (F.col("http_status") != 200)
                    | F.col("content").isNull(), F.lit("Failed"))
              .otherwise(F.lit("Success")))

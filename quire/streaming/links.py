@@ -180,7 +180,7 @@ def stream_docs(spark, root, files_per_batch=None) -> DataFrame:
     return stream_table(spark, root, "doc_texts", DOC_TEXTS, files_per_batch)
 
 
-def read_output(spark, out: str, schema: StructType | None = None) -> DataFrame:
+def read_output(spark, out: str) -> DataFrame:
     """Everything a foreachBatch job has written, without the batch column."""
     df = spark.read.option("basePath", out).parquet(out)
     return df.drop("batch_id") if "batch_id" in df.columns else df
