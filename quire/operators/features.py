@@ -42,7 +42,11 @@ def fit_vocabulary(docs: DataFrame, counts: DataFrame | None = None) -> DataFram
 def count_vectors(docs: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
     counts = doc_terms(docs)
     if vocab is None:
-        vocab = dense_ids(counts.select("term").distinct(), ["term"], "term_id")
+        # The counts feed both the vocabulary (its own job) and the output:
+        # persist them rather than tokenise twice; lost blocks are recomputed.
+        counts = counts.persist()
+        vocab = dense_ids(counts.groupBy("term").agg(F.sum("count").alias("cf")).select("term"),
+                          ["term"], "term_id")
     return counts.join(vocab.select("term", "term_id"), "term").select(
         "doc_id", "term", F.col("term_id").cast("int").alias("term_id"), "count")
 
