@@ -186,8 +186,20 @@ def read_output(spark, out: str) -> DataFrame:
     return df.drop("batch_id") if "batch_id" in df.columns else df
 
 
+def _stream_vectors_sql() -> str:
+    from quire.operators.text import TOKENS_SQL
+    return f"""
+        WITH t AS ({TOKENS_SQL}),
+             fit AS (SELECT DISTINCT token AS term FROM t JOIN doc_texts d USING (doc_id)
+                     WHERE length(token) >= 2 AND d.scraped_at < TIMESTAMPTZ '2026-05-01 00:00:00+00'),
+             v AS (SELECT term, CAST(row_number() OVER (ORDER BY term COLLATE "C") - 1 AS INTEGER) AS term_id
+                   FROM fit)
+        SELECT doc_id, term_id, count(*) AS count FROM t JOIN v ON t.token = v.term GROUP BY ALL"""
+
+
 # DuckDB statements of the drained results of the stream jobs over the whole table.
 ORACLE_SQL = {
+    "stream_count_vectors": _stream_vectors_sql(),
     "stream_dedupe_links": "SELECT DISTINCT seq, queued_at, from_page, pdf_url, crawler FROM link_queue",
     "stream_new_urls": """
         SELECT pdf_url, min(seq) AS first_seq, arg_min(queued_at, seq) AS first_queued_at
