@@ -70,30 +70,56 @@ def stream_dedupe_links(links: DataFrame, out: str, checkpoint: str) -> None:
                       .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
+FIRST_SEEN = "pdf_url string, first_seq long, first_queued_at timestamp"
+
+
 def stream_new_urls(links: DataFrame, out: str, checkpoint: str) -> None:
     """Emit each PDF URL once, the first time it is queued.
 
-    Per batch: the smallest seq of each URL in the batch, minus URLs already
-    emitted by earlier batches.  Output is one partition per batch, written
-    in overwrite mode, so a replayed batch is idempotent.
+    Each input partition first keeps only its earliest arrival per URL (a
+    stateless ``mapInPandas``), so a URL queued very often reaches the
+    shuffle as at most one row per partition.  ``applyInPandasWithState``
+    then keeps one flag per URL in the checkpointed state store and emits a
+    URL only in the batch where it is first seen; the file sink commits each
+    batch exactly once.  With arrivals in queue order, the emitted seq is
+    the URL's smallest.
     """
-    schema = StructType.fromJson({"type": "struct", "fields": [
-        {"name": "pdf_url", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "first_seq", "type": "long", "nullable": True, "metadata": {}},
-        {"name": "first_queued_at", "type": "timestamp", "nullable": True, "metadata": {}}]})
-
-    def per_batch(df: DataFrame, batch_id: int):
-        spark = df.sparkSession
-        pdf = df.where(urls.is_pdf_url("pdf_url"))
-        first = (pdf.groupBy("pdf_url")
-                    .agg(F.min_by(F.struct("seq", "queued_at"), F.col("seq")).alias("f"))
-                    .select("pdf_url", F.col("f.seq").alias("first_seq"),
-                            F.col("f.queued_at").alias("first_queued_at")))
-        prev = _earlier_batches(spark, out, batch_id, schema)
-        new = first.join(prev.select("pdf_url"), "pdf_url", "left_anti")
-        new.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
-
-    run_until_drained(links.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    from quire.session import ship_package
+    ship_package(links.sparkSession)
+
+    def earliest_per_partition(frames):
+        import pandas as pd
+        for pdf in frames:
+            pdf = pdf[pdf["pdf_url"].notna() & pdf["pdf_url"].str.contains(".pdf", regex=False)]
+            if len(pdf):
+                yield (pdf.sort_values("seq").drop_duplicates("pdf_url")
+                          .rename(columns={"seq": "first_seq", "queued_at": "first_queued_at"})
+                          [["pdf_url", "first_seq", "first_queued_at"]])
+            else:
+                yield pd.DataFrame({"pdf_url": pd.Series(dtype="object"),
+                                    "first_seq": pd.Series(dtype="int64"),
+                                    "first_queued_at": pd.Series(dtype="datetime64[us, UTC]")})
+
+    def emit_first(key, frames, state):
+        import pandas as pd
+        best = None
+        for pdf in frames:
+            row = pdf.loc[pdf["first_seq"].idxmin()]
+            if best is None or row["first_seq"] < best["first_seq"]:
+                best = row
+        if state.exists or best is None:
+            return
+        state.update((True,))
+        yield pd.DataFrame({"pdf_url": [key[0]], "first_seq": [int(best["first_seq"])],
+                            "first_queued_at": [best["first_queued_at"]]})
+
+    firsts = (links.select("seq", "queued_at", "pdf_url").mapInPandas(earliest_per_partition, FIRST_SEEN)
+                   .groupBy("pdf_url")
+                   .applyInPandasWithState(emit_first, FIRST_SEEN, "emitted boolean", "append",
+                                           GroupStateTimeout.NoTimeout))
+    run_until_drained(firsts.writeStream.format("parquet").option("path", out)
+                      .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
 def stream_links_per_referrer(links: DataFrame, out: str, checkpoint: str) -> None:

@@ -45,10 +45,16 @@ def test_stream_dedupe_and_scrape_survive_restart(spark, data_dir, scratch):
     fetches = read_table(spark, os.path.join(data_dir, "sf0.001"), "pdf_fetches")
     out, ck = f"{scratch}/dedupe", f"{scratch}/dedupe_ck"
     sout, sck = f"{scratch}/scrape", f"{scratch}/scrape_ck"
+    uout, uck = f"{scratch}/urls", f"{scratch}/urls_ck"
     for upto in (2, 4):          # first run sees half the queue; the restart sees the rest
         _feed(src, staged, upto)
         S.stream_dedupe_links(S.stream_links(spark, src, files_per_batch=1), out, ck)
         S.scrape_stream(S.stream_links(spark, src, files_per_batch=1), fetches, sout, sck)
+        S.stream_new_urls(S.stream_links(spark, src, files_per_batch=1), uout, uck)
+    firsts = sorted((r.pdf_url, r.first_seq) for r in spark.read.parquet(uout).collect())
+    want = sorted((r.pdf_url, r.s) for r in queue.where(F.col("pdf_url").contains(".pdf"))
+                  .groupBy("pdf_url").agg(F.min("seq").alias("s")).collect())
+    assert firsts == want
     got = spark.read.parquet(out)
     assert got.count() == got.select("seq").distinct().count() == dedupe_link_queue(queue).count()
     streamed = S.read_output(spark, sout).drop("seq", "text").collect()
