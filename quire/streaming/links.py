@@ -163,11 +163,13 @@ def scrape_stream(links: DataFrame, fetches: DataFrame, out: str, checkpoint: st
                   maxpages: int = 5) -> None:
     """Scrape arrivals continuously; the drained output equals one batch scrape.
 
-    Per batch: drop seqs already written by earlier batches, number the new
-    ones after the rows already written (the id offset is the count of
-    earlier rows, recomputed identically on replay), scrape them, and write
-    the batch's partition in overwrite mode.  Seqs are expected to arrive in
-    increasing order across batches, as a queue delivers them.
+    Repeated deliveries of a seq are dropped by the checkpointed state store
+    (``dropDuplicates``), across batches and restarts.  Per batch, the new
+    arrivals are numbered after the rows already written (the offset is the
+    row count of earlier batches, which Parquet answers from file metadata
+    and which is the same on a replay), scraped, and written to the batch's
+    partition in overwrite mode.  Seqs are expected to arrive in increasing
+    order across batches, as a queue delivers them.
     """
     from quire.plans.scrape import scrape_records
     from quire.schemas import SCRAPE_RECORD
@@ -176,15 +178,14 @@ def scrape_stream(links: DataFrame, fetches: DataFrame, out: str, checkpoint: st
 
     def per_batch(df: DataFrame, batch_id: int):
         spark = df.sparkSession
-        prev = _earlier_batches(spark, out, batch_id, schema)
-        offset = prev.count()
-        new = df.join(prev.select("seq"), "seq", "left_anti")
-        recs = scrape_records(new, fetches, maxpages=maxpages,
+        offset = _earlier_batches(spark, out, batch_id, schema).count()
+        recs = scrape_records(df, fetches, maxpages=maxpages,
                               work_path=f"{out}/_work/batch_id={batch_id}")
         recs = recs.withColumn("pdf_id", F.col("pdf_id") + F.lit(offset))
         recs.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
-    run_until_drained(links.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+    deduped = links.dropDuplicates(["seq"])
+    run_until_drained(deduped.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
 
 
 def stream_count_vectors(docs: DataFrame, vocab: DataFrame, out: str, checkpoint: str) -> None:
