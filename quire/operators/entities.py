@@ -132,3 +132,29 @@ def extract_entities(docs: DataFrame, gazetteer: DataFrame | None = None) -> Dat
     phrases = phrase_labels(gazetteer) if gazetteer is not None else None
     return docs.select("doc_id", tag_entities(F.col("text"), phrases).alias("nlp"))
 
+
+
+def tag_with(docs: DataFrame, tagger, text_col: str = "text", out: str = "nlp") -> DataFrame:
+    """Run a caller's tagger over ``text_col`` in Arrow batches (``mapInPandas``).
+
+    ``tagger`` maps one text to a list of ``{"text", "ner", "begin", "end"}``
+    dictionaries (or None).  A tagger that raises on a row yields NULL for
+    that row only, so one bad text never fails the task.
+    """
+    from pyspark.sql.types import StructField, StructType
+    schema = StructType(list(docs.schema.fields) + [StructField(out, ArrayType(MENTION))])
+
+    def run(frames):
+        for pdf in frames:
+            tags = []
+            for t in pdf[text_col]:
+                try:
+                    got = tagger(t) if t is not None and str(t).strip() else None
+                except Exception:
+                    got = None
+                tags.append(None if got is None else [
+                    {"text": m.get("text"), "ner": m.get("ner"), "begin": m.get("begin"), "end": m.get("end")}
+                    for m in got])
+            yield pdf.assign(**{out: tags})
+
+    return docs.mapInPandas(run, schema)

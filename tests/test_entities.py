@@ -50,3 +50,18 @@ def test_entity_label_counts_follow_mentions(spark):
         [(1, 0, 11, "LOCATION"), (1, 16, 33, "ORGANIZATION"), (2, 0, 11, "LOCATION")]
     c = {(r.source, r.ner): (r.n_mentions, r.n_docs, r.n_phrases) for r in entities.entity_label_counts(m, docs).collect()}
     assert c == {("a", "LOCATION"): (2, 2, 1), ("a", "ORGANIZATION"): (1, 1, 1)}
+
+
+def test_caller_tagger_runs_per_row(spark):
+    # Made-up texts; the tagger fails on one of them on purpose.
+    docs = spark.createDataFrame([(1, "Visit Orrin Falls"), (2, "boom"), (3, None)], "doc_id long, text string")
+
+    def tagger(text):
+        if text == "boom":
+            raise ValueError("bad row")
+        i = text.find("Orrin Falls")
+        return [{"text": "Orrin Falls", "ner": "LOCATION", "begin": i, "end": i + 11}] if i >= 0 else []
+
+    got = {r.doc_id: r.nlp for r in entities.tag_with(docs, tagger).collect()}
+    assert [(m.text, m.begin, m.end) for m in got[1]] == [("Orrin Falls", 6, 17)]
+    assert got[2] is None and got[3] is None

@@ -107,3 +107,13 @@ def test_sampled_pages_and_cap(spark):
     assert recs.count() == 3
     r = recs.where(F.col("pdf_id") == 0).first()
     assert r.num_pages_scraped == 5 and "page 0" in r.text and "page 1" in r.text
+
+
+def test_scrape_text_all_pages(spark):
+    links, fetches = _inputs(spark)
+    rows = {r.pdf_url: r for r in scrape.scrape_text(links, fetches).collect()}
+    assert None not in rows
+    r = rows["https://example.org/files/tx form.pdf"]
+    assert (r.dl_status, r.scrape_status) == ("Success", "Success") and r.text.count("\f") == 7
+    assert rows["https://example.org/page.html"].dl_status == "Not a PDF"
+    assert rows["https://example.org/html.pdf"].scrape_status == "Failed" and rows["https://example.org/html.pdf"].text is None
