@@ -107,10 +107,23 @@ def _int32(v):
 
 
 def decoded_documents(fetches: DataFrame, text: TextSpec | str | None = "all") -> DataFrame:
-    """Decode the stored documents: current copies with status 200 and a body."""
-    from quire.operators.fetch import good_current_copies
-    docs = good_current_copies(fetches).select("pdf_url", "fetched_at", "content")
-    return decode_pdfs(docs, text=text)
+    """Decode the stored documents: current copies with status 200 and a body.
+
+    Bodies are decoded where they are read, and the current copy of each
+    URL is chosen afterwards from the compact decoded rows, so PDF bytes are
+    never shuffled.  Older copies are decoded too; that costs CPU in
+    proportion to refetches, far less than moving every body across the
+    network.  Bodies of non-200 rows are dropped before decoding.
+    """
+    from pyspark.sql import Window
+    rows = fetches.select("pdf_url", "fetched_at", "http_status",
+                          F.when(F.col("http_status") == 200, F.col("content")).alias("content"),
+                          F.col("content").isNotNull().alias("_has_body"))
+    decoded = decode_pdfs(rows, text=text)
+    w = Window.partitionBy("pdf_url").orderBy(F.col("fetched_at").desc())
+    current = decoded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return (current.where((F.col("http_status") == 200) & F.col("_has_body"))
+                   .drop("_rn", "_has_body", "http_status"))
 
 
 # ---------------------------------------------------------------- derived tables
