@@ -106,24 +106,41 @@ def _int32(v):
     return v
 
 
-def decoded_documents(fetches: DataFrame, text: TextSpec | str | None = "all") -> DataFrame:
-    """Decode the stored documents: current copies with status 200 and a body.
-
-    Bodies are decoded where they are read, and the current copy of each
-    URL is chosen afterwards from the compact decoded rows, so PDF bytes are
-    never shuffled.  Older copies are decoded too; that costs CPU in
-    proportion to refetches, far less than moving every body across the
-    network.  Bodies of non-200 rows are dropped before decoding.
+# Request lists up to this many URLs are broadcast to restrict decoding to them.
+BROADCAST_URL_LIMIT = 1_000_000
+
+
+def latest_decoded(fetches: DataFrame, text: TextSpec | str | None = "all",
+                   only_urls: DataFrame | None = None, url_col: str = "pdf_url") -> DataFrame:
+    """Each URL's latest fetch-log row (any status), with its body decoded.
+
+    Bodies are decoded where they are read, and the latest row per URL is
+    chosen afterwards from the compact decoded rows (each task keeps only its
+    latest row per URL before the shuffle), so PDF bytes are never shuffled.
+    Older copies are decoded too, which costs CPU in proportion to refetches,
+    far less than moving every body.  Bodies of non-200 rows are dropped
+    before decoding.  With ``only_urls``, a request list whose size is
+    checked to be at most ``BROADCAST_URL_LIMIT`` is broadcast so that only
+    those URLs are decoded; a longer list decodes the whole log in place.
     """
     from pyspark.sql import Window
     rows = fetches.select("pdf_url", "fetched_at", "http_status",
                           F.when(F.col("http_status") == 200, F.col("content")).alias("content"),
-                          F.col("content").isNotNull().alias("_has_body"))
+                          F.col("content").isNotNull().alias("has_body"))
+    if only_urls is not None:
+        wanted = only_urls.select(F.col(url_col).alias("pdf_url")).where(F.col("pdf_url").isNotNull()).distinct()
+        if wanted.count() <= BROADCAST_URL_LIMIT:
+            rows = rows.join(F.broadcast(wanted), "pdf_url", "left_semi")
     decoded = decode_pdfs(rows, text=text)
     w = Window.partitionBy("pdf_url").orderBy(F.col("fetched_at").desc())
-    current = decoded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    return (current.where((F.col("http_status") == 200) & F.col("_has_body"))
-                   .drop("_rn", "_has_body", "http_status"))
+    return decoded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def decoded_documents(fetches: DataFrame, text: TextSpec | str | None = "all") -> DataFrame:
+    """Decode the stored documents: current copies with status 200 and a body."""
+    return (latest_decoded(fetches, text)
+            .where((F.col("http_status") == 200) & F.col("has_body"))
+            .drop("has_body", "http_status"))
 
 
 # ---------------------------------------------------------------- derived tables

@@ -175,8 +175,7 @@ def select_pages_compat(spark, root):
 def _records(spark, root, name, **kw) -> DataFrame:
     """Scrape records with seq, persisted once as a table for the reports."""
     out = scratch_path(spark, name)
-    recs = scrape.scrape_records(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"),
-                                 work_path=out, **kw)
+    recs = scrape.scrape_records(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"), **kw)
     recs.write.mode("overwrite").parquet(f"{out}/records")
     return spark.read.parquet(f"{out}/records")
 
@@ -199,8 +198,7 @@ def scrape_links_sampled(spark, root):
 
 
 def scrape_text(spark, root):
-    return scrape.scrape_text(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"),
-                              work_path=scratch_path(spark, "scrape_text"))
+    return scrape.scrape_text(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"))
 
 
 def pages_scraped(spark, root):

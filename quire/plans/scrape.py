@@ -35,18 +35,19 @@ def _arrivals(links: DataFrame, to_scrape: int | None) -> DataFrame:
         link_status("pdf_url").alias("_pre"))
 
 
-def fetch_and_decode(requests: DataFrame, fetches: DataFrame, spec: pdf.TextSpec | str,
-                     store_path: str | None = None) -> DataFrame:
+def fetch_and_decode(requests: DataFrame, fetches: DataFrame, spec: pdf.TextSpec | str) -> DataFrame:
     """Per distinct request URL: download status plus the decoded document.
 
-    The fetched bytes are persisted once at ``store_path`` (when given)
-    before decoding, so a retried or repeated stage never fetches again.
+    The fetch log is the stored copy of every download, so nothing is ever
+    fetched twice; a URL with no row is ``Failed``, as is one whose latest
+    row is not status 200 with a body.  Bodies are decoded in place (see
+    :func:`quire.operators.pdf.latest_decoded`), never shuffled.
     """
-    fetched = fetch_requests(requests, fetches).select("request_url", "dl_status", "fetched_at", "content")
-    if store_path:
-        fetched.write.mode("overwrite").parquet(store_path)
-        fetched = fetches.sparkSession.read.parquet(store_path)
-    return pdf.decode_pdfs(fetched, url_col="request_url", text=spec)
+    latest = (pdf.latest_decoded(fetches, spec, only_urls=requests, url_col="request_url")
+                 .withColumnRenamed("pdf_url", "request_url"))
+    found = requests.select("request_url").distinct().join(latest, "request_url", "left")
+    ok = (F.col("http_status") == 200) & F.coalesce(F.col("has_body"), F.lit(False))
+    return found.withColumn("dl_status", F.when(ok, "Success").otherwise("Failed"))
 
 
 def per_url_outcome(decoded: DataFrame, maxpages: int, compat: bool) -> DataFrame:
@@ -71,13 +72,12 @@ def per_url_outcome(decoded: DataFrame, maxpages: int, compat: bool) -> DataFram
 
 def scrape_records(links: DataFrame, fetches: DataFrame, maxpages: int = 5, base: int = 0,
                    sample_size: int = 0, to_scrape: int | None = None, seed: str = "7",
-                   compat: bool = False, work_path: str | None = None) -> DataFrame:
+                   compat: bool = False) -> DataFrame:
     """Scrape records with ``seq`` kept, before writing (see :func:`scrape_links`)."""
     arrivals = _arrivals(links, to_scrape)
     requests = arrivals.where(F.col("_pre").isNull()).select("request_url").distinct()
     spec = pdf.TextSpec(maxpages=maxpages, base=base, k=sample_size, seed=seed, compat=compat)
-    store = f"{work_path}/fetched" if work_path else None
-    outcome = per_url_outcome(fetch_and_decode(requests, fetches, spec, store), maxpages, compat)
+    outcome = per_url_outcome(fetch_and_decode(requests, fetches, spec), maxpages, compat)
     joined = arrivals.join(outcome, "request_url", "left")
     dl = F.coalesce(F.col("_pre"), F.col("_fetched"), F.lit("Failed"))
     success = dl == "Success"
@@ -98,12 +98,10 @@ def scrape_links(links: DataFrame, fetches: DataFrame, maxpages: int = 5, base:
     choose leading pages plus a seeded sample of the rest, and ``to_scrape``
     caps the arrivals taken from the front of the queue (later ones stay in
     the queue).  With ``output_path`` the records are written there as a
-    Parquet table, with fetched bytes persisted beside it, and the written
-    table is returned.  ``entities`` optionally maps the text column to
+    Parquet table and the written table is returned.  ``entities`` optionally maps the text column to
     mention arrays (see :mod:`quire.operators.entities`).
     """
-    recs = scrape_records(links, fetches, maxpages, base, sample_size, to_scrape, seed, compat,
-                          work_path=output_path)
+    recs = scrape_records(links, fetches, maxpages, base, sample_size, to_scrape, seed, compat)
     if entities is not None:
         recs = recs.withColumn("nlp", entities(F.col("text")))
     recs = recs.select(*SCRAPE_COLUMNS)
@@ -113,14 +111,13 @@ def scrape_links(links: DataFrame, fetches: DataFrame, maxpages: int = 5, base:
     return recs
 
 
-def scrape_text(links: DataFrame, fetches: DataFrame, work_path: str | None = None) -> DataFrame:
+def scrape_text(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per distinct queued URL: download status, extraction status and full text."""
     distinct = (links.select("pdf_url").where(F.col("pdf_url").isNotNull()).distinct()
                      .select("pdf_url", urls.escape_url("pdf_url").alias("request_url"),
                              link_status("pdf_url").alias("_pre")))
     requests = distinct.where(F.col("_pre").isNull()).select("request_url").distinct()
-    store = f"{work_path}/fetched" if work_path else None
-    outcome = per_url_outcome(fetch_and_decode(requests, fetches, "all", store), 0, False)
+    outcome = per_url_outcome(fetch_and_decode(requests, fetches, "all"), 0, False)
     joined = distinct.join(outcome, "request_url", "left")
     dl = F.coalesce(F.col("_pre"), F.col("_fetched"), F.lit("Failed"))
     return joined.select("pdf_url", dl.alias("dl_status"),
@@ -232,8 +229,7 @@ def incremental_scrape_records(links: DataFrame, fetches: DataFrame, table_path:
     else:
         same, todo = None, current
     requests = todo.select("request_url").distinct()
-    outcome = per_url_outcome(fetch_and_decode(requests, fetches, pdf.TextSpec(maxpages=maxpages),
-                                               f"{table_path}/_work/snapshot={n + 1}/fetched"),
+    outcome = per_url_outcome(fetch_and_decode(requests, fetches, pdf.TextSpec(maxpages=maxpages)),
                               maxpages, False)
     fresh = todo.join(outcome.drop("fetched_at"), "request_url", "left").select(
         "pdf_url", "request_url", "fetched_at",

@@ -179,8 +179,7 @@ def scrape_stream(links: DataFrame, fetches: DataFrame, out: str, checkpoint: st
     def per_batch(df: DataFrame, batch_id: int):
         spark = df.sparkSession
         offset = _earlier_batches(spark, out, batch_id, schema).count()
-        recs = scrape_records(df, fetches, maxpages=maxpages,
-                              work_path=f"{out}/_work/batch_id={batch_id}")
+        recs = scrape_records(df, fetches, maxpages=maxpages)
         recs = recs.withColumn("pdf_id", F.col("pdf_id") + F.lit(offset))
         recs.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
 
