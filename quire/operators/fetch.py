@@ -112,10 +112,12 @@ def body_verdict() -> F.Column:
 
 def validate_pdf_store(fetches: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Verdict per distinct fetch-log row; non-``ok`` rows go to a quarantine table."""
-    rows = (fetches.dropDuplicates(["pdf_url", "fetched_at"])
-                   .select("pdf_url", "fetched_at", "http_status",
+    # Verdict and size are computed before the dedupe, so only they travel,
+    # never the bodies; identical copies have identical verdicts.
+    rows = (fetches.select("pdf_url", "fetched_at", "http_status",
                            F.length("content").cast("long").alias("n_bytes"),
-                           body_verdict().alias("verdict")))
+                           body_verdict().alias("verdict"))
+                   .dropDuplicates(["pdf_url", "fetched_at"]))
     if quarantine_path:
         rows = rows.checkpoint(eager=True)
         rows.where(F.col("verdict") != "ok").write.mode("overwrite").parquet(quarantine_path)
