@@ -42,13 +42,19 @@ def labelled_split(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-# Layout cues of a fillable form that word tokens lose: fill-in lines,
-# "Label: " fields, check boxes and date blanks (Java regex).
+# Layout cues of a fillable form that word tokens lose (Java regex): fill-in
+# lines, "Label: " fields, check boxes, date blanks, empty brackets, money
+# blanks, common labelled fields, office-use blocks and line breaks.
 LAYOUT_PATTERNS = {
     "n_blanks": r"_{3,}",
     "n_fields": r"\p{L}+: ",
     "n_boxes": r"\[ \]|\u2610",
     "n_date_blanks": r"__/__/____",
+    "n_paren_boxes": r"\(\s*\)",
+    "n_money_blanks": r"\$\s*_+",
+    "n_labels": r"(?:Name|Date|Address|Phone|Signature|Email)\s*:",
+    "n_office_use": r"(?i)office use only|for official use",
+    "n_lines": r"\n",
 }
 
 
@@ -80,7 +86,7 @@ FORM_CUES = list(LAYOUT_PATTERNS) + [f"w_{w}" for w in FORM_WORDS] + ["log_terms
 
 
 def train_form_classifier(docs: DataFrame, model_path: str | None = None,
-                          reg: float = 0.1) -> PipelineModel:
+                          reg: float = 0.03) -> PipelineModel:
     """Logistic regression on a few dense cues (robust with few labels, fast to fit)."""
     from pyspark.ml.feature import VectorAssembler
     train, _ = labelled_split(docs)
