@@ -1,8 +1,9 @@
 """Near-duplicate documents by word-set overlap, without comparing every pair.
 
 Banded MinHash: each document's distinct tokens get ``bands × rows`` MinHash
-values, computed inside the row from its token array (no shuffle).  Rows of
-one band are hashed into a bucket key; two documents become a candidate
+values, all computed in one code-generated aggregate whose map-side partial
+result is already one row per document.  Rows of one band are hashed into a
+bucket key; two documents become a candidate
 pair when they share a bucket in any band, which for Jaccard ``J`` happens
 with probability ``1 - (1 - J**rows)**bands``: 0.997 at J = 0.85, 0.84 at
 J = 0.7 and below 0.001 at J = 0.15 with the defaults.  Every candidate is
@@ -18,30 +19,27 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 
 
-def token_sets(docs: DataFrame, min_terms: int = 5) -> DataFrame:
-    terms = F.array_distinct(T.tokenize(F.col("text")))
-    return docs.select("doc_id", terms.alias("terms")).where(F.size("terms") >= min_terms)
-
-
-def minhash_signature(terms, n: int) -> F.Column:
-    """``n`` MinHash values of a token array (64-bit xxhash with n seeds)."""
-    return F.array(*[F.array_min(F.transform(terms, _seeded(i))) for i in range(n)])
-
-
-def _seeded(i: int):
-    return lambda t: F.xxhash64(F.lit(i), t)
-
-
-def band_keys(sig, bands: int, rows: int) -> F.Column:
-    return F.array(*[F.xxhash64(F.lit(b), *[sig[b * rows + r] for r in range(rows)]) for b in range(bands)])
+def token_sets(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.array_distinct(T.tokenize(F.col("text"))).alias("terms"))
 
 
 def similar_pairs(docs: DataFrame, threshold: float = 0.7, min_terms: int = 5,
                   bands: int = 10, rows: int = 5) -> DataFrame:
     """``doc_a < doc_b`` pairs whose exact token-set Jaccard is at least ``threshold``."""
-    sets = token_sets(docs, min_terms)
-    keyed = sets.select("doc_id", F.posexplode_outer(band_keys(minhash_signature(F.col("terms"), bands * rows),
-                                                         bands, rows)).alias("band", "bucket"))
+    # Used three times (signatures and both sides of the exact check):
+    # persist rather than tokenise three times; lost blocks are recomputed.
+    sets = token_sets(docs).persist()
+    n = bands * rows
+    tokens = (sets.where(F.size("terms") >= min_terms)
+                  .select("doc_id", F.explode_outer("terms").alias("t")).where(F.col("t").isNotNull()))
+    # All n hash minimums in one code-generated aggregate.  A document's
+    # tokens come from one row, hence one task, so the map-side partial
+    # aggregate already leaves one row per document: the shuffle carries n
+    # longs per document, never its tokens.
+    sig = tokens.groupBy("doc_id").agg(*[F.min(F.xxhash64(F.lit(i), "t")).alias(f"h{i}") for i in range(n)])
+    keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"h{b * rows + r}") for r in range(rows)])
+                     for b in range(bands)])
+    keyed = sig.select("doc_id", F.posexplode_outer(keys).alias("band", "bucket"))
     a, b = keyed.alias("a"), keyed.alias("b")
     cands = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                     & (F.col("a.doc_id") < F.col("b.doc_id")))
