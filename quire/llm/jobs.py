@@ -6,10 +6,16 @@ returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import quality
+from quire.llm import langid, quality, secret_scan, token_count, url_filter
+
+TOKENIZER = "byte_bpe_50k.json"
+URL_RULES = (("net/", url_filter.BLOCK), ("example.net/en/", url_filter.ALLOW),
+             ("example.com/de/", url_filter.BLOCK), ("org/fr/", url_filter.ALLOW))
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -19,3 +25,29 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Text counts, perplexity and verdict of every document."""
     return quality.quality_rules(read(spark, root, "documents"))
+
+
+def filter_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's URL, by rule or by language models."""
+    return url_filter.filter_urls(read(spark, root, "pages"), URL_RULES)
+
+
+def identify_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter that taught nothing, to measure accuracy on.
+    """
+    docs = read(spark, root, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
+    model = langid.fit(docs.filter(~F.col("held_out")))
+    return langid.predict(docs, model, ["doc_id", "held_out"])
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, as counts and spans."""
+    return secret_scan.scan_report(read(spark, root, "documents"))
+
+
+def count_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token count of every document; tokenizer files lie in the folder that TOKENIZER_DIR names."""
+    return token_count.count_tokens(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))

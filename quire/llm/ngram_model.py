@@ -8,10 +8,15 @@ key); the finished arrays are small enough to send to every worker.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quire.llm import kernels as K
 from quire.llm.kernels import SPACE
 
 SYMBOLS = 64
@@ -81,8 +86,37 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first)
 
 
+def count_ngrams(rows: DataFrame, order: int, fold: np.ndarray = FOLD,
+                 trusted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Character n-gram counts (lang, key, n) over all rows' text, per lang.
+
+    ``trusted`` takes a slice's bytes and row offsets and says which rows
+    count.  Each task sends one partial count per language and key.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters: dict[str, Counter] = {}
+        for batch in batches:
+            langs = np.array(batch.column(1).to_pylist(), object)
+            for first, data, offsets in K.text_slices(batch.column(0)):
+                keys, lang = ngram_keys(data, offsets, order, fold), langs[first:first + len(offsets) - 1]
+                if trusted is not None:
+                    lang = np.where(trusted(data, offsets), lang, None)
+                of_byte = np.repeat(np.arange(len(lang)), np.diff(offsets))
+                for name in set(lang) - {None}:
+                    counters.setdefault(name, Counter()).add(keys[(lang == name)[of_byte]])
+        for name, counter in counters.items():
+            keys, counts = counter.result()
+            for i in range(0, len(keys), 100_000):
+                part = slice(i, i + 100_000)
+                yield pa.record_batch([pa.array([name] * len(keys[part]), pa.string()), pa.array(keys[part].astype(np.int32)),
+                                       pa.array(counts[part].astype(np.int64))], ["lang", "key", "n"])
+
+    return (rows.select("text", "lang").mapInArrow(count, "lang string, key int, n long")
+            .groupBy("lang", "key").agg(F.sum("n").alias("n")))
+
+
 @dataclass(frozen=True)
-class KneserNey:
+class NgramModel:
     """``levels[i]`` holds (sorted keys, log-probabilities) of order ``order - i``.
 
     ``backoff[i]`` holds (sorted contexts, log-weights) used when the n-gram of
@@ -124,7 +158,7 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip([0.0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], [0.0, 0.05, 0.05, 0.05], [0.0, 0.95, 1.95, 2.95])
 
 
-def fit_kneser_ney(keys: np.ndarray, counts: np.ndarray, order: int) -> KneserNey:
+def fit_kneser_ney(keys: np.ndarray, counts: np.ndarray, order: int) -> NgramModel:
     """Interpolated modified Kneser-Ney from the sorted keys and counts of the highest order."""
     tables = [(keys, counts.astype(np.float64))]
     for k in range(order - 1, 0, -1):                        # how many symbols an n-gram follows
@@ -148,4 +182,23 @@ def fit_kneser_ney(keys: np.ndarray, counts: np.ndarray, order: int) -> KneserNe
         lower = (known, np.log(probs))
         levels.append(lower)
         backoff.append((context[first], np.log(share)))
-    return KneserNey(order, levels[::-1], backoff[::-1])
+    return NgramModel(order, levels[::-1], backoff[::-1])
+
+
+def fit_witten_bell(keys: np.ndarray, counts: np.ndarray, order: int) -> NgramModel:
+    """A variable-order Markov model: each context mixes with the one a symbol shorter,
+    by its number of distinct followers, and unseen n-grams fall back to the longest known context."""
+    levels, backoff = [], []
+    lower: tuple[np.ndarray, np.ndarray] | None = None
+    for k in range(1, order + 1):
+        mask = np.uint32((1 << BITS * k) - 1)
+        known, count = summed(keys & mask, counts.astype(np.float64))
+        context = known >> np.uint32(BITS)
+        change = np.concatenate((np.ones(min(len(known), 1), bool), context[1:] != context[:-1]))
+        first, group = np.flatnonzero(change), np.cumsum(change) - 1
+        total, kinds = (np.add.reduceat(x, first) if len(known) else x for x in (count, np.ones(len(known))))
+        below = np.full(len(known), 1 / SYMBOLS) if lower is None else np.exp(lower[1][np.searchsorted(lower[0], known & (mask >> np.uint32(BITS)))])
+        lower = (known, np.log((count + kinds[group] * below) / (total + kinds)[group]))
+        levels.append(lower)
+        backoff.append((context[first], np.log(kinds / (total + kinds))))
+    return NgramModel(order, levels[::-1], backoff[::-1])
