@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import langid, quality, secret_scan, token_count, url_filter
+from quire.llm import decontaminate, langid, licenses, mixing, near_duplicates, quality, secret_scan, token_count, url_filter
 
 TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (("net/", url_filter.BLOCK), ("example.net/en/", url_filter.ALLOW),
@@ -51,3 +51,30 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
 def count_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document; tokenizer files lie in the folder that TOKENIZER_DIR names."""
     return token_count.count_tokens(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one that is kept of each."""
+    return near_duplicates.near_duplicates(read(spark, root, "documents"))
+
+
+def find_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that each document leaks."""
+    return decontaminate.judge_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named in every document."""
+    return licenses.scan_licenses(read(spark, root, "documents"))
+
+
+def source_of(docs: DataFrame) -> DataFrame:
+    """Documents with ``sources``, the array of their one source; no source sorts after all others."""
+    return docs.withColumn("sources", F.array(F.coalesce("source", F.lit("\U0010FFFF"))))
+
+
+def mix_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the mix takes of every document, with its source's size and target."""
+    docs = source_of(read(spark, root, "documents"))
+    return mixing.mix_sources(docs, F.col("sources")).select(
+        "row.doc_id", "size", F.col("sources")[0]["size"].alias("source_size"), F.col("sources")[0]["target"].alias("target"), "taken")

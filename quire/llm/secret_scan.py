@@ -192,11 +192,19 @@ def scan_report(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
-def redact(text: Column, rules: Sequence[Rule] = RULES) -> Column:
-    """Replace each secret by its kind in brackets, rule by rule; null stays null."""
+def redact_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Documents with each secret in their texts replaced by its kind in brackets, rule by rule.
+
+    All rows and columns are kept; ``n_chars``, where there is one, follows the
+    text.  A null or empty text stays as it is, and repeated rows are treated
+    alike.
+    """
+    held = docs.select(F.struct("*").alias("row"), "text", index(F.col("text"), rules).alias("postings"))
     for rule in rules:
-        gaps, found, counts = _matches(text, rule)
-        shown = F.zip_with(found, counts, lambda m, ok: F.when(ok, F.lit(f"[{rule.kind}]")).otherwise(m))
-        text = F.when(text.rlike(rule.pattern), F.array_join(F.flatten(F.zip_with(
-            gaps, F.concat(shown, F.array(F.lit(""))), lambda g, m: F.array(g, m))), "")).otherwise(text)
-    return text
+        gaps, found, counts = _matches(F.col("text"), rule)
+        shown = F.zip_with(found, counts, lambda m, ok, kind=rule.kind: F.when(ok, F.lit(f"[{kind}]")).otherwise(m))
+        redacted = F.array_join(F.flatten(F.zip_with(gaps, F.concat(shown, F.array(F.lit(""))), lambda g, m: F.array(g, m))), "")
+        hit = candidate(F.col("postings"), rule, rules) & F.col("text").rlike(rule.pattern)
+        held = held.withColumn("text", F.when(hit, redacted).otherwise(F.col("text")))
+    own = {"text": F.col("text"), "n_chars": F.length("text")}
+    return held.select(*(own.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema))
