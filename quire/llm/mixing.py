@@ -27,15 +27,15 @@ _BUCKET_BITS = 14
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def quotas(sizes: Mapping[str, int], weights: Sequence[float] = WEIGHTS, share: float = SHARE,
+def quotas(sizes: Mapping[str, int], total: float, weights: Sequence[float] = WEIGHTS,
            max_repeats: int = MAX_REPEATS) -> dict[str, float]:
-    """Words wanted of each source. ``weights`` repeat over the sources in code point order.
+    """``total`` words shared out among the sources. ``weights`` repeat over them in code point order.
 
     No source gets more than ``max_repeats`` times its size; what it can't
     take is shared out among the others by weight, until none is above.
     """
     weight = {s: float(weights[i % len(weights)]) for i, s in enumerate(sorted(sizes))}
-    out, open_, left = {}, set(sizes), share * sum(sizes.values())
+    out, open_, left = {}, set(sizes), total
     while open_:
         unit = left / sum(weight[s] for s in open_)
         full = {s for s in open_ if weight[s] * unit > max_repeats * sizes[s]}
@@ -127,7 +127,7 @@ def mix_sources(docs: DataFrame, memberships: Column, weights: Sequence[float] =
     for pattern, size in patterns.items():
         for source in pattern:
             sizes[source] = sizes.get(source, 0) + size
-    wanted = quotas(sizes, weights, share, max_repeats)
+    wanted = quotas(sizes, share * sum(n for p, n in patterns.items() if p), weights, max_repeats)
     taken = route(patterns, {s: round(w) for s, w in wanted.items()}, max_repeats)
     plan = spark.createDataFrame(
         [(list(p), taken[p] // max(size, 1), taken[p] % max(size, 1), [(s, sizes[s], wanted[s]) for s in p]) for p, size in patterns.items()],

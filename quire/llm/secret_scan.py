@@ -186,9 +186,12 @@ def scan_report(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["order"]], s["start"], s["end"])), ",")
 
+    def number(order: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["order"] == order)).cast("long")
+
     base = F.filter("spans", lambda s: s["order"] < len(BASE_RULES))
     return find_secrets(docs, rules).select(
-        "doc_id", *(F.size(F.filter("spans", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{r.kind}") for i, r in enumerate(BASE_RULES)),
+        "doc_id", *(number(i).alias(f"n_{r.kind}") for i, r in enumerate(BASE_RULES)),
         F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
@@ -199,12 +202,14 @@ def redact_documents(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFram
     text.  A null or empty text stays as it is, and repeated rows are treated
     alike.
     """
+    def redacted(text: Column, rule: Rule) -> Column:
+        gaps, found, counts = _matches(text, rule)
+        shown = F.zip_with(found, counts, lambda m, ok: F.when(ok, F.lit(f"[{rule.kind}]")).otherwise(m))
+        return F.array_join(F.flatten(F.zip_with(gaps, F.concat(shown, F.array(F.lit(""))), lambda g, m: F.array(g, m))), "")
+
     held = docs.select(F.struct("*").alias("row"), "text", index(F.col("text"), rules).alias("postings"))
     for rule in rules:
-        gaps, found, counts = _matches(F.col("text"), rule)
-        shown = F.zip_with(found, counts, lambda m, ok, kind=rule.kind: F.when(ok, F.lit(f"[{kind}]")).otherwise(m))
-        redacted = F.array_join(F.flatten(F.zip_with(gaps, F.concat(shown, F.array(F.lit(""))), lambda g, m: F.array(g, m))), "")
         hit = candidate(F.col("postings"), rule, rules) & F.col("text").rlike(rule.pattern)
-        held = held.withColumn("text", F.when(hit, redacted).otherwise(F.col("text")))
+        held = held.withColumn("text", F.when(hit, redacted(F.col("text"), rule)).otherwise(F.col("text")))
     own = {"text": F.col("text"), "n_chars": F.length("text")}
     return held.select(*(own.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema))
