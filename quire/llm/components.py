@@ -27,7 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     root, done = scratch_path(spark, "components"), None
-    edges = edges.select("a", "b").filter("a != b")
+    # Written once, since every round reads its edges from both ends.
+    edges.select("a", "b").filter("a != b").write.parquet(f"{root}/given")
+    edges = spark.read.parquet(f"{root}/given")
     for turn in range(100):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         stars = _hang(both).filter("b > a and b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
