@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ KEYS = 8
 #: Estimates err by 0.044 (one standard deviation) at the threshold, so this leaves out one link in 300,000.
 SLACK = 0.20
 BLOCK_ROWS = 1024
+#: Bits of the filter that spares texts outside all clusters a shuffle: 1 MB, whatever the corpus's size.
+FILTER_SLOTS = 1 << 23
 BLOCK_SHINGLES = 400_000
 _NONE = np.uint32(0xFFFFFFFF)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -195,6 +198,28 @@ def _linked_sets(percent: int) -> Callable[[pa.Table], np.ndarray]:
     return compare
 
 
+def likely_in(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``nodes``, and a few others.
+
+    Node ids fall into ``FILTER_SLOTS`` slots, of which one bit each is sent to
+    the workers.  So the texts of most other documents are dropped where they
+    are read, before a join moves them.
+    """
+    def slot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS)).cast("int")
+
+    held = np.zeros(FILTER_SLOTS, bool)
+    held[nodes.select(slot("node").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    bits = docs.sparkSession.sparkContext.broadcast(np.packbits(held))
+
+    @F.pandas_udf("boolean")
+    def seen(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series(bits.value[at >> 3] >> (7 - (at & 7)) & 1 > 0)
+
+    return docs.filter(seen(slot("doc_id")))
+
+
 def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of ``min_percent`` % or more.
 
@@ -230,7 +255,7 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     blocks = clustered.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_ROWS)).alias("blocks"))
     texts = (clustered.select("node", "component").distinct().join(blocks, "component")
-             .join(docs.withColumnRenamed("doc_id", "node"), "node")
+             .join(likely_in(docs, clustered).withColumnRenamed("doc_id", "node"), "node")
              .select(F.col("component").alias("key"), F.explode(block_pairs(F.col("node"), F.col("blocks"))).alias("pair"), "node", "text"))
     found = connected_components(_forests(texts, _linked_sets(min_percent)))
 
