@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import urls
 from quire.operators.links import dedupe_link_queue
+from quire.sources.versions import read_current, write_next
 
 
 def current_copies(fetches: DataFrame) -> DataFrame:
@@ -98,10 +99,12 @@ def read_pdf_directory(spark, path: str, glob: str = "*.pdf") -> DataFrame:
 def body_verdict() -> F.Column:
     """Why a fetch-log row is or is not a usable PDF body (first rule wins)."""
     c = F.col("content")
-    # Only the tail is inspected; trailing white space after %%EOF is allowed.
-    tail = F.decode(F.when(F.length(c) > 1024, F.expr("substring(content, -1024)")).otherwise(c),
-                    "ISO-8859-1")
-    trimmed = F.regexp_replace(tail, r"[ \t\r\n\f\x00]+$", "")
+    # White space may follow %%EOF. The tail shows the end, unless it is all white space.
+    def trimmed_end(body):
+        return F.rtrim(F.decode(body, "ISO-8859-1"), F.lit(" \t\r\n\f\x00"))
+
+    tail = trimmed_end(F.expr("substring(content, -least(length(content), 1024))"))
+    trimmed = F.when(F.length(tail) >= 5, tail).otherwise(trimmed_end(c))
     return (F.when(F.col("http_status") != 200, "http_error")
              .when(c.isNull(), "no_content")
              .when(F.length(c) == 0, "empty")
@@ -134,19 +137,12 @@ def archive_pdfs(fetches: DataFrame, archive_path: str | None = None) -> DataFra
     good = (fetches.where((F.col("http_status") == 200) & F.col("content").isNotNull())
                    .select("pdf_url", urls.url_file_name("pdf_url").alias("file_name"),
                            "fetched_at", "content"))
-    spark = fetches.sparkSession
-    if archive_path:
-        try:
-            old = spark.read.parquet(archive_path)
-            good = good.unionByName(old)
-        except Exception:
-            pass
+    old = read_current(fetches.sparkSession, archive_path) if archive_path else None
+    if old is not None:
+        good = good.unionByName(old)
     w = Window.partitionBy("pdf_url").orderBy(F.col("fetched_at").desc())
     merged = good.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    if archive_path:
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(archive_path)
-    return merged
+    return write_next(merged, archive_path) if archive_path else merged
 
 
 def duplicate_pdf_content(fetches: DataFrame) -> DataFrame:
@@ -187,9 +183,10 @@ def fetch_log_summary(fetches: DataFrame) -> DataFrame:
 
     Plans refetching: hosts that answer 403/5xx or are refetched often.
     """
-    rows = fetches.dropDuplicates(["pdf_url", "fetched_at"]).select(
+    # Bodies are reduced to their length before repeated rows are dropped, so only numbers travel.
+    rows = fetches.select(
         F.lower(F.regexp_extract("pdf_url", r"^[A-Za-z]+://([^/?#]*)", 1)).alias("host"),
-        "http_status", "pdf_url", F.length("content").cast("long").alias("n_bytes"))
+        "http_status", "pdf_url", "fetched_at", F.length("content").cast("long").alias("n_bytes")).dropDuplicates(["pdf_url", "fetched_at"])
     per_url = rows.groupBy("host", "http_status", "pdf_url").agg(
         F.count(F.lit(1)).alias("n"), F.sum("n_bytes").alias("b"))
     return per_url.groupBy("host", "http_status").agg(

@@ -106,34 +106,23 @@ def _int32(v):
     return v
 
 
-# Request lists up to this many URLs are broadcast to restrict decoding to them.
-BROADCAST_URL_LIMIT = 1_000_000
-
-
 def latest_decoded(fetches: DataFrame, text: TextSpec | str | None = "all",
                    only_urls: DataFrame | None = None, url_col: str = "pdf_url") -> DataFrame:
     """Each URL's latest fetch-log row (any status), with its body decoded.
 
-    Bodies are decoded where they are read, and the latest row per URL is
-    chosen afterwards from the compact decoded rows (each task keeps only its
-    latest row per URL before the shuffle), so PDF bytes are never shuffled.
-    Older copies are decoded too, which costs CPU in proportion to refetches,
-    far less than moving every body.  Bodies of non-200 rows are dropped
-    before decoding.  With ``only_urls``, a request list whose size is
-    checked to be at most ``BROADCAST_URL_LIMIT`` is broadcast so that only
-    those URLs are decoded; a longer list decodes the whole log in place.
+    The latest fetch of each wanted URL is found from the narrow columns, and
+    only those rows' bodies are read on and decoded.  ``only_urls`` restricts
+    the URLs.  Spark chooses the join by the measured size of the list.
     """
-    from pyspark.sql import Window
-    rows = fetches.select("pdf_url", "fetched_at", "http_status",
-                          F.when(F.col("http_status") == 200, F.col("content")).alias("content"),
-                          F.col("content").isNotNull().alias("has_body"))
+    latest = fetches.groupBy("pdf_url").agg(F.max("fetched_at").alias("fetched_at"))
     if only_urls is not None:
-        wanted = only_urls.select(F.col(url_col).alias("pdf_url")).where(F.col("pdf_url").isNotNull()).distinct()
-        if wanted.count() <= BROADCAST_URL_LIMIT:
-            rows = rows.join(F.broadcast(wanted), "pdf_url", "left_semi")
-    decoded = decode_pdfs(rows, text=text)
-    w = Window.partitionBy("pdf_url").orderBy(F.col("fetched_at").desc())
-    return decoded.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        latest = latest.join(only_urls.select(F.col(url_col).alias("pdf_url")), "pdf_url", "left_semi")
+    rows = (fetches.select("pdf_url", "fetched_at", "http_status",
+                           F.when(F.col("http_status") == 200, F.col("content")).alias("content"),
+                           F.col("content").isNotNull().alias("has_body"))
+                   .join(latest, ["pdf_url", "fetched_at"], "left_semi"))
+    # Rows equal in URL and time are copies of each other.
+    return decode_pdfs(rows, text=text).dropDuplicates(["pdf_url"])
 
 
 def decoded_documents(fetches: DataFrame, text: TextSpec | str | None = "all") -> DataFrame:
@@ -255,15 +244,38 @@ def extraction_status(decoded: DataFrame) -> DataFrame:
             F.coalesce(F.col("text_error"), F.col("parse_error"), F.lit("unreadable"))).alias("error"))
 
 
+def document_revisions(fetches: DataFrame) -> DataFrame:
+    """Good copies whose bytes differ from the URL's good copy before, with what changed.
+
+    Revisions are found from digests; only the copies they compare are decoded.
+    """
+    from pyspark.sql import Window
+    good = fetches.where((F.col("http_status") == 200) & F.col("content").isNotNull())
+    w = Window.partitionBy("pdf_url").orderBy("fetched_at")
+    revised = (good.select("pdf_url", "fetched_at", F.sha2("content", 256).alias("digest")).dropDuplicates(["pdf_url", "fetched_at"])
+               .select("pdf_url", "fetched_at", F.lag("fetched_at").over(w).alias("previous_fetched_at"),
+                       (F.lag("digest").over(w) != F.col("digest")).alias("changed")).where("changed").drop("changed"))
+    compared = revised.select("pdf_url", F.explode(F.array("fetched_at", "previous_fetched_at")).alias("fetched_at"))
+    read = (decode_pdfs(good.select("pdf_url", "fetched_at", "content").join(compared, ["pdf_url", "fetched_at"], "left_semi"))
+            .select("pdf_url", "fetched_at", F.when(F.col("readable"), F.col("declared_pages")).alias("num_pages"),
+                    fillable_verdict(0).alias("is_fillable"),
+                    F.when(F.col("readable") & F.col("text_ok"), F.sha2(F.regexp_replace(joined_text(F.col("pages")), r"(?U)\s+", ""), 256)).alias("text"))
+            .dropDuplicates(["pdf_url", "fetched_at"]))
+    before = read.select("pdf_url", *(F.col(c).alias(f"previous_{c}") for c in ("fetched_at", "num_pages", "is_fillable", "text")))
+    return (revised.join(read, ["pdf_url", "fetched_at"]).join(before, ["pdf_url", "previous_fetched_at"])
+            .select("pdf_url", "fetched_at", "previous_fetched_at", "num_pages", "previous_num_pages", "is_fillable",
+                    "previous_is_fillable", (F.col("text") != F.col("previous_text")).alias("text_changed")))
+
+
 def page_count_histogram(counts: DataFrame) -> DataFrame:
     """Documents per declared page count, with the cumulative share of non-NULL counts."""
     from pyspark.sql import Window
     hist = counts.groupBy("num_pages").agg(F.count(F.lit(1)).alias("n_docs"))
-    total = counts.where(F.col("num_pages").isNotNull()).select(F.count(F.lit(1))).scalar()
     # The histogram has one row per distinct page count, bounded by the
     # largest page count rather than by the number of documents, so a running
     # sum over it in one task is cheap.
     w = Window.orderBy(F.col("num_pages").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(F.when(F.col("num_pages").isNotNull(), F.col("n_docs"))).over(Window.partitionBy())
     return hist.select(
         "num_pages", "n_docs",
         F.when(F.col("num_pages").isNotNull(), F.sum("n_docs").over(w) / total).alias("cum_share"))

@@ -23,6 +23,7 @@ from quire.operators.fetch import fetch_requests, link_status
 from quire.operators.ids import dense_ids
 from quire.operators.links import dedupe_link_queue, limit_links
 from quire.schemas import MENTION, SCRAPE_COLUMNS
+from quire.sources.versions import read_current, write_next
 from pyspark.sql.types import ArrayType
 
 
@@ -166,20 +167,16 @@ def fillable_form_catalog(records: DataFrame) -> DataFrame:
                         F.coalesce("n_referrers", F.lit(0)).cast("long").alias("n_referrers"), "first_seq"))
 
 
-def retry_failed_links(records: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Distinct PDF links whose download failed, with the last fetch status."""
-    per_url = (records.where(F.col("pdf_url").isNotNull())
-                      .groupBy("pdf_url")
-                      .agg(F.count(F.lit(1)).alias("n_arrivals"), F.max("seq").alias("last_seq"),
-                           F.max((F.col("dl_status") == "Failed").cast("int")).alias("_failed"))
-                      .where(F.col("_failed") == 1).drop("_failed"))
-    latest = fetches.select("pdf_url", "fetched_at", "http_status")
-    from quire.operators.fetch import current_copies
-    last = current_copies(latest).select(F.col("pdf_url").alias("request_url"),
-                                         F.col("http_status").alias("last_status"))
-    return (per_url.withColumn("request_url", urls.escape_url("pdf_url"))
-                   .join(last, "request_url", "left")
-                   .select("pdf_url", "n_arrivals", "last_seq", "last_status"))
+def retry_failed_links(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Distinct PDF links whose download failed, with the last fetch status; no body is read."""
+    per_url = (dedupe_link_queue(links).where(urls.is_pdf_url("pdf_url"))
+               .groupBy("pdf_url").agg(F.count(F.lit(1)).alias("n_arrivals"), F.max("seq").alias("last_seq"))
+               .withColumn("request_url", urls.escape_url("pdf_url")))
+    last = fetches.groupBy(F.col("pdf_url").alias("request_url")).agg(
+        F.max_by(F.struct("http_status", F.col("content").isNotNull().alias("has_body")), "fetched_at").alias("last"))
+    good = (F.col("last.http_status") == 200) & F.col("last.has_body")
+    return (per_url.join(last, "request_url", "left").where(~F.coalesce(good, F.lit(False)))
+                   .select("pdf_url", "n_arrivals", "last_seq", F.col("last.http_status").alias("last_status")))
 
 
 # ---------------------------------------------------------------- incremental table
@@ -188,30 +185,14 @@ INCREMENTAL_COLUMNS = ["pdf_url", "request_url", "fetched_at", "dl_status", "scr
                        "num_pages", "is_fillable", "text"]
 
 
-def _latest_snapshot(spark, table_path: str):
-    """``(number, rows)`` of the newest committed snapshot, or ``(0, None)``."""
-    from pyspark.errors import AnalysisException
-    try:
-        snaps = spark.read.parquet(table_path)
-    except AnalysisException:
-        return 0, None
-    if "snapshot" not in snaps.columns:
-        return 0, None
-    latest = snaps.select(F.max("snapshot")).first()[0]
-    if latest is None:
-        return 0, None
-    return int(latest), snaps.where(F.col("snapshot") == latest).drop("snapshot")
-
-
 def incremental_scrape_records(links: DataFrame, fetches: DataFrame, table_path: str,
                                maxpages: int = 5) -> DataFrame:
     """Bring the per-URL scrape table at ``table_path`` up to date.
 
     Only URLs that are new, or whose latest fetch changed since the stored
     row, are fetched and decoded; other rows are carried over unchanged.
-    Each run writes a complete new snapshot (``snapshot=<n>``); a failed run
-    commits nothing, so rerunning it rewrites the same snapshot number and
-    never duplicates rows.
+    Each run writes a complete new version of the table; a failed run leaves
+    the last complete one in place.
     """
     spark = links.sparkSession
     wanted = (links.select("pdf_url").where(urls.is_pdf_url("pdf_url")).distinct()
@@ -219,7 +200,7 @@ def incremental_scrape_records(links: DataFrame, fetches: DataFrame, table_path:
     latest = (fetches.groupBy("pdf_url").agg(F.max("fetched_at").alias("fetched_at"))
                      .withColumnRenamed("pdf_url", "request_url"))
     current = wanted.join(latest, "request_url", "left").select("pdf_url", "request_url", "fetched_at")
-    n, prev = _latest_snapshot(spark, table_path)
+    prev = read_current(spark, table_path)
     if prev is not None:
         same = (current.alias("c").join(prev.alias("p"),
                                         (F.col("c.pdf_url") == F.col("p.pdf_url"))
@@ -236,6 +217,4 @@ def incremental_scrape_records(links: DataFrame, fetches: DataFrame, table_path:
         F.coalesce(F.col("_fetched"), F.lit("Failed")).alias("dl_status"),
         "scrape_status", "num_pages", "is_fillable", "text")
     snapshot = fresh if same is None else fresh.unionByName(same.select(*INCREMENTAL_COLUMNS))
-    target = f"{table_path}/snapshot={n + 1}"
-    snapshot.select(*INCREMENTAL_COLUMNS).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return write_next(snapshot.select(*INCREMENTAL_COLUMNS), table_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -15,14 +16,17 @@ _shipped: set[str] = set()
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session leaves it unset (local runs and tests) is a fresh
-    local folder created and registered.
+    Only when a local session leaves it unset is a fresh local folder created
+    and registered.  On a cluster, executors couldn't share such a folder, so
+    there the setting is required.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="quire-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
@@ -35,6 +39,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/quire/{name}/{uuid.uuid4().hex}"
 
 
+def table_path_for(spark: SparkSession, name: str, root: str) -> str:
+    """The lasting place under the checkpoint root of the table ``name`` that is kept for the inputs in ``root``."""
+    key = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/quire/tables/{name}-{key}"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (``addPyFile``)."""
     sc = spark.sparkContext

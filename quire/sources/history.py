@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 from quire.schemas import LOADED_RECORD
 from quire.session import ship_package
+from quire.sources.versions import read_current, write_next
 
 HEADER = ["pdf_id", "from_page", "pdf_url", "dl_status", "scrape_status", "num_pages",
           "num_pages_scraped", "is_fillable", "text", "nlp"]
@@ -175,19 +176,13 @@ def merge_scrape_results(loaded: DataFrame, table_path: str | None = None) -> Da
     cols = ["pdf_url", "source_file", "pdf_id", "dl_status", "scrape_status", "num_pages",
             "is_fillable", "text"]
     new = loaded.where(F.col("pdf_url").isNotNull()).select(*cols)
-    spark = loaded.sparkSession
-    if table_path:
-        try:
-            new = new.unionByName(spark.read.parquet(table_path).select(*cols))
-        except Exception:
-            pass
+    old = read_current(loaded.sparkSession, table_path) if table_path else None
+    if old is not None:
+        new = new.unionByName(old.select(*cols))
     order = F.struct(run_time_key("source_file").alias("t"), F.col("source_file"), F.col("pdf_id"))
     merged = (new.groupBy("pdf_url").agg(F.max_by(F.struct(*cols[1:]), order).alias("r"))
                  .select("pdf_url", *[F.col(f"r.{c}").alias(c) for c in cols[1:]]))
-    if table_path:
-        merged = merged.checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(table_path)
-    return merged
+    return write_next(merged, table_path) if table_path else merged
 
 
 def history_status_by_file(history: DataFrame, parsed: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -38,3 +38,23 @@ def test_archive_merge_is_idempotent_and_split_invariant(spark, data_dir, scratc
     split = _rows(fetch.archive_pdfs(fetches, path))
     whole = _rows(fetch.archive_pdfs(fetches))
     assert split == whole
+
+
+def test_damage_is_an_error_and_half_written_versions_are_ignored(spark, scratch):
+    import pytest
+    from quire.sources.versions import read_current, write_next
+    path = f"{scratch}/table"
+    assert read_current(spark, path) is None
+    write_next(spark.range(40), path)
+    spark.range(5).write.parquet(f"{path}/version=2")
+    os.remove(f"{path}/version=2/_SUCCESS")                  # as if the run had stopped before its commit
+    assert read_current(spark, path).count() == 40
+    write_next(read_current(spark, path).union(spark.range(2)), path)
+    assert read_current(spark, path).count() == 42
+    os.makedirs(f"{path}/version=4")
+    for name, text in (("_SUCCESS", ""), ("part-0.parquet", "damaged")):
+        with open(f"{path}/version=4/{name}", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception):
+        read_current(spark, path).count()
+    assert spark.read.parquet(f"{path}/version=3").count() == 42
