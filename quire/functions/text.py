@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 CONTRACTIONS = r"(?iU)n't\b|'(s|m|d|ll|re|ve)\b"
 PUNCTUATION = r'[,;:@#$%&?!*()\[\]{}<>"]|--|\.{2,}'
 ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
-EDGE_MARKS = r"^'+|'*\.?'*$"
-LETTERS_ONLY = r"^\p{L}+$"
+EDGE_MARKS = r"^'+|'*\.?'*\z"
+LETTERS_ONLY = r"^\p{L}+\z"
 # Words as a default document-term analyser sees them: runs of two or more
 # letters, digits or underscores in lowercased text.
 ANALYSED_WORD = r"[\p{L}\p{N}_]{2,}"
@@ -24,6 +24,15 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lower(text) -> Column:
+    """Lower case, character by character.
+
+    The two letters whose lower case depends on their neighbours or is two
+    characters long are replaced first.
+    """
+    return F.lower(F.translate(_c(text), "Σİ", "σi"))
+
+
 def tokenize(text) -> Column:
     """Lower-case alphabetic word tokens of a text, in order (``array<string>``).
 
@@ -31,12 +40,12 @@ def tokenize(text) -> Column:
     """
     t = F.regexp_replace(F.regexp_replace(_c(text), CONTRACTIONS, " "), PUNCTUATION, " ")
     parts = F.transform(F.split(t, ASCII_SPACE), lambda p: F.regexp_replace(p, EDGE_MARKS, ""))
-    return F.transform(F.filter(parts, lambda p: p.rlike(LETTERS_ONLY)), F.lower)
+    return F.transform(F.filter(parts, lambda p: p.rlike(LETTERS_ONLY)), lower)
 
 
 def analysed_words(text) -> Column:
     """Raw-text analyser: lowercased runs of 2+ letters, digits or underscores."""
-    return F.regexp_extract_all(F.lower(_c(text)), F.lit(ANALYSED_WORD), 0)
+    return F.regexp_extract_all(lower(text), F.lit(ANALYSED_WORD), 0)
 
 
 def count_substring(text, needle: str) -> Column:
@@ -54,7 +63,7 @@ def count_substring(text, needle: str) -> Column:
 
 def count_substrings(text, needles, force_lower: bool = False) -> Column:
     """``array<struct<needle, count>>`` for the needles, one per needle, in order."""
-    t = F.lower(_c(text)) if force_lower else _c(text)
+    t = lower(text) if force_lower else _c(text)
     return F.array(*[F.struct(F.lit(n).alias("needle"), count_substring(t, n).alias("count"))
                      for n in needles])
 
@@ -85,4 +94,4 @@ def time_label(ts, extended: bool = False) -> Column:
 
 def whitespace_signature(text) -> Column:
     """Lowercased text with white-space runs collapsed to one space and trimmed."""
-    return F.trim(F.regexp_replace(F.lower(_c(text)), r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(lower(text), r"(?U)\s+", " "))

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scheme plus authority at the start, or a query/fragment at the end.
-_SCHEME_AUTHORITY_OR_TAIL = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*|[?#].*$"
+_SCHEME_AUTHORITY_OR_TAIL = r"(?s)^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*|[?#].*\z"
 # Last path segment, cut before its first ';' (path parameters).
-_LAST_SEGMENT = r"([^/;]*)[^/]*$"
+_LAST_SEGMENT = r"([^/;]*)[^/]*\z"
 
 
 def _c(c) -> Column:

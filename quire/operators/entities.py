@@ -1,8 +1,7 @@
 """Named-entity mentions: gazetteer phrases and pattern-based tagging.
 
-Gazetteer matching runs entirely in Spark: the phrase list (a small, fixed
-list, checked before inlining) becomes one regex alternation, longest phrase
-first, guarded so a match starts and ends at a letter/digit boundary.  Every
+Gazetteer matching runs entirely in Spark: the phrase list becomes one regex
+that branches where phrases differ and prefers the longest, guarded so a match starts and ends at a letter/digit boundary.  Every
 match is wrapped in marker characters with one ``regexp_replace``; splitting
 on the markers leaves text and matches alternating, and prefix sums of their
 lengths give 0-based code-point offsets.  Leftmost-longest, non-overlapping
@@ -11,6 +10,8 @@ scanning is exactly how a regex engine walks the text.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,6 @@ from pyspark.sql.types import ArrayType
 
 from quire.schemas import MENTION
 
-MAX_INLINE_PHRASES = 5_000
 _MARK = "\ufdd0"  # a Unicode noncharacter: never part of real text
 
 # Pattern-tagged entity kinds of the offline tagger, tried in this order.
@@ -40,16 +40,31 @@ def phrase_labels(gazetteer: DataFrame) -> list[tuple[str, str]]:
     """``(phrase, label)`` with one label per phrase (the first by code point)."""
     labels = gazetteer.where(F.col("phrase").isNotNull() & (F.col("phrase") != "")) \
         .groupBy("phrase").agg(F.min("ner").alias("ner"))
-    rows = labels.limit(MAX_INLINE_PHRASES + 1).collect()
-    if len(rows) > MAX_INLINE_PHRASES:
-        raise ValueError("gazetteer too large to inline; match it with a join on n-grams instead")
-    return sorted(((r["phrase"], r["ner"]) for r in rows), key=lambda p: (-len(p[0]), p[0]))
+    return sorted(((r["phrase"], r["ner"]) for r in labels.collect()), key=lambda p: (-len(p[0]), p[0]))
+
+
+def phrase_tree(phrases: list[str]) -> str:
+    """One regex for all phrases, longest match first, that shares their common beginnings.
+
+    Its cost at a position follows the phrases' length, not their number.
+    """
+    if not phrases:
+        return ""
+    heads: dict[str, list[str]] = {}
+    for p in phrases:
+        if p:
+            heads.setdefault(p[0], []).append(p[1:])
+    branches = []
+    for head, rest in sorted(heads.items()):
+        start = len(os.path.commonprefix(rest))
+        branches.append(_java_quote(head + rest[0][:start]) + phrase_tree(sorted({r[start:] for r in rest} - ({""} if len(rest) == 1 else set()))))
+    body = f"(?:{'|'.join(branches)})" if branches else ""
+    return body + "?" if branches and "" in phrases else body
 
 
 def phrase_pattern(phrases: list[str]) -> str:
-    """Alternation, longest first, bounded by non-alphanumeric characters or the text's ends."""
-    body = "|".join(_java_quote(p) for p in sorted(set(phrases), key=lambda p: (-len(p), p)))
-    return f"(?<![\\p{{L}}\\p{{Nd}}])(?:{body})(?![\\p{{L}}\\p{{Nd}}])"
+    """Phrases bounded by non-alphanumeric characters or the text's ends."""
+    return f"(?<![\\p{{L}}\\p{{Nd}}]){phrase_tree(sorted(set(phrases)))}(?![\\p{{L}}\\p{{Nd}}])"
 
 
 def matches_with_offsets(text: Column, pattern: str) -> Column:
@@ -77,8 +92,7 @@ def gazetteer_mentions(docs: DataFrame, gazetteer: DataFrame) -> DataFrame:
     labels = docs.sparkSession.createDataFrame(pairs, "text string, ner string")
     found = (docs.select("doc_id", F.inline_outer(matches_with_offsets(F.col("text"), pattern)))
                  .where(F.col("text").isNotNull()))
-    # The label list is the inlined phrase list: small and already size-checked.
-    return (found.join(F.broadcast(labels), "text")
+    return (found.join(labels, "text")
                  .select("doc_id", F.col("begin").cast("int"), F.col("end").cast("int"), "text", "ner"))
 
 

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.operators.ids import dense_ids
-from quire.operators.text import drop_words, explode_terms, word_list
+from quire.operators.text import explode_terms, preprocess
 
 HASH_FEATURES = 1 << 20
 
 
-def doc_terms(docs: DataFrame, min_len: int = 2) -> DataFrame:
-    """``(doc_id, term, count)`` from each document's own tokens (length >= min_len)."""
+def doc_terms(docs: DataFrame, min_len: int = 2, **normalise) -> DataFrame:
+    """``(doc_id, term, count)`` from each document's own tokens (length >= min_len).
+
+    ``normalise`` takes ``stop_words``, ``stemmer`` and ``lemmas`` as
+    :func:`quire.operators.text.preprocess` does.
+    """
+    if normalise:
+        rows = preprocess(docs, **{"stemmer": None, **normalise}).where(F.length("token") >= min_len)
+        return rows.groupBy("doc_id", F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("count"))
     toks = explode_terms(docs, ["doc_id"], F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= min_len))
     return toks.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
 
@@ -39,8 +46,9 @@ def fit_vocabulary(docs: DataFrame, counts: DataFrame | None = None) -> DataFram
                         _idf(n_docs, F.col("df")).alias("idf"))
 
 
-def count_vectors(docs: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
-    counts = doc_terms(docs)
+def count_vectors(docs: DataFrame, vocab: DataFrame | None = None, **normalise) -> DataFrame:
+    """Counts per document and term; ``normalise`` as in :func:`doc_terms`."""
+    counts = doc_terms(docs, **normalise)
     if vocab is None:
         # The counts feed both the vocabulary (its own job) and the output:
         # persist them rather than tokenise twice; lost blocks are recomputed.
@@ -58,9 +66,9 @@ def l2_normalise(df: DataFrame, value: str, out: str, key: str = "doc_id") -> Da
     return df.withColumn(out, F.when(norm > 0, F.col(value) / norm))
 
 
-def tfidf_vectors(docs: DataFrame) -> DataFrame:
-    """Smoothed, L2-normalised TF-IDF per ``(doc_id, term)``."""
-    counts = doc_terms(docs)
+def tfidf_vectors(docs: DataFrame, counts: DataFrame | None = None, **normalise) -> DataFrame:
+    """Smoothed, L2-normalised TF-IDF per ``(doc_id, term)``; ``normalise`` as in :func:`doc_terms`."""
+    counts = counts if counts is not None else doc_terms(docs, **normalise)
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     idf = counts.groupBy("term").agg(_idf(n_docs, F.count(F.lit(1))).alias("idf"))
     raw = counts.join(idf, "term").withColumn("_w", F.col("count") * F.col("idf"))
@@ -84,22 +92,53 @@ def tfidf_vectors_compat(docs: DataFrame) -> DataFrame:
     return l2_normalise(raw, "_w", "tfidf").select("doc_id", "term", "tfidf")
 
 
-def hash_vectors(docs: DataFrame, n_features: int = HASH_FEATURES) -> DataFrame:
+def hash_vectors(docs: DataFrame, n_features: int = HASH_FEATURES, **normalise) -> DataFrame:
     """Signed feature hashing of tokens into ``n_features`` buckets, L2-normalised.
 
     bucket = first 8 hex digits of MD5 mod n_features; the sign is + when
     the 9th hex digit is 0-7.  Buckets summing to zero are dropped.
+    ``normalise`` is as in :func:`doc_terms`.
     """
-    toks = explode_terms(docs, ["doc_id"], F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= 2))
+    toks = doc_terms(docs, **normalise)
     h = F.md5(F.col("term"))
     hashed = toks.select(
         "doc_id",
         F.pmod(F.conv(F.substring(h, 1, 8), 16, 10).cast("long"), F.lit(n_features)).cast("int").alias("bucket"),
-        F.when(F.substring(h, 9, 1) < "8", F.lit(1)).otherwise(F.lit(-1)).alias("sign"))
-    sums = hashed.groupBy("doc_id", "bucket").agg(F.sum("sign").alias("_v")).where(F.col("_v") != 0)
+        F.when(F.substring(h, 9, 1) < "8", F.lit(1)).otherwise(F.lit(-1)).alias("sign"), "count")
+    sums = hashed.groupBy("doc_id", "bucket").agg(F.sum(F.col("sign") * F.col("count")).alias("_v")).where(F.col("_v") != 0)
     return l2_normalise(sums, "_v", "value").select("doc_id", "bucket", "value")
 
 
+def normalized_vectors(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Counts with term ids in code-point order and TF-IDF weights, from saved ``counts`` (see :func:`doc_terms`)."""
+    ids = dense_ids(counts.select("term").distinct(), ["term"], "term_id")
+    return (counts.join(tfidf_vectors(docs, counts), ["doc_id", "term"]).join(ids, "term")
+                  .select("doc_id", "term", F.col("term_id").cast("int").alias("term_id"), "count", "tfidf"))
+
+
+def corpus_phrases(docs: DataFrame, stop_words: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` two-word phrases whose words meet far more often than chance (log-likelihood ratio)."""
+    words = T.tokenize(F.col("text"))
+    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                       lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    counts = (explode_terms(docs, [], pairs, "pair").groupBy("pair.first_word", "pair.second_word")
+              .agg(F.count("*").alias("n")).persist())
+    total = counts.select(F.sum("n")).scalar().cast("double")
+    sides = [counts.groupBy(side).agg(F.sum("n").alias(name)) for side, name in (("first_word", "r"), ("second_word", "c"))]
+    table = counts.join(sides[0], "first_word").join(sides[1], "second_word").withColumn("t", total)
+    for side in ("first_word", "second_word"):
+        table = table.where(F.length(side) >= 2).join(stop_words.select(F.col("word").alias(side)), side, "left_anti")
+    n_, r, c, t = (F.col(x).cast("double") for x in ("n", "r", "c", "t"))
+
+    def cell(seen, expected):
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    score = 2 * (cell(n_, r * c / t) + cell(r - n_, r * (t - c) / t) + cell(c - n_, (t - r) * c / t) + cell(t - r - c + n_, (t - r) * (t - c) / t))
+    order = [F.round(F.log("score"), 6).desc(), F.col("first_word"), F.col("second_word")]
+    best = table.where(n_ > r * c / t).withColumn("score", score).where("score > 0").orderBy(*order).limit(n)
+    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "first_word", "second_word", "n", "score")
+
+
 def term_matrix(docs: DataFrame, terms: list[str]) -> DataFrame:
     """Wide count matrix over a bounded term list: one zero-filled column per term.
 
@@ -118,12 +157,12 @@ def term_matrix(docs: DataFrame, terms: list[str]) -> DataFrame:
 
 
 def top_terms_corpus(docs: DataFrame, stop_words: DataFrame, n: int = 100) -> DataFrame:
-    words = word_list(stop_words, "word") or []
     toks = F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= 2)
-    toks = drop_words(toks, words)
     counts = (explode_terms(docs, ["doc_id"], toks)
                   .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("c")))
     stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("c").cast("long").alias("cf"))
+    # Stop words go once each term is one row, so the join is as small as the vocabulary.
+    stats = stats.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
     top = stats.orderBy(F.col("df").desc(), F.col("cf").desc(), F.col("term")).limit(n)
     # At most n rows remain, so numbering them in one task is cheap.
     w = Window.orderBy(F.col("df").desc(), F.col("cf").desc(), F.col("term"))
@@ -131,7 +170,8 @@ def top_terms_corpus(docs: DataFrame, stop_words: DataFrame, n: int = 100) -> Da
 
 
 def top_keywords_per_document(tfidf: DataFrame, k: int = 5) -> DataFrame:
-    w = Window.partitionBy("doc_id").orderBy(F.col("tfidf").desc(), F.col("term"))
+    # Weights that differ by rounding alone are ties, which go by term.
+    w = Window.partitionBy("doc_id").orderBy(F.round("tfidf", 12).desc(), F.col("term"))
     return (tfidf.withColumn("rank", F.row_number().over(w).cast("int"))
                  .where(F.col("rank") <= k).select("doc_id", "rank", "term", "tfidf"))
 

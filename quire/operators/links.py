@@ -24,24 +24,14 @@ def assign_pdf_ids(links: DataFrame) -> DataFrame:
     return dense_ids(dedupe_link_queue(links), ["seq"], "pdf_id")
 
 
-# Caps up to this size use a top-k; larger caps number arrivals and filter.
-TOP_K_LIMIT = 100_000
-
-
 def limit_links(links: DataFrame, to_scrape: int) -> DataFrame:
     """The ``to_scrape`` earliest distinct arrivals; 0 gives none.
 
-    A small cap plans as a top-k: each task keeps its own k, then one merge
-    of at most k rows per task, never a full sort.  A large cap would funnel
-    that many rows through the merge, so arrivals are given dense ids
-    instead (range partitions, no single task) and filtered.
+    Arrivals get dense ids from range partitions, so no task sorts or merges
+    them all, however large the cap.
     """
-    if to_scrape <= 0:
-        return dedupe_link_queue(links).limit(0)
-    if to_scrape <= TOP_K_LIMIT:
-        return dedupe_link_queue(links).orderBy("seq").limit(to_scrape)
     numbered = dense_ids(dedupe_link_queue(links), ["seq"], "_rank")
-    return numbered.where(F.col("_rank") < to_scrape).drop("_rank")
+    return numbered.where(F.col("_rank") < max(to_scrape, 0)).drop("_rank")
 
 
 def label_pdf_links(links: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 
 HASH_FEATURES = 1 << 18
+EVERY_TERM = (1 << 31) - 1
 
 
 def with_terms(docs: DataFrame, min_len: int = 2) -> DataFrame:
@@ -29,7 +30,7 @@ def with_terms(docs: DataFrame, min_len: int = 2) -> DataFrame:
 
 def tfidf_pipeline(num_features: int = HASH_FEATURES) -> list:
     return [HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)]
+            IDF(inputCol="tf", outputCol="tfidf")]
 
 
 # ---------------------------------------------------------------- form classifier
@@ -77,7 +78,9 @@ def _equals(word: str):
 def with_form_cues(docs: DataFrame) -> DataFrame:
     """Dense, log-scaled cue columns: layout cues, form words and text length."""
     df = with_layout(with_terms(docs))
-    cues = {f"w_{w}": F.log1p(F.size(F.filter("terms", _equals(w))).cast("double")) for w in FORM_WORDS}
+    # One pass keeps the few terms that are cue words; each word is then counted among those.
+    df = df.withColumn("cue_terms", F.filter("terms", lambda t: t.isin(*FORM_WORDS)))
+    cues = {f"w_{w}": F.log1p(F.size(F.filter("cue_terms", _equals(w))).cast("double")) for w in FORM_WORDS}
     cues["log_terms"] = F.log1p(F.size("terms").cast("double"))
     return df.withColumns(cues)
 
@@ -86,17 +89,24 @@ FORM_CUES = list(LAYOUT_PATTERNS) + [f"w_{w}" for w in FORM_WORDS] + ["log_terms
 
 
 def train_form_classifier(docs: DataFrame, model_path: str | None = None,
-                          reg: float = 0.03) -> PipelineModel:
-    """Logistic regression on a few dense cues (robust with few labels, fast to fit)."""
+                          regs: tuple[float, ...] = (0.003, 0.03, 0.3)) -> PipelineModel:
+    """Logistic regression on a few dense cues (robust with few labels, fast to fit).
+
+    Its regularisation is chosen by cross-validation over the training rows;
+    the held-out rows take no part.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     train, _ = labelled_split(docs)
-    stages = [VectorAssembler(inputCols=FORM_CUES, outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=reg,
-                                 probabilityCol="probability")]
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, probabilityCol="probability")
+    search = CrossValidator(estimator=regression, estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(regs)).build(),
+                            evaluator=BinaryClassificationEvaluator(labelCol="label"), numFolds=3, seed=7, parallelism=3)
+    assembler = VectorAssembler(inputCols=FORM_CUES, outputCol="features")
     # Persisted (not checkpointed): the optimiser reads the cue rows once per
     # iteration; lost blocks are recomputed from lineage.
-    data = with_form_cues(train).withColumn("label", F.col("form_label").cast("double")).persist()
-    model = Pipeline(stages=stages).fit(data)
+    data = assembler.transform(with_form_cues(train)).select("features", F.col("form_label").cast("double").alias("label")).persist()
+    model = PipelineModel([assembler, search.fit(data).bestModel])
     data.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
@@ -144,23 +154,24 @@ def cluster_documents(docs: DataFrame, k: int = 20, seed: int = 7, max_iter: int
 
 
 def topic_model(docs: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 20,
-                vocab_size: int = 20_000, stop_words: list[str] | None = None):
+                stop_words: DataFrame | None = None):
     """LDA topics from token counts.
 
     Returns ``(doc_topics, topic_terms)``: each document's topic mixture as
     ``(doc_id, topic, weight)`` and each topic's ten heaviest terms.
     """
     data = with_terms(docs)
-    if stop_words:
-        data = data.withColumn("terms", F.filter("terms", lambda t: ~t.isin(*stop_words)))
-    cv = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocab_size, minDF=2)
+    if stop_words is not None:
+        kept = (data.select("doc_id", F.explode("terms").alias("word")).join(stop_words.select("word"), "word", "left_anti")
+                    .groupBy("doc_id").agg(F.collect_list("word").alias("terms")))
+        data = data.drop("terms").join(kept, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
+    cv = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=EVERY_TERM, minDF=1)
     lda = LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
               topicDistributionCol="mix")
     model = Pipeline(stages=[cv, lda]).fit(data)
     mixed = model.transform(data)
     doc_topics = mixed.select("doc_id", F.posexplode(vector_to_array("mix")).alias("topic", "weight")) \
                       .select("doc_id", F.col("topic").cast("int"), "weight")
-    # The vocabulary is bounded by vocab_size; join it as a small table.
     vocab = docs.sparkSession.createDataFrame(list(enumerate(model.stages[0].vocabulary)),
                                               "term_index int, term string")
     desc = model.stages[1].describeTopics(10)
@@ -168,6 +179,6 @@ def topic_model(docs: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 20,
                                F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "z"))
                        .select("topic", F.col("rank").cast("int"),
                                F.col("z.termIndices").alias("term_index"), F.col("z.termWeights").alias("weight"))
-                       .join(F.broadcast(vocab), "term_index")
+                       .join(vocab, "term_index")
                        .select("topic", "rank", "term", "weight"))
     return doc_topics, topic_terms

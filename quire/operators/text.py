@@ -7,16 +7,13 @@ positions come from ``posexplode`` only when rows are emitted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from quire.functions import text as T
 from quire.session import ship_package
 
-# Lists up to this size are inlined as a hash-set predicate; longer ones are joined.
-INLINE_LIST_LIMIT = 100_000
-
 
 def with_tokens(docs: DataFrame, text_col: str = "text", out: str = "tokens") -> DataFrame:
     return docs.withColumn(out, T.tokenize(F.col(text_col)))
@@ -43,40 +40,16 @@ def tokenize(docs: DataFrame) -> DataFrame:
     return explode_tokens(with_tokens(docs), "tokens")
 
 
-def word_list(df: DataFrame, col: str) -> list[str] | None:
-    """Collect a small word list for inlining, or None when it is too long to inline."""
-    words = df.select(col).where(F.col(col).isNotNull()).distinct()
-    got = words.limit(INLINE_LIST_LIMIT + 1).collect()
-    if len(got) > INLINE_LIST_LIMIT:
-        return None
-    return sorted(r[0] for r in got)
-
-
-def drop_words(tokens: Column, words: list[str]) -> Column:
-    """Tokens not in ``words`` (exact match), order and repeats kept.
-
-    ``isin`` over more than a few literals is planned as a hash-set lookup.
-    """
-    if not words:
-        return tokens
-    return F.filter(tokens, lambda t: ~t.isin(*words))
-
-
-def remove_stopwords_exploded(rows: DataFrame, stop_words: DataFrame, col: str = "token",
-                              key: str = "doc_id") -> DataFrame:
-    """Join-based stop-word removal for lists too long to inline; positions renumbered."""
+def without_words(rows: DataFrame, words: DataFrame, col: str = "token", key: str = "doc_id") -> DataFrame:
+    """Drop the token rows listed in ``words.word`` (exact match) and number the rest anew, in order."""
     from pyspark.sql import Window
-    kept = rows.join(stop_words.select(F.col("word").alias(col)).distinct(), col, "left_anti")
+    kept = rows.join(words.select(F.col("word").alias(col)).distinct(), col, "left_anti")
     w = Window.partitionBy(key).orderBy("pos")
     return kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int")).select(key, "pos", col)
 
 
 def remove_stopwords(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
-    words = word_list(stop_words, "word")
-    tok = with_tokens(docs)
-    if words is None:
-        return remove_stopwords_exploded(explode_tokens(tok, "tokens"), stop_words)
-    return explode_tokens(tok.withColumn("kept", drop_words(F.col("tokens"), words)), "kept")
+    return without_words(tokenize(docs), stop_words)
 
 
 def stem_array_udf(algorithm: str):
@@ -115,19 +88,11 @@ def preprocess(docs: DataFrame, stop_words: DataFrame | None = None, stemmer: st
     df = with_tokens(docs)
     if stemmer:
         df = df.withColumn("tokens", stem_array_udf(stemmer)(F.col("tokens")))
+    rows = explode_tokens(df, "tokens")
     if lemmas is not None:
-        rows = explode_tokens(df, "tokens")
         rows = rows.join(lemmas, "token", "left").select(
             "doc_id", "pos", F.coalesce("lemma", "token").alias("token"))
-        if stop_words is None:
-            return rows
-        return remove_stopwords_exploded(rows, stop_words)
-    if stop_words is not None:
-        words = word_list(stop_words, "word")
-        if words is None:
-            return remove_stopwords_exploded(explode_tokens(df, "tokens"), stop_words)
-        df = df.withColumn("tokens", drop_words(F.col("tokens"), words))
-    return explode_tokens(df, "tokens")
+    return rows if stop_words is None else without_words(rows, stop_words)
 
 
 # ---------------------------------------------------------------- lemmas
@@ -177,7 +142,7 @@ def preprocess_lemmas(docs: DataFrame, lexicon: DataFrame, exceptions: DataFrame
     lemmas = lemma_table(rows, lexicon, exceptions)
     lem = rows.join(lemmas, "token", "left").select(
         "doc_id", "pos", F.coalesce("lemma", "token").alias("token"))
-    return remove_stopwords_exploded(lem, stop_words)
+    return without_words(lem, stop_words)
 
 
 # ---------------------------------------------------------------- other text jobs

@@ -65,3 +65,14 @@ def test_caller_tagger_runs_per_row(spark):
     got = {r.doc_id: r.nlp for r in entities.tag_with(docs, tagger).collect()}
     assert [(m.text, m.begin, m.end) for m in got[1]] == [("Orrin Falls", 6, 17)]
     assert got[2] is None and got[3] is None
+
+
+def test_many_phrases_prefer_the_longest(spark):
+    import random
+    rng = random.Random(5)
+    phrases = sorted({" ".join("".join(rng.choices("abc", k=rng.randrange(1, 4))) for _ in range(rng.randrange(1, 4))) for _ in range(20_000)})
+    assert len(phrases) > 5000
+    texts = [" ".join("".join(rng.choices("abcd", k=rng.randrange(1, 4))) for _ in range(30)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.begin, r.end, r.text) for r in entities.gazetteer_mentions(docs, spark.createDataFrame([(p, "X") for p in phrases], "phrase string, ner string")).collect())
+    assert got == sorted((i, *hit) for i, t in enumerate(texts) for hit in _scan(t, phrases))

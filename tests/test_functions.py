@@ -68,18 +68,27 @@ def test_page_selection_expression_matches_python(spark, compat):
             assert got[n] == select_pages_py(n, u, maxpages, base, k, "7", compat), (n, maxpages, base, k)
 
 
-def test_large_cap_matches_top_k(spark):
+def test_cap_on_links(spark):
     import datetime as dt
     from quire.operators import links
     from quire.schemas import LINK_QUEUE
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     rows = [(s, t0, "p", f"https://h/{s}.pdf", "c") for s in range(0, 3000, 3)]
     q = spark.createDataFrame(rows + rows[:50], LINK_QUEUE).repartition(4)
-    small = sorted(r.seq for r in links.limit_links(q, 700).collect())
-    old = links.TOP_K_LIMIT
-    links.TOP_K_LIMIT = 10
-    try:
-        large = sorted(r.seq for r in links.limit_links(q, 700).collect())
-    finally:
-        links.TOP_K_LIMIT = old
-    assert small == large == list(range(0, 2100, 3))
+    assert sorted(r.seq for r in links.limit_links(q, 700).collect()) == list(range(0, 2100, 3))
+    assert links.limit_links(q, 0).count() == 0 and links.limit_links(q, 5000).count() == 1000
+
+
+def test_words_keep_to_letters_and_single_characters(spark):
+    from quire.functions import text as T
+    row = spark.createDataFrame([("form\u2028 good ΟΔΟΣ İki form\u0085",)], "t string").select(
+        T.tokenize("t").alias("w"), T.count_substrings("t", ["σ", "i"], force_lower=True).alias("n")).first()
+    assert row.w == ["good", "οδοσ", "iki"]
+    assert [x["count"] for x in row.n] == [1, 2]
+
+
+def test_file_name_ignores_all_of_the_query(spark):
+    from quire.functions import urls
+    names = {"http://h/a.pdf?x=1\ny/z": "a.pdf", "http://h/b c.pdf#p\n/q": "b_c.pdf", "http://h/d.pdf;s=1": "d.pdf"}
+    frame = spark.createDataFrame([(u,) for u in names], "u string")
+    assert {r.u: r.n for r in frame.select("u", urls.url_file_name("u").alias("n")).collect()} == names
