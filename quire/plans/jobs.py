@@ -3,8 +3,8 @@
 Each function takes ``(spark, root)``, where ``root`` holds the input tables
 as ``<name>.parquet``, and returns the job's result as a DataFrame.  Jobs
 that persist tables (scrape records, archives, quarantines) write under the
-cluster's checkpoint folder (``spark.checkpoint.dir``) in a fresh
-sub-folder per run.
+cluster's checkpoint folder (``spark.checkpoint.dir``): tables that later runs
+merge into in a lasting place, all else in a fresh sub-folder per run.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from quire.operators import entities, features, fetch, links, pdf, text
 from quire.plans import scrape
 from quire.sources import history
-from quire.session import scratch_path
-from quire.sources.tables import read_table
+from quire.session import scratch_path, table_path_for
+from quire.sources.tables import read_table, table_path
+from quire.sources.versions import read_current, table_stamp, write_next
 
 # Needles counted by the substring-count jobs: form words, a fill-in line,
 # currency, sentence dots, an accented letter and the empty needle.
@@ -85,7 +86,7 @@ def read_pdf_files(spark, root):
 
 
 def archive_pdfs(spark, root):
-    return fetch.archive_pdfs(_t(spark, root, "pdf_fetches"), scratch_path(spark, "pdf_archive"))
+    return fetch.archive_pdfs(_t(spark, root, "pdf_fetches"), table_path_for(spark, "pdf_archive", root))
 
 
 def validate_pdf_store(spark, root):
@@ -96,6 +97,11 @@ def duplicate_pdf_content(spark, root):
     return fetch.duplicate_pdf_content(_t(spark, root, "pdf_fetches"))
 
 
+def document_revisions(spark, root):
+    """Revisions of stored documents, and whether text, pages or form fields changed."""
+    return pdf.document_revisions(_t(spark, root, "pdf_fetches"))
+
+
 def fetch_log_summary(spark, root):
     return fetch.fetch_log_summary(_t(spark, root, "pdf_fetches"))
 
@@ -172,12 +178,13 @@ def select_pages_compat(spark, root):
 
 # ---------------------------------------------------------------- scraping
 
-def _records(spark, root, name, **kw) -> DataFrame:
-    """Scrape records with seq, persisted once as a table for the reports."""
-    out = scratch_path(spark, name)
-    recs = scrape.scrape_records(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"), **kw)
-    recs.write.mode("overwrite").parquet(f"{out}/records")
-    return spark.read.parquet(f"{out}/records")
+def _records(spark, root, compat: bool = False) -> DataFrame:
+    """Scrape records with seq, saved once for all reports over the same queue and fetch log."""
+    stamp = table_stamp(spark, *(table_path(root, t) for t in ("link_queue", "pdf_fetches")))
+    path = table_path_for(spark, f"records-{'compat-' * compat}{stamp}", root)
+    saved = read_current(spark, path)
+    return saved if saved is not None else write_next(
+        scrape.scrape_records(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"), maxpages=SCRAPE_MAXPAGES, compat=compat), path)
 
 
 def scrape_links(spark, root):
@@ -202,29 +209,27 @@ def scrape_text(spark, root):
 
 
 def pages_scraped(spark, root):
-    return scrape.pages_scraped(_records(spark, root, "pages_scraped", maxpages=SCRAPE_MAXPAGES))
+    return scrape.pages_scraped(_records(spark, root))
 
 
 def pages_scraped_compat(spark, root):
-    return scrape.pages_scraped_compat(
-        _records(spark, root, "pages_scraped_compat", maxpages=SCRAPE_MAXPAGES, compat=True))
+    return scrape.pages_scraped_compat(_records(spark, root, compat=True))
 
 
 def fillable_forms_by_referrer(spark, root):
-    return scrape.fillable_forms_by_referrer(_records(spark, root, "by_referrer", maxpages=SCRAPE_MAXPAGES))
+    return scrape.fillable_forms_by_referrer(_records(spark, root))
 
 
 def scrape_status_summary(spark, root):
-    return scrape.scrape_status_summary(_records(spark, root, "status_summary", maxpages=SCRAPE_MAXPAGES))
+    return scrape.scrape_status_summary(_records(spark, root))
 
 
 def fillable_form_catalog(spark, root):
-    return scrape.fillable_form_catalog(_records(spark, root, "form_catalog", maxpages=SCRAPE_MAXPAGES))
+    return scrape.fillable_form_catalog(_records(spark, root))
 
 
 def retry_failed_links(spark, root):
-    return scrape.retry_failed_links(_records(spark, root, "retry", maxpages=SCRAPE_MAXPAGES),
-                                     _t(spark, root, "pdf_fetches"))
+    return scrape.retry_failed_links(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"))
 
 
 # ---------------------------------------------------------------- text
@@ -311,6 +316,31 @@ def top_keywords_per_document(spark, root):
     return features.top_keywords_per_document(features.tfidf_vectors(_docs(spark, root)))
 
 
+def normalized_vectors(spark, root):
+    """Counts and TF-IDF weights of lemmas that are no stop words."""
+    docs, path = _docs(spark, root), scratch_path(spark, "normalized_counts")
+    lemmas = text.lemma_table(text.tokenize(docs), _t(spark, root, "lexicon"), _t(spark, root, "lemma_exceptions"))
+    features.doc_terms(docs, lemmas=lemmas, stop_words=_t(spark, root, "stop_words")).write.parquet(path)
+    return features.normalized_vectors(docs, spark.read.parquet(path))
+
+
+def corpus_phrases(spark, root):
+    """Two-word phrases typical of the corpus."""
+    return features.corpus_phrases(_docs(spark, root), _t(spark, root, "stop_words"))
+
+
+# Searches that the search job answers.
+SEARCHES = ["permit application fee", "notary signature", "FAÇADE inspection", "children birth"]
+
+
+def search_documents(spark, root):
+    """The ten most relevant documents for each of SEARCHES, from an index saved as tables."""
+    from quire.operators import search
+    path = scratch_path(spark, "search_index")
+    search.build_index(_docs(spark, root), path)
+    return search.search(spark, path, SEARCHES)
+
+
 def form_indicative_terms(spark, root):
     return features.form_indicative_terms(_docs(spark, root))
 
@@ -352,7 +382,7 @@ def assign_global_history_ids(spark, root):
 
 def merge_scrape_results(spark, root):
     loaded = history.loaded_records(_parsed_history(spark, root))
-    return history.merge_scrape_results(loaded, scratch_path(spark, "merged_scrapes"))
+    return history.merge_scrape_results(loaded, table_path_for(spark, "merged_scrapes", root))
 
 
 def history_entities(spark, root):
@@ -381,9 +411,9 @@ def scrape_stream(spark, root):
     from quire.schemas import SCRAPE_COLUMNS
     from quire.streaming import links as S
     out, ck = _stream_dirs(spark, "scrape_stream")
-    S.scrape_stream(S.stream_links(spark, root), _t(spark, root, "pdf_fetches"), out, ck,
+    S.scrape_stream(S.stream_links(spark, root), lambda: _t(spark, root, "pdf_fetches"), out, ck,
                     maxpages=SCRAPE_MAXPAGES)
-    return S.read_output(spark, out).select(*SCRAPE_COLUMNS)
+    return S.scrape_stream_result(spark, out).select(*SCRAPE_COLUMNS)
 
 
 def stream_dedupe_links(spark, root):
@@ -397,7 +427,7 @@ def stream_new_urls(spark, root):
     from quire.streaming import links as S
     out, ck = _stream_dirs(spark, "stream_new_urls")
     S.stream_new_urls(S.stream_links(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return S.new_urls_result(spark, out)
 
 
 def stream_links_per_referrer(spark, root):
@@ -463,8 +493,7 @@ def cluster_documents(spark, root):
 
 def topic_model(spark, root):
     from quire.operators import ml
-    doc_topics, topic_terms = ml.topic_model(_docs(spark, root), k=10,
-                                             stop_words=text.word_list(_t(spark, root, "stop_words"), "word"))
+    doc_topics, topic_terms = ml.topic_model(_docs(spark, root), k=10, stop_words=_t(spark, root, "stop_words"))
     topic_terms.write.mode("overwrite").parquet(scratch_path(spark, "topic_terms"))
     return doc_topics
 
@@ -476,7 +505,7 @@ def similar_documents_lsh(spark, root):
 
 def incremental_scrape_records(spark, root):
     return scrape.incremental_scrape_records(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"),
-                                             scratch_path(spark, "incremental_scrapes"),
+                                             table_path_for(spark, "incremental_scrapes", root),
                                              maxpages=SCRAPE_MAXPAGES)
 
 

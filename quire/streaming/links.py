@@ -11,12 +11,15 @@ processes everything present at start, then stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from quire.functions import text as T
 from quire.functions import urls
+from quire.operators.ids import dense_ids
 from quire.schemas import DOC_TEXTS, LINK_QUEUE
 
 
@@ -26,11 +29,7 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    import os
-    folder = os.path.join(root, name)
-    if os.path.isdir(folder):
-        return reader.parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.option("pathGlobFilter", "*.parquet").parquet(f"{root.rstrip('/')}/{name}{{.parquet,}}")
 
 
 def stream_links(spark, root, files_per_batch=None) -> DataFrame:
@@ -46,17 +45,6 @@ def _batch_dir(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id}"
 
 
-def _earlier_batches(spark, out: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty when there are none)."""
-    from pyspark.errors import AnalysisException
-    full = StructType(list(schema.fields) + [StructField("batch_id", IntegerType())])
-    try:
-        df = spark.read.option("basePath", out).parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
-    return df.where(F.col("batch_id") < batch_id)
-
-
 # ---------------------------------------------------------------- exactly-once delivery
 
 def stream_dedupe_links(links: DataFrame, out: str, checkpoint: str) -> None:
@@ -74,15 +62,15 @@ FIRST_SEEN = "pdf_url string, first_seq long, first_queued_at timestamp"
 
 
 def stream_new_urls(links: DataFrame, out: str, checkpoint: str) -> None:
-    """Emit each PDF URL once, the first time it is queued.
+    """Emit each PDF URL the first time it is queued; read with :func:`new_urls_result`.
 
     Each input partition first keeps only its earliest arrival per URL (a
     stateless ``mapInPandas``), so a URL queued very often reaches the
     shuffle as at most one row per partition.  ``applyInPandasWithState``
-    then keeps one flag per URL in the checkpointed state store and emits a
-    URL only in the batch where it is first seen; the file sink commits each
-    batch exactly once.  With arrivals in queue order, the emitted seq is
-    the URL's smallest.
+    then keeps each URL's smallest seq in the checkpointed state store.  A URL
+    is emitted in the batch where it is first seen, and once more only if an
+    earlier arrival of it comes late.  The file sink commits each batch
+    exactly once.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
     from quire.session import ship_package
@@ -108,20 +96,27 @@ def stream_new_urls(links: DataFrame, out: str, checkpoint: str) -> None:
             row = pdf.loc[pdf["first_seq"].idxmin()]
             if best is None or row["first_seq"] < best["first_seq"]:
                 best = row
-        if state.exists or best is None:
+        if best is None or state.exists and state.get[0] <= best["first_seq"]:
             return
-        state.update((True,))
+        state.update((int(best["first_seq"]),))
         yield pd.DataFrame({"pdf_url": [key[0]], "first_seq": [int(best["first_seq"])],
                             "first_queued_at": [best["first_queued_at"]]})
 
     firsts = (links.select("seq", "queued_at", "pdf_url").mapInPandas(earliest_per_partition, FIRST_SEEN)
                    .groupBy("pdf_url")
-                   .applyInPandasWithState(emit_first, FIRST_SEEN, "emitted boolean", "append",
+                   .applyInPandasWithState(emit_first, FIRST_SEEN, "seq long", "append",
                                            GroupStateTimeout.NoTimeout))
     run_until_drained(firsts.writeStream.format("parquet").option("path", out)
                       .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
+def new_urls_result(spark, out: str) -> DataFrame:
+    """Each URL's first arrival, late ones taken into account."""
+    rows = spark.read.schema(FIRST_SEEN).parquet(out)
+    first = rows.groupBy("pdf_url").agg(F.min(F.struct("first_seq", "first_queued_at")).alias("first"))
+    return first.select("pdf_url", "first.first_seq", "first.first_queued_at")
+
+
 def stream_links_per_referrer(links: DataFrame, out: str, checkpoint: str) -> None:
     """Running counts per referring page and UTC queue day.
 
@@ -147,11 +142,7 @@ def stream_links_per_referrer(links: DataFrame, out: str, checkpoint: str) -> No
 
 
 def links_per_referrer_result(spark, out: str) -> DataFrame:
-    a = spark.read.parquet(f"{out}/links")
-    try:
-        b = spark.read.parquet(f"{out}/urls")
-    except Exception:
-        b = spark.createDataFrame([], "from_page string, day date, n_pdf_urls long")
+    a, b = (spark.read.parquet(f"{out}/{name}") for name in ("links", "urls"))
     joined = a.join(b, [a.from_page.eqNullSafe(b.from_page), a.day == b.day], "left")
     return joined.select(a.from_page, a.day, a.n_links,
                          F.coalesce(b.n_pdf_urls, F.lit(0)).cast("long").alias("n_pdf_urls"))
@@ -159,34 +150,31 @@ def links_per_referrer_result(spark, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scraping and vectors
 
-def scrape_stream(links: DataFrame, fetches: DataFrame, out: str, checkpoint: str,
+def scrape_stream(links: DataFrame, read_fetches: Callable[[], DataFrame], out: str, checkpoint: str,
                   maxpages: int = 5) -> None:
-    """Scrape arrivals continuously; the drained output equals one batch scrape.
+    """Scrape arrivals continuously; read with :func:`scrape_stream_result`.
 
     Repeated deliveries of a seq are dropped by the checkpointed state store
-    (``dropDuplicates``), across batches and restarts.  Per batch, the new
-    arrivals are numbered after the rows already written (the offset is the
-    row count of earlier batches, which Parquet answers from file metadata
-    and which is the same on a replay), scraped, and written to the batch's
-    partition in overwrite mode.  Seqs are expected to arrive in increasing
-    order across batches, as a queue delivers them.
+    (``dropDuplicates``), across batches and restarts.  Each batch reads the
+    fetch log anew, so it sees downloads made since the stream began, and is
+    written to its own partition in overwrite mode.
     """
     from quire.plans.scrape import scrape_records
-    from quire.schemas import SCRAPE_RECORD
-
-    schema = StructType([StructField("seq", LongType())] + list(SCRAPE_RECORD.fields))
 
     def per_batch(df: DataFrame, batch_id: int):
-        spark = df.sparkSession
-        offset = _earlier_batches(spark, out, batch_id, schema).count()
-        recs = scrape_records(df, fetches, maxpages=maxpages)
-        recs = recs.withColumn("pdf_id", F.col("pdf_id") + F.lit(offset))
-        recs.write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        df = df.persist()                                    # numbering and scraping both read the batch
+        scrape_records(df, read_fetches(), maxpages=maxpages).drop("pdf_id").write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        df.unpersist()
 
     deduped = links.dropDuplicates(["seq"])
     run_until_drained(deduped.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
 
 
+def scrape_stream_result(spark, out: str) -> DataFrame:
+    """All records so far, with ``pdf_id`` the rank of their arrival, also of those that came late."""
+    return dense_ids(read_output(spark, out), ["seq"], "pdf_id")
+
+
 def stream_count_vectors(docs: DataFrame, vocab: DataFrame, out: str, checkpoint: str) -> None:
     """Count vectors of arriving documents against a saved vocabulary.
 

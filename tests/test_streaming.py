@@ -35,8 +35,8 @@ def _feed(src, staged, upto):
         os.makedirs(os.path.dirname(dst), exist_ok=True)
         with open(os.path.join(staged, name, files[0]), "rb") as fi, open(dst, "wb") as fo:
             fo.write(fi.read())
-        # Files arrive in queue order: later parts get later modification times.
-        os.utime(dst, (1_700_000_000 + i, 1_700_000_000 + i))
+        # Within a run, later parts of the queue come first: the results must not depend on it.
+        os.utime(dst, (1_700_000_000 - i, 1_700_000_000 - i))
 
 
 def test_stream_dedupe_and_scrape_survive_restart(spark, data_dir, scratch):
@@ -49,14 +49,21 @@ def test_stream_dedupe_and_scrape_survive_restart(spark, data_dir, scratch):
     for upto in (2, 4):          # first run sees half the queue; the restart sees the rest
         _feed(src, staged, upto)
         S.stream_dedupe_links(S.stream_links(spark, src, files_per_batch=1), out, ck)
-        S.scrape_stream(S.stream_links(spark, src, files_per_batch=1), fetches, sout, sck)
+        S.scrape_stream(S.stream_links(spark, src, files_per_batch=1), lambda: fetches, sout, sck)
         S.stream_new_urls(S.stream_links(spark, src, files_per_batch=1), uout, uck)
-    firsts = sorted((r.pdf_url, r.first_seq) for r in spark.read.parquet(uout).collect())
+    firsts = sorted((r.pdf_url, r.first_seq) for r in S.new_urls_result(spark, uout).collect())
     want = sorted((r.pdf_url, r.s) for r in queue.where(F.col("pdf_url").contains(".pdf"))
                   .groupBy("pdf_url").agg(F.min("seq").alias("s")).collect())
     assert firsts == want
     got = spark.read.parquet(out)
     assert got.count() == got.select("seq").distinct().count() == dedupe_link_queue(queue).count()
-    streamed = S.read_output(spark, sout).drop("seq", "text").collect()
-    batch = scrape.scrape_records(queue, fetches).drop("seq", "text").collect()
-    assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, batch), key=repr)
+    batch = scrape.scrape_records(queue, fetches).drop("seq", "text")
+    streamed = S.scrape_stream_result(spark, sout).select(batch.columns).collect()
+    assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_tables_stored_as_folders(spark, data_dir, scratch):
+    queue = read_table(spark, os.path.join(data_dir, "sf0.001"), "link_queue")
+    queue.repartition(3).write.parquet(f"{scratch}/link_queue.parquet")
+    S.stream_dedupe_links(S.stream_links(spark, scratch), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert spark.read.parquet(f"{scratch}/out").count() == dedupe_link_queue(queue).count()
