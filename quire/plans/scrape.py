@@ -112,6 +112,21 @@ def scrape_links(links: DataFrame, fetches: DataFrame, maxpages: int = 5, base:
     return recs
 
 
+def download_and_scrape(links: DataFrame, store_path: str, mirror: str | None = None, **scrape) -> DataFrame:
+    """Download every queued PDF link once, keep the answers, and scrape the kept copies.
+
+    Answers are appended to the fetch log at ``store_path``, on storage that
+    all workers share, so a later run or report reads them without fetching
+    again.  ``mirror`` names a folder to read bodies from instead of the
+    network; ``scrape`` takes the options of :func:`scrape_links`.
+    """
+    from quire.sources.http import download
+    spark = links.sparkSession
+    requests = links.where(urls.is_pdf_url("pdf_url")).select(urls.escape_url("pdf_url").alias("request_url"))
+    download(requests, mirror=mirror).write.mode("append").parquet(store_path)
+    return scrape_links(links, spark.read.parquet(store_path), **scrape)
+
+
 def scrape_text(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Per distinct queued URL: download status, extraction status and full text."""
     distinct = (links.select("pdf_url").where(F.col("pdf_url").isNotNull()).distinct()

@@ -40,3 +40,22 @@ def test_read_stored_pdf_files_and_decode(spark, scratch):
     counts = {os.path.basename(r.pdf_url): r.num_pages
               for r in pdf.page_count(pdf.decode_pdfs(stored, text=None)).collect()}
     assert counts == {"form_0.pdf": 1, "form_1.pdf": 2, "form_2.pdf": 3}
+
+
+def test_download_and_scrape_in_one_run(spark, scratch):
+    import datetime as dt
+    from quire.plans.scrape import download_and_scrape
+    from quire.schemas import LINK_QUEUE
+    from tests import pdfgen
+    os.makedirs(f"{scratch}/mirror")
+    for name, body in (("a.pdf", pdfgen.make([["first"], ["second"]])), ("b_c.pdf", b"damaged")):
+        with open(f"{scratch}/mirror/{name}", "wb") as file:
+            file.write(body)
+    now = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    queued = ["https://h/a.pdf", "https://h/b c.pdf", "https://h/gone.pdf", "https://h/page.html", None, "https://h/a.pdf"]
+    links = spark.createDataFrame([(i, now, "p", u, "c") for i, u in enumerate(queued)], LINK_QUEUE)
+    out = download_and_scrape(links, f"{scratch}/log", mirror=f"{scratch}/mirror").orderBy("pdf_id").collect()
+    assert [(r.dl_status, r.scrape_status, r.num_pages) for r in out] == [
+        ("Success", "Success", 2), ("Success", "Failed", None), ("Failed", None, None), ("Not a PDF", None, None), ("Error", None, None), ("Success", "Success", 2)]
+    assert "".join(out[0].text.split()) == "firstsecond"
+    assert spark.read.parquet(f"{scratch}/log").count() == 3
