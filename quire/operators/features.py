@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quire.functions import text as T
 from quire.operators.ids import dense_ids
 from quire.operators.text import explode_terms, preprocess
+from quire.session import saved
 
 HASH_FEATURES = 1 << 20
 
@@ -50,9 +51,8 @@ def count_vectors(docs: DataFrame, vocab: DataFrame | None = None, **normalise)
     """Counts per document and term; ``normalise`` as in :func:`doc_terms`."""
     counts = doc_terms(docs, **normalise)
     if vocab is None:
-        # The counts feed both the vocabulary (its own job) and the output:
-        # persist them rather than tokenise twice; lost blocks are recomputed.
-        counts = counts.persist()
+        # The counts feed both the vocabulary (its own job) and the output.
+        counts = saved(counts, "term_counts")
         vocab = dense_ids(counts.groupBy("term").agg(F.sum("count").alias("cf")).select("term"),
                           ["term"], "term_id")
     return counts.join(vocab.select("term", "term_id"), "term").select(
@@ -68,7 +68,7 @@ def l2_normalise(df: DataFrame, value: str, out: str, key: str = "doc_id") -> Da
 
 def tfidf_vectors(docs: DataFrame, counts: DataFrame | None = None, **normalise) -> DataFrame:
     """Smoothed, L2-normalised TF-IDF per ``(doc_id, term)``; ``normalise`` as in :func:`doc_terms`."""
-    counts = counts if counts is not None else doc_terms(docs, **normalise)
+    counts = counts if counts is not None else saved(doc_terms(docs, **normalise), "term_counts")
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     idf = counts.groupBy("term").agg(_idf(n_docs, F.count(F.lit(1))).alias("idf"))
     raw = counts.join(idf, "term").withColumn("_w", F.col("count") * F.col("idf"))
@@ -121,8 +121,8 @@ def corpus_phrases(docs: DataFrame, stop_words: DataFrame, n: int = 100) -> Data
     words = T.tokenize(F.col("text"))
     pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
                        lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
-    counts = (explode_terms(docs, [], pairs, "pair").groupBy("pair.first_word", "pair.second_word")
-              .agg(F.count("*").alias("n")).persist())
+    counts = saved(explode_terms(docs, [], pairs, "pair").groupBy("pair.first_word", "pair.second_word")
+                   .agg(F.count("*").alias("n")), "word_pairs")
     total = counts.select(F.sum("n")).scalar().cast("double")
     sides = [counts.groupBy(side).agg(F.sum("n").alias(name)) for side, name in (("first_word", "r"), ("second_word", "c"))]
     table = counts.join(sides[0], "first_word").join(sides[1], "second_word").withColumn("t", total)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.session import saved
 
 
 def token_sets(docs: DataFrame) -> DataFrame:
@@ -26,9 +27,8 @@ def token_sets(docs: DataFrame) -> DataFrame:
 def similar_pairs(docs: DataFrame, threshold: float = 0.7, min_terms: int = 5,
                   bands: int = 10, rows: int = 5) -> DataFrame:
     """``doc_a < doc_b`` pairs whose exact token-set Jaccard is at least ``threshold``."""
-    # Used three times (signatures and both sides of the exact check):
-    # persist rather than tokenise three times; lost blocks are recomputed.
-    sets = token_sets(docs).persist()
+    # Used three times: for signatures and on both sides of the exact check.
+    sets = saved(token_sets(docs), "token_sets")
     n = bands * rows
     tokens = (sets.where(F.size("terms") >= min_terms)
                   .select("doc_id", F.explode_outer("terms").alias("t")).where(F.col("t").isNotNull()))

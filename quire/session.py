@@ -8,7 +8,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _shipped: set[str] = set()
 
@@ -39,6 +39,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/quire/{name}/{uuid.uuid4().hex}"
 
 
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to scratch storage and read back, for several uses of one result."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def table_path_for(spark: SparkSession, name: str, root: str) -> str:
     """The lasting place under the checkpoint root of the table ``name`` that is kept for the inputs in ``root``."""
     key = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
