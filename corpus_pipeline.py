@@ -27,7 +27,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: the one with the smallest id."""
+    """Keep one document of each group of near-duplicates: the one with the smallest id.
+
+    Rows that repeat an id are that one document, so all of them stay or go.
+    """
     dropped = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 

@@ -227,8 +227,9 @@ def near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFram
     over links) and kept (doc_id = component_id), one row per input row.
 
     ASCII letters compare without case.  A null, empty or blank text has no
-    shingles and is linked with nothing.  Rows with equal ids are one
-    document.  A row without an id is in no component and is kept.  An empty
+    shingles and is linked with nothing.  Repeated rows are one document, so
+    they share its verdict.  A row without an id is in no component and is
+    kept.  An empty
     table gives an empty result, and other columns are ignored.
     """
     spark = docs.sparkSession
