@@ -99,7 +99,7 @@ def train_form_classifier(docs: DataFrame, model_path: str | None = None,
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     train, _ = labelled_split(docs)
-    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, probabilityCol="probability")
+    regression = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, probabilityCol="probability")
     search = CrossValidator(estimator=regression, estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(regs)).build(),
                             evaluator=BinaryClassificationEvaluator(labelCol="label"), numFolds=3, seed=7, parallelism=3)
     assembler = VectorAssembler(inputCols=FORM_CUES, outputCol="features")
