@@ -16,6 +16,8 @@ from quire.session import scratch_path
 
 #: The least share of a text's character n-grams that its language must explain.
 LEAST_SCORE = 0.3
+#: Texts that share this percentage of their word shingles are copies of one another.
+MIN_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows that repeat an id are that one document, so all of them stay or go.
     """
-    dropped = near_duplicates.near_duplicates(docs).filter("not kept").select("doc_id").distinct()
+    dropped = near_duplicates.near_duplicates(docs, MIN_PERCENT).filter("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
