@@ -1,9 +1,9 @@
 """Benchmark decontamination by q-gram filtering and banded alignment.
 
 Two strings within k edits share all but k * q of their q-grams, on diagonals
-that drift by k at most.  So shared q-grams are counted in overlapping bands of
-diagonals, bands with fewer than that bound are dropped, and what remains is
-aligned within its band.
+that drift by k at most.  So shared q-grams are counted along overlapping bands
+of diagonals, and every piece of an item that holds as many as that bound is
+aligned within its band, wherever in the item it starts.
 """
 
 from __future__ import annotations
@@ -21,12 +21,13 @@ from quire.operators.parallel import spread
 from quire.session import ship_package
 
 Q = 12
-#: Items are searched in pieces of this many normalised characters, so that a part of one is found as well.
+#: Any part of an item of this many normalised characters is a leak.
 PIECE = 90
 #: Edits allowed, as a share of a piece's length.
 EDIT_SHARE = 0.05
 #: Normalised characters of the benchmark that are searched for at once; a larger one takes more passes.
 BLOCK_CHARS = 8_000_000
+ALIGNED_AT_ONCE = 4096
 _FILTER_BITS = 22
 
 _LETTER = np.full(256, 32, np.uint8)
@@ -60,37 +61,34 @@ def qgrams(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Probes:
-    """Pieces of benchmark items, and where each of their q-grams stands."""
+    """Benchmark items as normalised text, and where each of their q-grams stands."""
 
     items: np.ndarray
-    pieces: list[np.ndarray]
+    texts: list[np.ndarray]
     grams: np.ndarray
-    piece_of: np.ndarray
+    text_of: np.ndarray
     place: np.ndarray
     seen: np.ndarray
 
 
 def build_probes(items: list[tuple[int, str]]) -> Probes:
-    """Cut items into pieces that overlap by half. Items under Q characters prove nothing and are left out."""
-    owners, pieces = [], []
+    """Normalise and index items. Those under Q characters prove nothing and are left out."""
+    owners, texts = [], []
     for first, data, rows in K.text_slices(pa.array([t for _, t in items], pa.string())):
         data, rows = normalise(data, rows)
         for i, (a, b) in enumerate(zip(rows, rows[1:])):
             text = data[a:b]
             text = text[1 if len(text) and text[0] == 32 else 0:len(text) - (len(text) > 1 and text[-1] == 32)]
-            starts = range(0, max(len(text) - PIECE, 0) + PIECE // 2, PIECE // 2) if len(text) > PIECE else [0]
-            for s in starts:
-                s = min(s, max(len(text) - PIECE, 0))
-                if len(text) >= Q:
-                    owners.append(items[first + i][0])
-                    pieces.append(text[s:s + PIECE])
-    grams = [qgrams(p) for p in pieces]
+            if len(text) >= Q:
+                owners.append(items[first + i][0])
+                texts.append(text)
+    grams = [qgrams(t) for t in texts]
     flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
     order = np.argsort(flat, kind="stable")
     seen = np.zeros(1 << _FILTER_BITS, bool)
     seen[flat >> np.uint64(64 - _FILTER_BITS)] = True
     size = [len(g) for g in grams]
-    return Probes(np.array(owners, np.int64), pieces, flat[order], np.repeat(np.arange(len(size)), size)[order],
+    return Probes(np.array(owners, np.int64), texts, flat[order], np.repeat(np.arange(len(size)), size)[order],
                   np.concatenate([np.arange(n) for n in size])[order] if size else np.zeros(0, np.int64), seen)
 
 
@@ -98,57 +96,81 @@ def edit_budget(size: np.ndarray | int) -> np.ndarray | int:
     return np.floor(EDIT_SHARE * np.asarray(size)).astype(np.int64)
 
 
-def aligned(text: np.ndarray, piece: np.ndarray, diagonal: int, reach: int) -> int:
-    """Fewest edits that turn ``piece`` into a part of ``text``, on diagonals ``diagonal`` to ``diagonal + reach``."""
-    padded = np.full(len(piece) + reach, 0, np.uint8)
-    first, last = max(diagonal, 0), min(diagonal + len(padded), len(text))
+def aligned(text: np.ndarray, item: np.ndarray, starts: np.ndarray, size: int, diagonal: int, reach: int) -> np.ndarray:
+    """For the piece of ``size`` symbols at each of ``starts`` in ``item``: the fewest edits that turn it
+    into a part of ``text``, on diagonals ``diagonal`` to ``diagonal + reach``."""
+    begin, end = int(starts.min()), int(starts.max()) + size
+    padded = np.zeros(end - begin + reach, np.uint8)
+    origin = begin + diagonal
+    first, last = max(origin, 0), min(origin + len(padded), len(text))
     if last > first:
-        padded[first - diagonal:last - diagonal] = text[first:last]
+        padded[first - origin:last - origin] = text[first:last]
+    differs = np.lib.stride_tricks.sliding_window_view(padded, reach + 1) != item[begin:end, None]
     steps = np.arange(reach + 1)
-    cost = np.zeros(reach + 1, np.int64)                     # the part may start on any diagonal
-    for i, symbol in enumerate(piece):
-        best = cost + (padded[i:i + reach + 1] != symbol)    # match or replace
-        best[:-1] = np.minimum(best[:-1], cost[1:] + 1)      # drop a symbol of the piece
-        cost = np.minimum.accumulate(best - steps) + steps   # skip symbols of the text
-    return int(cost.min())
+    cost = np.zeros((len(starts), reach + 1), np.int64)      # the part may start on any diagonal
+    for i in range(size):
+        best = cost + differs[starts - begin + i]            # match or replace
+        best[:, :-1] = np.minimum(best[:, :-1], cost[:, 1:] + 1)         # drop a symbol of the piece
+        cost = np.minimum.accumulate(best - steps, axis=1) + steps       # skip symbols of the text
+    return cost.min(axis=1)
 
 
-def find_pieces(data: np.ndarray, rows: np.ndarray, probes: Probes) -> tuple[np.ndarray, np.ndarray]:
-    """(row, piece) for every piece that a row's text holds within the edit budget."""
+def find_items(data: np.ndarray, rows: np.ndarray, probes: Probes) -> tuple[np.ndarray, np.ndarray]:
+    """(row, item) for every item of which a row's text holds any piece within the edit budget."""
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64)
     data, rows = normalise(data, rows)
     grams = qgrams(data)
     at = np.flatnonzero(probes.seen[grams >> np.uint64(64 - _FILTER_BITS)])
     low, high = (np.searchsorted(probes.grams, grams[at], side) for side in ("left", "right"))
     at, low, count = at[high > low], low[high > low], (high - low)[high > low]
     if not len(at):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return none
     posting = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
     at = np.repeat(at, count)
-    row, piece = np.searchsorted(rows, at, "right") - 1, probes.piece_of[posting]
+    row, item = np.searchsorted(rows, at, "right") - 1, probes.text_of[posting]
     whole = at + Q <= rows[row + 1]
-    at, row, piece, place = at[whole], row[whole], piece[whole], probes.place[posting][whole]
-    size = np.array([len(p) for p in probes.pieces])
+    at, row, item, place = at[whole], row[whole], item[whole], probes.place[posting][whole]
+    length = np.array([len(t) for t in probes.texts])
+    size = np.minimum(length, PIECE)
     budget = edit_budget(size)
+    least = np.maximum(size - Q + 1 - budget * Q, 1)
     # Bands of twice the drift, each overlapping the next by half. Diagonals count from the row's start.
-    width = budget[piece] + 1
-    diagonal = at - rows[row] - place + PIECE
-    found = []
+    width = budget[item] + 1
+    diagonal = at - rows[row] - place
+    spans = []
     for shift in (0, 1):
         band = (diagonal + shift * width) // (2 * width)
-        keys = np.stack((row, piece, band))
-        order = np.lexsort(keys)
-        keys = keys[:, order]
-        first = np.flatnonzero(np.concatenate(([True], (keys[:, 1:] != keys[:, :-1]).any(axis=0))))
-        shared = np.diff(np.append(first, len(order)))
-        r, p, b = keys[:, first]
-        enough = shared >= np.maximum(size[p] - Q + 1 - budget[p] * Q, 1)
-        found.append(np.stack((r, p, b * 2 * (budget[p] + 1) - shift * (budget[p] + 1) - PIECE))[:, enough])
+        order = np.lexsort((place, band, item, row))
+        r, t, b, p = row[order], item[order], band[order], place[order]
+        same = (r[1:] == r[:-1]) & (t[1:] == t[:-1]) & (b[1:] == b[:-1])
+        fresh = np.concatenate((np.ones(min(len(p), 1), bool), ~same | (p[1:] != p[:-1])))
+        r, t, b, p = r[fresh], t[fresh], b[fresh], p[fresh]
+        # A piece holds enough q-grams if the one that completes their number still lies in it.
+        last = np.arange(len(p)) + least[t] - 1
+        inside = last < len(p)
+        last = np.minimum(last, len(p) - 1)
+        inside &= (r[last] == r) & (t[last] == t) & (b[last] == b) & (p[last] - p <= size[t] - Q)
+        r, t, b, p, last = r[inside], t[inside], b[inside], p[inside], p[last[inside]]
+        spans.append(np.stack((r, t, (2 * b - shift) * (budget[t] + 1), np.maximum(last - size[t] + Q, 0), np.minimum(p, length[t] - size[t]))))
+    spans = np.concatenate(spans, axis=1)
+    spans = spans[:, np.lexsort(spans[:3][::-1])]
+    change = np.flatnonzero((spans[:3, 1:] != spans[:3, :-1]).any(axis=0)) + 1
     hits = set()
-    for r, p, start in np.concatenate(found, axis=1).T:
-        if (r, p) not in hits and aligned(data[rows[r]:rows[r + 1]], probes.pieces[p], start, 2 * int(budget[p]) + 1) <= budget[p]:
-            hits.add((r, p))
-    r, p = np.array(sorted(hits), np.int64).reshape(-1, 2).T
-    return r, p
+    for group in np.split(spans, change, axis=1) if spans.shape[1] else []:
+        r, t, start = group[:3, 0]
+        if (r, t) in hits:
+            continue
+        edge = np.zeros(length[t] - size[t] + 2, np.int64)
+        np.add.at(edge, group[3], 1)
+        np.add.at(edge, group[4] + 1, -1)
+        support = np.cumsum(edge[:-1])
+        starts = np.flatnonzero(support)
+        # The piece with most shared q-grams settles most cases; only then are the others worth a look.
+        for some in (np.array([support.argmax()]), *np.split(starts, range(ALIGNED_AT_ONCE, len(starts), ALIGNED_AT_ONCE))):
+            if (aligned(data[rows[r]:rows[r + 1]], probes.texts[t], some, int(size[t]), int(start), 2 * int(budget[t]) + 1) <= budget[t]).any():
+                hits.add((r, t))
+                break
+    return tuple(np.array(sorted(hits), np.int64).reshape(-1, 2).T) if hits else none
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Probes]:
@@ -167,7 +189,7 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[Probes]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id) for every benchmark item of which a document holds a piece.
 
-    A piece is 90 characters (or a whole shorter item), compared without case,
+    A piece is any 90 characters (or a whole shorter item), compared without case,
     marks and white space, and may differ by one edit in twenty characters.
     Null or empty texts and items match nothing, nor do items of under 12
     characters.  Pairs are distinct; other columns are ignored.
@@ -182,9 +204,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first, data, rows in K.text_slices(batch.column(1)):
-                    row, piece = find_pieces(data, rows, shared.value)
+                    row, item = find_items(data, rows, shared.value)
                     if len(row):
-                        yield pa.record_batch([batch.column(0).take(pa.array(first + row)), pa.array(shared.value.items[piece])], ["doc_id", "item_id"])
+                        yield pa.record_batch([batch.column(0).take(pa.array(first + row)), pa.array(shared.value.items[item])], ["doc_id", "item_id"])
 
         found = found.unionByName(docs.mapInArrow(search, "doc_id long, item_id long"))
     return found.distinct()

@@ -21,7 +21,7 @@ def test_found_pieces_equal_a_full_search():
     words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(400)]
     item = " ".join(rng.choices(words, k=14))[:80].strip()
     probes = D.build_probes([(5, item)])
-    assert len(probes.pieces) == 1
+    assert len(probes.texts) == 1
     budget, seen = int(D.edit_budget(len(item))), set()
     for _ in range(300):
         part = list(item)
@@ -32,11 +32,35 @@ def test_found_pieces_equal_a_full_search():
         data = np.frombuffer(text.encode(), np.uint8)
         normal = D.normalise(data, np.array([0, len(data)]))[0].tobytes().decode()
         want = distance_within(normal, item) <= budget
-        assert (len(D.find_pieces(data, np.array([0, len(data)]), probes)[0]) > 0) == want
+        assert (len(D.find_items(data, np.array([0, len(data)]), probes)[0]) > 0) == want
         seen.add(want)
     assert seen == {True, False}
 
 
+def test_any_excerpt_of_an_item_is_found():
+    rng = random.Random(3)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(n))
+    item = prose(60)
+    probes, seen = D.build_probes([(5, item)]), set()
+    for start in range(1, len(item) - 130, 3):
+        for size in (70, 84, 87, 90, 101, 125):
+            part = list(item[start:start + size])
+            for _ in range(rng.randrange(0, 7)):
+                i = rng.randrange(len(part))
+                part[i:i + 1] = rng.choice([[], [part[i], "z"], ["z"]])
+            text = f"{prose(7)} {''.join(part).strip()} {prose(7)}"
+            near = range(max(start - 9, 0), start + max(size - 90, 0) + 10)
+            want = size > 80 and any(distance_within(text, item[s:s + 90]) <= 4 for s in near) if start % 5 == 0 else None
+            data = np.frombuffer(text.encode(), np.uint8)
+            found = len(D.find_items(data, np.array([0, len(data)]), probes)[0]) > 0
+            if want is not None:
+                assert found == want, (start, size)
+                seen.add((size, want))
+            elif size < 80:
+                assert not found
+    assert {(90, True), (90, False), (101, True), (70, False)} <= seen
+
+
 def test_planted_passages(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(3000)]
