@@ -7,6 +7,7 @@ is a Spark expression.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -59,8 +60,85 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-short",)), ("CC-BY-SA-4.0", ("cc-by-sa",)),
     ("CC-BY-4.0", ("cc-by-short",)), ("CC-BY-4.0", ("cc-by",)),
 )
+#: Names that short notices call licences by; "the" may precede each.
+NAMES = {
+    "MIT": ("MIT License",),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "BSD-2-Clause": ("BSD 2-Clause License",), "BSD-3-Clause": ("BSD 3-Clause License",),
+    "GPL-2.0-only": ("GNU General Public License, version 2", "GNU General Public License v2.0"),
+    "GPL-3.0-only": ("GNU General Public License, version 3", "GNU General Public License v3.0"),
+    "LGPL-2.1-only": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1"),
+    "LGPL-3.0-only": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0"),
+    "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
+    "EPL-2.0": ("Eclipse Public License, version 2.0", "Eclipse Public License 2.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0",), "ISC": ("ISC License",), "Zlib": ("zlib License",),
+    "CC0-1.0": ("CC0 1.0 Universal License", "CC0 1.0 license"), "Unlicense": ("Unlicense",),
+}
+NOTICES = ("Licensed under the {}.", "Released under the {}.", "Distributed under the {}.", "This project is licensed under the {}.",
+           "This software is licensed under the {}.", "This work is licensed under the {}.")
+#: Sentences that tell a licence by themselves, from standard notices and full texts.
+TELLING = {
+    "Apache-2.0": ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v.", "Mozilla Public License Version 2.0 =================================="),
+    "ISC": tuple(f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby granted, "
+                 "provided that the above copyright notice and this permission notice appear in all copies." for both in ("and/or", "and")),
+    "0BSD": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",),
+    "CC0-1.0": ("CC0 1.0 Universal",),
+    "EPL-2.0": ("Eclipse Public License - v 2.0",
+                "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                "which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, "
+             "subject to the following restrictions:",),
+    "BSL-1.0": ("Boost Software License - Version 1.0 - August 17th, 2003",),
+}
+#: The GNU licences: identifier, name, version and the date in the full text's heading.
+GNU = (("GPL-2.0", "General", "2", "June 1991"), ("GPL-3.0", "General", "3", "29 June 2007"), ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+       ("LGPL-3.0", "Lesser General", "3", "29 June 2007"), ("AGPL-3.0", "Affero General", "3", "19 November 2007"))
+
+
+def _add_wordings() -> None:
+    """Extend the sentences and rules by the wordings above; a sentence that is known already keeps its identifier."""
+    global RULES
+    known = {_plain(sentence) for sentence in SENTENCES.values()}
+    rules = []
+
+    def add(name: str, sentence: str) -> bool:
+        fresh = _plain(sentence) not in known
+        if fresh:
+            known.add(_plain(sentence))
+            SENTENCES[name] = sentence
+        return fresh
+
+    for short, family, version, date in GNU:
+        terms = f"you can redistribute it and/or modify it under the terms of the GNU {family} Public License as published by the Free Software Foundation"
+        kind, heading = f"{family.split()[0].lower()}-terms", f"{short}-heading"
+        add(heading, f"GNU {family.upper()} PUBLIC LICENSE Version {version}, {date}")
+        add(kind, f"{terms};")
+        for end, wording in (("or-later", f"either version {version} of the License, or (at your option) any later version."), ("only", f"version {version} of the License.")):
+            whole, tail = f"{short}-{end}-terms", f"version-{version}-{end}"
+            add(tail, wording)
+            whole = whole if add(whole, f"{terms}, {wording}") else "gpl-free"
+            # A full text ends with a sample notice, which says nothing about later versions of this copy.
+            rules[:0] = [(f"{short}-only", (heading, whole)), (f"{short}-only", (heading, kind, tail))]
+            rules += [(f"{short}-{end}", (whole,)), (f"{short}-{end}", (kind, tail))]
+        rules.append((f"{short}-only", (heading,)))
+    wordings = [(licence, sentence) for licence, sentences in TELLING.items() for sentence in sentences]
+    wordings += [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
+    for i, (licence, sentence) in enumerate(wordings):
+        if add(f"{licence}-{i}", sentence):
+            rules.append((licence, (f"{licence}-{i}",)))
+    RULES = (*(r for r in rules if len(r[1]) > 1), *RULES, *(r for r in rules if len(r[1]) == 1))
+
+
+def _plain(sentence: str) -> str:
+    return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+
+
+_add_wordings()
 #: Every known sentence holds one of these, so other texts need not be cut up.
-CUES = ("licen", "software", "redistribut")
+CUES = ("licen", "software", "redistribut", "cc0 1.0")
 
 
 def normalise(text: Column) -> Column:

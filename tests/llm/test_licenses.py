@@ -37,6 +37,26 @@ def test_rules(spark):
     assert L.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_common_licences_by_notice_and_heading(spark):
+    gnu = lambda thing, name, version: (f"This {thing} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {name} Public\n"
+                                        f"License as published by the Free Software Foundation; either\nversion {version} of the License, or (at your option) any later version.\n")
+    gpl3 = gnu("program", "General", "3").replace("Foundation;", "Foundation,")
+    cases = [
+        (gnu("program", "General", "2"), "GPL-2.0-or-later"), (gnu("library", "Lesser General", "2.1"), "LGPL-2.1-or-later"), (gpl3, "GPL-3.0-or-later"),
+        (gpl3.replace("General", "Affero General"), "AGPL-3.0-or-later"),
+        ("                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007\n\n" + gpl3, "GPL-3.0-only"),
+        ("                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS", "Apache-2.0"),
+        ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy", "MPL-2.0"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+         "copyright notice and this permission notice appear in all copies.\n", "ISC"),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n", "CC0-1.0"), ("Eclipse Public License - v 2.0\n\n", "EPL-2.0"),
+        ("This is free and unencumbered software released into the public domain.\n", "Unlicense"),
+        ("This project is licensed under the Mozilla Public License 2.0.", "MPL-2.0"), ("This project is licensed under the MIT License.", "MIT"),
+    ]
+    out = L.scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.licenses for r in out} == {i: [licence] for i, (_, licence) in enumerate(cases)}
+
+
 def test_every_sentence_is_one_and_has_a_cue():
     for sentence in L.SENTENCES.values():
         assert len(re.split(r"(?<=[.:;!?])\s+|\n", sentence)) == 1, sentence
