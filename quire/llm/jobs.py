@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, langid, licenses, mixing, near_duplicates, quality, secret_scan, token_count, url_filter
+from quire.llm import (centroids, decontaminate, langid, licenses, mixing, near_duplicates, neighbour_votes, quality,
+                       secret_scan, token_count, url_filter, whitening)
 
 TOKENIZER = "byte_bpe_50k.json"
 URL_RULES = (("net/", url_filter.BLOCK), ("example.net/en/", url_filter.ALLOW),
@@ -68,6 +69,29 @@ def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, root, "documents"))
 
 
+def judge_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by its labelled neighbours; ``held_out`` marks the fifth that never votes.
+
+    Scores from 0.3 on count as good: a doubtful text stays.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = read(spark, root, "documents").withColumn("held_out", held_out)
+    labels = read(spark, root, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = neighbour_votes.score(docs, neighbour_votes.fit(docs, labels), ["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on its sixteen main components; a deviation beyond a long is null."""
+    return (whitening.whiten(read(spark, root, "embeddings"), "vec_id", "embedding")
+            .withColumn("deviation", F.col("deviation").try_cast("long")))
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's cluster among sixteen, with its distance and the clusters' inertia."""
+    return centroids.cluster_vectors(read(spark, root, "embeddings"), "vec_id", "embedding", dimensions=64)
+
+
 def source_of(docs: DataFrame) -> DataFrame:
     """Documents with ``sources``, the array of their one source; no source sorts after all others."""
     return docs.withColumn("sources", F.array(F.coalesce("source", F.lit("\U0010FFFF"))))
