@@ -4,6 +4,10 @@ Everything is a long, sparse table ``(doc_id, term, value)``: the document-term
 matrix is never made dense.  Shuffles happen only at changes of key:
 ``(doc_id, term)`` for counts (combined map-side), ``term`` for document
 frequencies, and ``doc_id`` for row norms.
+
+Tables with one row a term are saved before term counts are joined to them:
+between two stored tables Spark splits a term that holds most of the rows over
+several tasks, which it doesn't do while one side is still being grouped.
 """
 
 from __future__ import annotations
@@ -70,7 +74,7 @@ def tfidf_vectors(docs: DataFrame, counts: DataFrame | None = None, **normalise)
     """Smoothed, L2-normalised TF-IDF per ``(doc_id, term)``; ``normalise`` as in :func:`doc_terms`."""
     counts = counts if counts is not None else saved(doc_terms(docs, **normalise), "term_counts")
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    idf = counts.groupBy("term").agg(_idf(n_docs, F.count(F.lit(1))).alias("idf"))
+    idf = saved(counts.groupBy("term").agg(_idf(n_docs, F.count(F.lit(1))).alias("idf")), "term_weights")
     raw = counts.join(idf, "term").withColumn("_w", F.col("count") * F.col("idf"))
     return l2_normalise(raw, "_w", "tfidf").select("doc_id", "term", "tfidf")
 
@@ -84,8 +88,8 @@ def tfidf_vectors_compat(docs: DataFrame) -> DataFrame:
     """
     tokens = explode_terms(docs, [], T.tokenize(F.col("text")))
     n_tokens = tokens.select(F.count(F.lit(1))).scalar()
-    vocab = (tokens.where(F.length("term") >= 2).groupBy("term")
-                   .agg(_idf(n_tokens, F.count(F.lit(1))).alias("idf")))
+    vocab = saved(tokens.where(F.length("term") >= 2).groupBy("term")
+                        .agg(_idf(n_tokens, F.count(F.lit(1))).alias("idf")), "term_weights")
     words = explode_terms(docs, ["doc_id"], T.analysed_words(F.col("text")))
     tf = words.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     raw = tf.join(vocab, "term").withColumn("_w", F.col("tf") * F.col("idf"))
@@ -124,7 +128,7 @@ def corpus_phrases(docs: DataFrame, stop_words: DataFrame, n: int = 100) -> Data
     counts = saved(explode_terms(docs, [], pairs, "pair").groupBy("pair.first_word", "pair.second_word")
                    .agg(F.count("*").alias("n")), "word_pairs")
     total = counts.select(F.sum("n")).scalar().cast("double")
-    sides = [counts.groupBy(side).agg(F.sum("n").alias(name)) for side, name in (("first_word", "r"), ("second_word", "c"))]
+    sides = [saved(counts.groupBy(side).agg(F.sum("n").alias(name)), "word_counts") for side, name in (("first_word", "r"), ("second_word", "c"))]
     table = counts.join(sides[0], "first_word").join(sides[1], "second_word").withColumn("t", total)
     for side in ("first_word", "second_word"):
         table = table.where(F.length(side) >= 2).join(stop_words.select(F.col("word").alias(side)), side, "left_anti")

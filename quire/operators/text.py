@@ -2,7 +2,9 @@
 
 Token lists stay arrays inside each document's row for as long as possible:
 tokenising, stop-word removal and stemming are row-local (no shuffle), and
-positions come from ``posexplode`` only when rows are emitted.
+positions come from ``posexplode`` only when rows are emitted.  Tables with one
+row a word are saved before tokens are joined to them, so that Spark can split
+a very common word over several tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from quire.functions import text as T
-from quire.session import ship_package
+from quire.session import saved, ship_package
 
 
 def with_tokens(docs: DataFrame, text_col: str = "text", out: str = "tokens") -> DataFrame:
@@ -43,7 +45,7 @@ def tokenize(docs: DataFrame) -> DataFrame:
 def without_words(rows: DataFrame, words: DataFrame, col: str = "token", key: str = "doc_id") -> DataFrame:
     """Drop the token rows listed in ``words.word`` (exact match) and number the rest anew, in order."""
     from pyspark.sql import Window
-    kept = rows.join(words.select(F.col("word").alias(col)).distinct(), col, "left_anti")
+    kept = rows.join(words.select(F.col("word").alias(col)), col, "left_anti")
     w = Window.partitionBy(key).orderBy("pos")
     return kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int")).select(key, "pos", col)
 
@@ -126,7 +128,7 @@ def lemma_table(words: DataFrame, lexicon: DataFrame, exceptions: DataFrame) ->
     found = cands.join(lex, "cand", "left_semi")
     best = found.groupBy("token").agg(
         F.min(F.struct(F.length("cand").alias("n"), F.col("cand").alias("c")))["c"].alias("lemma"))
-    return best
+    return saved(best, "lemmas")
 
 
 def lemmatize(docs: DataFrame, lexicon: DataFrame, exceptions: DataFrame) -> DataFrame:
