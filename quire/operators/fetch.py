@@ -12,19 +12,29 @@ from pyspark.sql import functions as F
 
 from quire.functions import urls
 from quire.operators.links import dedupe_link_queue
-from quire.sources.versions import read_current, write_next
+from quire.session import saved
+from quire.sources.versions import next_part, read_parts, write_part
 
 
-def current_copies(fetches: DataFrame) -> DataFrame:
-    """One row per ``pdf_url``: its latest fetch, whatever its status.
+def rows_of(fetches: DataFrame, latest: DataFrame) -> DataFrame:
+    """The fetch-log row of each ``(pdf_url, fetched_at)`` in ``latest``, a table with one row a URL.
 
-    One shuffle keyed by URL; a URL's rows are its refetches, so no group
-    grows with the data.  The exchange also spreads the bodies evenly over
-    tasks before the CPU-heavy decoding that usually follows.
+    Both sides meet by URL alone, so bodies stay where they are while the
+    list is small enough to broadcast, and move once when it isn't.
     """
-    w = Window.partitionBy("pdf_url").orderBy(F.col("fetched_at").desc())
-    return (fetches.withColumn("_rn", F.row_number().over(w))
-                   .where(F.col("_rn") == 1).drop("_rn"))
+    wanted = latest.select("pdf_url", F.col("fetched_at").alias("_latest"))
+    return (fetches.join(wanted, "pdf_url").where(F.col("fetched_at") == F.col("_latest"))
+                   .select(*fetches.columns).dropDuplicates(["pdf_url"]))
+
+
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """``(pdf_url, fetched_at)`` of each URL's latest fetch, from these two columns alone."""
+    return fetches.groupBy("pdf_url").agg(F.max("fetched_at").alias("fetched_at"))
+
+
+def current_copies(fetches: DataFrame) -> DataFrame:
+    """One row per ``pdf_url``: its latest fetch, whatever its status."""
+    return rows_of(fetches, latest_fetches(fetches))
 
 
 def good_current_copies(fetches: DataFrame) -> DataFrame:
@@ -46,9 +56,10 @@ def fetch_requests(requests: DataFrame, fetches: DataFrame) -> DataFrame:
     ``Failed`` when never fetched, not status 200 or without a body;
     ``Success`` otherwise, even for bytes that are not a PDF.
     """
-    cur = current_copies(fetches).select(
-        F.col("pdf_url").alias("request_url"), "fetched_at", "http_status", "content")
-    got = requests.select("request_url").distinct().join(cur, "request_url", "left")
+    requests = requests.select("request_url").distinct()
+    latest = latest_fetches(fetches).join(requests.select(F.col("request_url").alias("pdf_url")), "pdf_url", "left_semi")
+    found = rows_of(fetches, latest).withColumnRenamed("pdf_url", "request_url")
+    got = requests.join(found, "request_url", "left")
     return got.select("request_url", fetch_status().alias("dl_status"),
                       F.when(fetch_status() == "Success", F.col("content")).alias("content"),
                       "fetched_at", "http_status")
@@ -130,19 +141,29 @@ def validate_pdf_store(fetches: DataFrame, quarantine_path: str | None = None) -
 def archive_pdfs(fetches: DataFrame, archive_path: str | None = None) -> DataFrame:
     """Upsert good downloads into an archive keyed by URL; latest good fetch wins.
 
-    A later failed fetch never removes a good copy.  The merge is a max by
-    ``fetched_at`` per URL over the old archive and the new rows, so it is
-    idempotent and the same for any split of the input.
+    A later failed fetch never removes a good copy.  The archive grows by
+    parts: a run adds only bodies that are newer than what it holds of their
+    URL, so a run over unchanged input writes none, and any split of the
+    input gives the same archive.  Replaced copies stay in their parts.
     """
-    good = (fetches.where((F.col("http_status") == 200) & F.col("content").isNotNull())
-                   .select("pdf_url", urls.url_file_name("pdf_url").alias("file_name"),
-                           "fetched_at", "content"))
-    old = read_current(fetches.sparkSession, archive_path) if archive_path else None
-    if old is not None:
-        good = good.unionByName(old)
-    w = Window.partitionBy("pdf_url").orderBy(F.col("fetched_at").desc())
-    merged = good.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    return write_next(merged, archive_path) if archive_path else merged
+    good = fetches.where((F.col("http_status") == 200) & F.col("content").isNotNull())
+    newer = latest_fetches(good)
+    if archive_path is None:
+        return _archive_rows(rows_of(good, newer))
+    spark = fetches.sparkSession
+    held = read_parts(spark, archive_path)
+    if held is not None:
+        known = latest_fetches(held).withColumnRenamed("fetched_at", "_held")
+        newer = newer.join(known, "pdf_url", "left").where("_held IS NULL OR fetched_at > _held").drop("_held")
+    newer = saved(newer, "archive_news")
+    if held is None or not newer.isEmpty():
+        write_part(_archive_rows(rows_of(good, newer)), archive_path, next_part(spark, archive_path))
+        held = read_parts(spark, archive_path)
+    return current_copies(held.drop("part"))
+
+
+def _archive_rows(rows: DataFrame) -> DataFrame:
+    return rows.select("pdf_url", urls.url_file_name("pdf_url").alias("file_name"), "fetched_at", "content")
 
 
 def duplicate_pdf_content(fetches: DataFrame) -> DataFrame:

@@ -413,7 +413,18 @@ def scrape_stream(spark, root):
     out, ck = _stream_dirs(spark, "scrape_stream")
     S.scrape_stream(S.stream_links(spark, root), lambda: _t(spark, root, "pdf_fetches"), out, ck,
                     maxpages=SCRAPE_MAXPAGES)
-    return S.scrape_stream_result(spark, out).select(*SCRAPE_COLUMNS)
+    return S.scrape_stream_result(spark, out).select("seq", *SCRAPE_COLUMNS)
+
+
+def scrape_stream_in_runs(spark, root, n_runs: int = 4):
+    """The queue scraped in ``n_runs`` capped runs: two leading pages and three sampled ones of each document."""
+    from quire.streaming import links as S
+    out, ck = _stream_dirs(spark, "scrape_runs")
+    n_links = _t(spark, root, "link_queue").select("seq").distinct().count()
+    S.scrape_in_runs(S.stream_links(spark, root), lambda: _t(spark, root, "pdf_fetches"), out, ck,
+                     to_scrape=-(-n_links // n_runs), maxpages=0, base=2, sample_size=3, seed="7")
+    return S.scrape_runs_result(spark, out).select(
+        "seq", "run", "from_page", "pdf_url", "dl_status", "scrape_status", "num_pages", "num_pages_scraped", "is_fillable", "text")
 
 
 def stream_dedupe_links(spark, root):

@@ -3,8 +3,8 @@
 Sources are file streams with a declared schema.  Every job keeps its
 progress and state in a checkpoint folder, so a stopped job restarts where
 it left off.  Sinks are idempotent: either Spark's exactly-once file sink,
-or ``foreachBatch`` writing one output partition per ``batch_id`` in
-overwrite mode, so a replayed batch rewrites the same rows.  The
+or ``foreachBatch`` writing one part per ``batch_id``, so a replayed batch
+gives the same rows.  The
 ``run_until_drained`` helper uses ``trigger(availableNow=True)``: it
 processes everything present at start, then stops.
 """
@@ -15,12 +15,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from quire.functions import text as T
 from quire.functions import urls
 from quire.operators.ids import dense_ids
-from quire.schemas import DOC_TEXTS, LINK_QUEUE
+from quire.schemas import DOC_TEXTS, LINK_QUEUE, SCRAPE_RECORD
+from quire.sources.versions import next_part, read_parts, write_part
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: StructType,
@@ -156,14 +157,17 @@ def scrape_stream(links: DataFrame, read_fetches: Callable[[], DataFrame], out:
 
     Repeated deliveries of a seq are dropped by the checkpointed state store
     (``dropDuplicates``), across batches and restarts.  Each batch reads the
-    fetch log anew, so it sees downloads made since the stream began, and is
-    written to its own partition in overwrite mode.
+    fetch log anew, so it sees downloads made since the stream began.  Its
+    records become one part of the table, numbered on from the parts before.
+    A batch that is replayed after its part was written changes nothing.
     """
     from quire.plans.scrape import scrape_records
 
     def per_batch(df: DataFrame, batch_id: int):
+        earlier = read_parts(df.sparkSession, out, before=batch_id)
         df = df.persist()                                    # numbering and scraping both read the batch
-        scrape_records(df, read_fetches(), maxpages=maxpages).drop("pdf_id").write.mode("overwrite").parquet(_batch_dir(out, batch_id))
+        records = scrape_records(df, read_fetches(), maxpages=maxpages)
+        write_part(records.withColumn("pdf_id", F.col("pdf_id") + (earlier.count() if earlier is not None else 0)), out, batch_id)
         df.unpersist()
 
     deduped = links.dropDuplicates(["seq"])
@@ -171,8 +175,59 @@ def scrape_stream(links: DataFrame, read_fetches: Callable[[], DataFrame], out:
 
 
 def scrape_stream_result(spark, out: str) -> DataFrame:
-    """All records so far, with ``pdf_id`` the rank of their arrival, also of those that came late."""
-    return dense_ids(read_output(spark, out), ["seq"], "pdf_id")
+    """All records so far; ``pdf_id`` numbers them in the order in which they were taken, for good."""
+    return _parts_or_nothing(spark, out).drop("part")
+
+
+def _parts_or_nothing(spark: SparkSession, out: str) -> DataFrame:
+    rows = read_parts(spark, out)
+    schema = StructType([StructField("seq", LongType()), *SCRAPE_RECORD.fields, StructField("part", IntegerType())])
+    return rows if rows is not None else spark.createDataFrame([], schema)
+
+
+def keep_arrivals(links: DataFrame, out: str, checkpoint: str) -> None:
+    """Move new arrivals of the stream into a lasting queue, each once, with its ``place`` in it from 0 on."""
+    def per_batch(df: DataFrame, batch_id: int):
+        earlier = read_parts(df.sparkSession, out, before=batch_id)
+        df = df.persist()                                    # ordering reads the batch twice
+        places = dense_ids(df, ["seq"], "place")
+        write_part(places.withColumn("place", F.col("place") + (earlier.count() if earlier is not None else 0)), out, batch_id)
+        df.unpersist()
+
+    run_until_drained(links.dropDuplicates(["seq"]).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint))
+
+
+def scrape_in_runs(links: DataFrame, read_fetches: Callable[[], DataFrame], out: str, checkpoint: str,
+                   to_scrape: int, max_runs: int | None = None, **pages) -> None:
+    """Scrape a growing queue in runs of at most ``to_scrape`` arrivals; read with :func:`scrape_runs_result`.
+
+    A run takes the next arrivals by their place in the queue and leaves the
+    rest to later runs, or to a later call if ``max_runs`` is reached first.
+    Which arrivals it takes follows from the records that complete runs have
+    written, so a run that was stopped is done again with the same ones.
+    ``pages`` chooses pages as in :func:`quire.plans.scrape.scrape_records`.
+    """
+    from quire.plans.scrape import scrape_records
+
+    if to_scrape < 1:
+        return
+    spark = links.sparkSession
+    keep_arrivals(links, f"{out}/queue", checkpoint)
+    queue = read_parts(spark, f"{out}/queue")
+    runs = 0
+    while queue is not None and (max_runs is None or runs < max_runs):
+        done = read_parts(spark, f"{out}/records")
+        first = done.count() if done is not None else 0
+        taken = queue.where((F.col("place") >= first) & (F.col("place") < first + to_scrape))
+        if taken.isEmpty():
+            break
+        write_part(scrape_records(taken, read_fetches(), **pages), f"{out}/records", next_part(spark, f"{out}/records"))
+        runs += 1
+
+
+def scrape_runs_result(spark, out: str) -> DataFrame:
+    """All records so far, with the number of the ``run`` that took each."""
+    return _parts_or_nothing(spark, f"{out}/records").withColumnRenamed("part", "run")
 
 
 def stream_count_vectors(docs: DataFrame, vocab: DataFrame, out: str, checkpoint: str) -> None:

@@ -1,12 +1,15 @@
 """Persistent tables updated run by run must equal one run over everything."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
 
 from quire.operators import fetch
 from quire.plans import scrape
+from quire.schemas import PDF_FETCHES
 from quire.sources.tables import read_table
+from quire.sources.versions import read_parts
 
 
 def _rows(df, drop=()):
@@ -40,6 +43,23 @@ def test_archive_merge_is_idempotent_and_split_invariant(spark, data_dir, scratc
     assert split == whole
 
 
+def test_archive_writes_each_body_once(spark, scratch):
+    at = lambda day: datetime.datetime(2026, 3, day)
+    log = lambda rows: spark.createDataFrame(rows, PDF_FETCHES)
+    first = log([("http://a/x.pdf", at(1), 200, b"one")] * 3 + [("http://b/x.pdf", at(2), 200, b"two"), ("http://b/x.pdf", at(3), 500, None), ("http://c/y.pdf", at(1), 404, b"no")])
+    path = f"{scratch}/archive"
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(path) for f in files)
+    held = lambda df: sorted((r.pdf_url, r.file_name, r.fetched_at.day, bytes(r.content)) for r in df.collect())
+    want = [("http://a/x.pdf", "x.pdf", 1, b"one"), ("http://b/x.pdf", "x.pdf", 2, b"two")]
+    assert held(fetch.archive_pdfs(first, path)) == want
+    before = size()
+    assert held(fetch.archive_pdfs(first, path)) == want and size() == before
+    news = log([("http://a/x.pdf", at(5), 200, b"three"), ("http://b/x.pdf", at(1), 200, b"old")])
+    assert held(fetch.archive_pdfs(news, path)) == [("http://a/x.pdf", "x.pdf", 5, b"three"), want[1]]
+    assert read_parts(spark, path).count() == 3                   # the old copy of b was never written
+    assert held(fetch.archive_pdfs(log([]), f"{scratch}/none")) == []
+
+
 def test_damage_is_an_error_and_half_written_versions_are_ignored(spark, scratch):
     import pytest
     from quire.sources.versions import read_current, write_next

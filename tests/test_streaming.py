@@ -57,9 +57,62 @@ def test_stream_dedupe_and_scrape_survive_restart(spark, data_dir, scratch):
     assert firsts == want
     got = spark.read.parquet(out)
     assert got.count() == got.select("seq").distinct().count() == dedupe_link_queue(queue).count()
-    batch = scrape.scrape_records(queue, fetches).drop("seq", "text")
-    streamed = S.scrape_stream_result(spark, sout).select(batch.columns).collect()
-    assert sorted(map(tuple, streamed), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
+    assert _same_records(S.scrape_stream_result(spark, sout), scrape.scrape_records(queue, fetches))
+
+
+def _same_records(streamed, batch) -> bool:
+    """Equal but for ids, which must be dense; texts by their digest."""
+    ids = sorted(r.pdf_id for r in streamed.select("pdf_id").collect())
+    columns = [F.md5("text").alias("text") if c == "text" else c for c in batch.columns if c != "pdf_id"]
+    one, other = (sorted(map(tuple, rows.select(*columns).collect()), key=repr) for rows in (streamed, batch))
+    return one == other and ids == list(range(len(ids)))
+
+
+def test_written_records_keep_their_ids(spark, data_dir, scratch):
+    staged, src, out = f"{scratch}/staged", f"{scratch}/src", f"{scratch}/out"
+    queue = _split_queue(spark, data_dir, staged, parts=2)
+    fetches = read_table(spark, os.path.join(data_dir, "sf0.001"), "pdf_fetches")
+    # The later half of the queue comes first, so smaller seqs arrive after larger ones were numbered.
+    os.rename(f"{staged}/part0", f"{staged}/late")
+    os.rename(f"{staged}/part1", f"{staged}/part0")
+    os.rename(f"{staged}/late", f"{staged}/part1")
+    _feed(src, staged, 1)
+    S.scrape_stream(S.stream_links(spark, src), lambda: fetches, out, f"{scratch}/ck")
+    before = {r.seq: r.pdf_id for r in S.scrape_stream_result(spark, out).collect()}
+    _feed(src, staged, 2)
+    S.scrape_stream(S.stream_links(spark, src), lambda: fetches, out, f"{scratch}/ck")
+    after = {r.seq: r.pdf_id for r in S.scrape_stream_result(spark, out).collect()}
+    assert len(before) < len(after) == queue.select("seq").distinct().count()
+    assert before.items() <= after.items() and sorted(after.values()) == list(range(len(after)))
+
+
+def test_capped_runs_take_every_link_once(spark, data_dir, scratch):
+    staged, src, out, ck = f"{scratch}/staged", f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    queue = _split_queue(spark, data_dir, staged, parts=2)
+    fetches = read_table(spark, os.path.join(data_dir, "sf0.001"), "pdf_fetches")
+    pages = {"maxpages": 0, "base": 2, "sample_size": 3}
+    n = queue.select("seq").distinct().count()
+    cap = -(-n // 3)
+    _feed(src, staged, 2)
+
+    def fails():
+        raise OSError("made up for the test: the fetch log can't be read")
+
+    S.scrape_in_runs(S.stream_links(spark, src), lambda: fetches, out, ck, cap, max_runs=1, **pages)
+    try:
+        S.scrape_in_runs(S.stream_links(spark, src), fails, out, ck, cap, **pages)
+        raise AssertionError("the failure was hidden")
+    except OSError:
+        pass
+    assert S.scrape_runs_result(spark, out).count() == cap        # the rest stays queued
+    S.scrape_in_runs(S.stream_links(spark, src), lambda: fetches, out, ck, cap, **pages)
+    result = S.scrape_runs_result(spark, out)
+    assert sorted((r.run, r["count"]) for r in result.groupBy("run").count().collect()) == [(0, cap), (1, cap), (2, n - 2 * cap)]
+    columns = ["seq", "from_page", "pdf_url", "dl_status", "scrape_status", "num_pages", "num_pages_scraped", "is_fillable", "text"]
+    batch = scrape.scrape_records(queue, fetches, **pages)
+    assert sorted(map(tuple, result.select(columns).collect()), key=repr) == sorted(map(tuple, batch.select(columns).collect()), key=repr)
+    S.scrape_in_runs(S.stream_links(spark, src), fails, out, ck, cap, **pages)     # nothing left to take
+    assert S.scrape_runs_result(spark, f"{scratch}/unused").count() == 0
 
 
 def test_tables_stored_as_folders(spark, data_dir, scratch):
