@@ -43,5 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == done:
             break
         done = now
+    else:
+        raise ArithmeticError("connected components did not settle")
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -28,6 +28,8 @@ EDIT_SHARE = 0.05
 #: Normalised characters of the benchmark that are searched for at once; a larger one takes more passes.
 BLOCK_CHARS = 8_000_000
 ALIGNED_AT_ONCE = 4096
+#: Pairs of equal q-grams that are held at once, whatever the length of a text and however often it repeats itself.
+PAIRS_AT_ONCE = 1_000_000
 _FILTER_BITS = 22
 
 _LETTER = np.full(256, 32, np.uint8)
@@ -82,14 +84,29 @@ def build_probes(items: list[tuple[int, str]]) -> Probes:
             if len(text) >= Q:
                 owners.append(items[first + i][0])
                 texts.append(text)
-    grams = [qgrams(t) for t in texts]
-    flat = np.concatenate(grams) if grams else np.zeros(0, np.uint64)
+    places = [telling_places(t) for t in texts]
+    flat = np.concatenate([qgrams(t)[p] for t, p in zip(texts, places)]) if texts else np.zeros(0, np.uint64)
     order = np.argsort(flat, kind="stable")
     seen = np.zeros(1 << _FILTER_BITS, bool)
     seen[flat >> np.uint64(64 - _FILTER_BITS)] = True
-    size = [len(g) for g in grams]
-    return Probes(np.array(owners, np.int64), texts, flat[order], np.repeat(np.arange(len(size)), size)[order],
-                  np.concatenate([np.arange(n) for n in size])[order] if size else np.zeros(0, np.int64), seen)
+    return Probes(np.array(owners, np.int64), texts, flat[order], np.repeat(np.arange(len(texts)), [len(p) for p in places])[order],
+                  np.concatenate(places)[order] if texts else np.zeros(0, np.int64), seen)
+
+
+def telling_places(item: np.ndarray) -> np.ndarray:
+    """Places of the q-grams by which every different piece of an item can be found.
+
+    A piece that repeats an earlier one needs none of its own, so an item that
+    says the same over and over has few.
+    """
+    if len(item) <= PIECE:
+        return np.arange(len(item) - Q + 1)
+    starts = np.arange(len(item) - PIECE + 1)
+    first = np.unique(K.span_hashes(item, starts, starts + PIECE), return_index=True)[1]
+    edge = np.zeros(len(item) + 1, np.int64)
+    np.add.at(edge, first, 1)
+    np.add.at(edge, first + PIECE - Q + 1, -1)
+    return np.flatnonzero(np.cumsum(edge))
 
 
 def edit_budget(size: np.ndarray | int) -> np.ndarray | int:
@@ -115,20 +132,45 @@ def aligned(text: np.ndarray, item: np.ndarray, starts: np.ndarray, size: int, d
     return cost.min(axis=1)
 
 
+def windows(at: np.ndarray, count: np.ndarray) -> Iterator[slice]:
+    """Cut ascending places with ``count`` pairs each into runs of about ``PAIRS_AT_ONCE`` pairs.
+
+    Runs overlap by more than a piece with its edits takes, so each piece lies whole in one of them.
+    """
+    overlap = 2 * PIECE
+    total, first = np.cumsum(count), 0
+    while first < len(at):
+        before = total[first] - count[first]
+        last = max(int(np.searchsorted(total, before + PAIRS_AT_ONCE, "right")), int(np.searchsorted(at, at[first] + 2 * overlap, "right")))
+        yield slice(first, last)
+        if last >= len(at):
+            return
+        first = max(first + 1, int(np.searchsorted(at, at[last] - overlap)))
+
+
 def find_items(data: np.ndarray, rows: np.ndarray, probes: Probes) -> tuple[np.ndarray, np.ndarray]:
     """(row, item) for every item of which a row's text holds any piece within the edit budget."""
-    none = np.zeros(0, np.int64), np.zeros(0, np.int64)
     data, rows = normalise(data, rows)
     grams = qgrams(data)
     at = np.flatnonzero(probes.seen[grams >> np.uint64(64 - _FILTER_BITS)])
     low, high = (np.searchsorted(probes.grams, grams[at], side) for side in ("left", "right"))
     at, low, count = at[high > low], low[high > low], (high - low)[high > low]
-    if not len(at):
-        return none
+    hits: set[tuple[int, int]] = set()
+    for part in windows(at, count):
+        _add_hits(data, rows, probes, at[part], low[part], count[part], hits)
+    return tuple(np.array(sorted(hits), np.int64).reshape(-1, 2).T)
+
+
+def _add_hits(data: np.ndarray, rows: np.ndarray, probes: Probes, at: np.ndarray, low: np.ndarray, count: np.ndarray,
+              hits: set[tuple[int, int]]) -> None:
+    """Add to ``hits`` what the q-grams at the places ``at`` find; each has ``count`` postings from ``low`` on."""
     posting = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
     at = np.repeat(at, count)
     row, item = np.searchsorted(rows, at, "right") - 1, probes.text_of[posting]
     whole = at + Q <= rows[row + 1]
+    if hits:                                                 # what was found needs no second look
+        known = np.array([r * len(probes.texts) + t for r, t in hits])
+        whole &= ~np.isin(row * len(probes.texts) + item, known)
     at, row, item, place = at[whole], row[whole], item[whole], probes.place[posting][whole]
     length = np.array([len(t) for t in probes.texts])
     size = np.minimum(length, PIECE)
@@ -155,9 +197,9 @@ def find_items(data: np.ndarray, rows: np.ndarray, probes: Probes) -> tuple[np.n
     spans = np.concatenate(spans, axis=1)
     spans = spans[:, np.lexsort(spans[:3][::-1])]
     change = np.flatnonzero((spans[:3, 1:] != spans[:3, :-1]).any(axis=0)) + 1
-    hits = set()
+    failed = set()                                           # a text that repeats itself is aligned once, not at every repeat
     for group in np.split(spans, change, axis=1) if spans.shape[1] else []:
-        r, t, start = group[:3, 0]
+        r, t, start = group[:3, 0].tolist()
         if (r, t) in hits:
             continue
         edge = np.zeros(length[t] - size[t] + 2, np.int64)
@@ -165,12 +207,18 @@ def find_items(data: np.ndarray, rows: np.ndarray, probes: Probes) -> tuple[np.n
         np.add.at(edge, group[4] + 1, -1)
         support = np.cumsum(edge[:-1])
         starts = np.flatnonzero(support)
+        text, reach = data[rows[r]:rows[r + 1]], 2 * int(budget[t]) + 1
+        part = text[max(int(starts[0]) + start, 0):max(int(starts[-1]) + int(size[t]) + start + reach, 0)]
+        case = hash((t, min(int(starts[0]) + start, 0), starts.tobytes(), part.tobytes()))
+        if case in failed:
+            continue
         # The piece with most shared q-grams settles most cases; only then are the others worth a look.
         for some in (np.array([support.argmax()]), *np.split(starts, range(ALIGNED_AT_ONCE, len(starts), ALIGNED_AT_ONCE))):
-            if (aligned(data[rows[r]:rows[r + 1]], probes.texts[t], some, int(size[t]), int(start), 2 * int(budget[t]) + 1) <= budget[t]).any():
+            if (aligned(text, probes.texts[t], some, int(size[t]), start, reach) <= budget[t]).any():
                 hits.add((r, t))
                 break
-    return tuple(np.array(sorted(hits), np.int64).reshape(-1, 2).T) if hits else none
+        else:
+            failed.add(case)
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[Probes]:

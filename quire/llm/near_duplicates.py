@@ -34,8 +34,9 @@ MIN_PERCENT = 85
 SKETCH = 64
 #: Two linked sets share none of their 8 smallest values with probability 0.15 ** 8 at most.
 KEYS = 8
-#: Estimates err by 0.044 (one standard deviation) at the threshold, so this leaves out one link in 300,000.
-SLACK = 0.20
+#: How far below the threshold a sketch's estimate may lie for its document to be compared in full.
+#: By the binomial tail over 64 sampled values, this leaves out fewer than one link in ten million at 80 % or more.
+SLACK = 0.32
 BLOCK_ROWS = 1024
 #: Bits of the filter that spares texts outside all clusters a shuffle: 1 MB, whatever the corpus's size.
 FILTER_SLOTS = 1 << 23

@@ -61,6 +61,33 @@ def test_any_excerpt_of_an_item_is_found():
     assert {(90, True), (90, False), (101, True), (70, False)} <= seen
 
 
+def test_long_repetitive_texts_take_bounded_memory():
+    # Made-up texts that say one thing over and over, as the benchmark item does.
+    import tracemalloc
+    laugh, beat = "ha " * 400_000, "la la lo " * 130_000
+    probes = D.build_probes([(1, "ha " * 30_000), (2, "la la lo " * 9_000), (3, "a question that nobody asks anywhere in these texts at all, or in any other text")])
+    assert len(probes.grams) < 600
+    for text, want in ((laugh, {0}), (beat, {1}), (laugh[:600_000] + beat[:600_000], {0, 1}), (("ha " * 5 + "words. ") * 3_000, set())):
+        data = np.frombuffer(text.encode(), np.uint8)
+        tracemalloc.start()
+        found = D.find_items(data, np.array([0, len(data)]), probes)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert set(found[1].tolist()) == want
+        assert peak < 1e9
+
+
+def test_windows_leave_no_piece_out(monkeypatch):
+    rng = random.Random(5)
+    item = "".join(rng.choices("abe", k=300))                    # few symbols, so q-grams repeat by chance
+    probes = D.build_probes([(1, item)])
+    monkeypatch.setattr(D, "PAIRS_AT_ONCE", 50)
+    for start in range(0, 1200, 37):
+        text = "".join(rng.choices("cd ", k=start)) + item[100:200] + "".join(rng.choices("cd ", k=500))
+        data = np.frombuffer(text.encode(), np.uint8)
+        assert len(D.find_items(data, np.array([0, len(data)]), probes)[0]) == 1
+
+
 def test_planted_passages(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(3000)]
