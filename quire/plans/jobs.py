@@ -9,6 +9,8 @@ merge into in a lasting place, all else in a fresh sub-folder per run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -475,10 +477,29 @@ def entity_label_counts(spark, root):
     return entities.entity_label_counts(entities.gazetteer_mentions(docs, _t(spark, root, "gazetteer")), docs)
 
 
+def _tagger(spark, root):
+    """The tagger learned from reviewed sentences (four fifths of them), fitted once for an unchanged table."""
+    from quire.operators import tagger
+    reviewed = _t(spark, root, "first_sentences").where("names IS NOT NULL")
+    path = table_path_for(spark, f"entity-tagger-{table_stamp(spark, table_path(root, 'first_sentences'))}", root)
+    if read_current(spark, f"{path}/quality") is None:
+        fitted, held_out = reviewed.where("sentence_id % 5 != 0"), reviewed.where("sentence_id % 5 = 0")
+        model_path = f"{path}/{uuid.uuid4().hex}"
+        found = tagger.tag_names(held_out, tagger.train_tagger(fitted, model_path))
+        write_next(tagger.tagging_quality(found, held_out, fitted).withColumn("model_path", F.lit(model_path)), f"{path}/quality")
+    return tagger.load_tagger(spark, read_current(spark, f"{path}/quality").first().model_path)
+
+
+def learned_entities(spark, root):
+    """Names of people, places and offices in all first sentences; precision and recall are kept beside the saved tagger."""
+    from quire.operators import tagger
+    return tagger.tag_names(_t(spark, root, "first_sentences"), _tagger(spark, root))
+
+
 def extract_entities(spark, root):
-    tagged = entities.extract_entities(_docs(spark, root), _t(spark, root, "gazetteer"))
-    return tagged.select("doc_id", F.posexplode_outer("nlp").alias("pos", "m")).where("pos IS NOT NULL").select(
-        "doc_id", F.col("pos").cast("int").alias("pos"), "m.text", "m.ner", "m.begin", "m.end")
+    """Names, addresses, dates and amounts in the first sentence of each scraped text."""
+    from quire.operators import tagger
+    return tagger.first_sentence_entities(_docs(spark, root), _tagger(spark, root))
 
 
 # ---------------------------------------------------------------- learning

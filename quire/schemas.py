@@ -19,6 +19,9 @@ SCRAPE_HISTORY = _s(("source_file", StringType()), ("line_no", LongType()), ("re
 DOC_TEXTS = _s(("doc_id", LongType()), ("source", StringType()), ("pdf_url", StringType()),
                ("scraped_at", TimestampType()), ("text", StringType()), ("form_label", IntegerType()))
 
+FIRST_SENTENCES = _s(("sentence_id", LongType()), ("sentence", StringType()), ("names", ArrayType(StructType([
+    StructField("begin", IntegerType()), StructField("end", IntegerType()), StructField("ner", StringType())]))))
+
 LEXICON = _s(("lemma", StringType()))
 LEMMA_EXCEPTIONS = _s(("form", StringType()), ("lemma", StringType()))
 GAZETTEER = _s(("phrase", StringType()), ("ner", StringType()))
@@ -29,6 +32,7 @@ TABLES = {
     "pdf_fetches": PDF_FETCHES,
     "scrape_history": SCRAPE_HISTORY,
     "doc_texts": DOC_TEXTS,
+    "first_sentences": FIRST_SENTENCES,
     "lexicon": LEXICON,
     "lemma_exceptions": LEMMA_EXCEPTIONS,
     "gazetteer": GAZETTEER,
