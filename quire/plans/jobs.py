@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import entities, features, fetch, links, pdf, text
-from quire.plans import scrape
+from quire.plans import downloads, scrape
 from quire.sources import history
 from quire.session import scratch_path, table_path_for
 from quire.sources.tables import read_table, table_path
@@ -234,6 +234,29 @@ def retry_failed_links(spark, root):
     return scrape.retry_failed_links(_t(spark, root, "link_queue"), _t(spark, root, "pdf_fetches"))
 
 
+def _download_store(spark, root, name):
+    """Where downloads for these links from this site are kept."""
+    stamp = table_stamp(spark, *(table_path(root, t) for t in ("link_queue", "pdf_fetches")))
+    return table_path_for(spark, f"{name}-{stamp}", root)
+
+
+def download_queue(spark, root):
+    """Requests, last turn and outcome of every queued PDF link, with the fetch log as the site."""
+    return downloads.download_queue(_t(spark, root, "link_queue"), downloads.from_log(_t(spark, root, "pdf_fetches")),
+                                    _download_store(spark, root, "download_queue"))
+
+
+def download_and_scrape(spark, root):
+    """Every queued PDF link downloaded, kept as a file and scraped, with the fetch log's latest answers as the site."""
+    fetches = _t(spark, root, "pdf_fetches")
+
+    def latest(requests):
+        found = fetch.fetch_requests(requests, fetches)
+        return found.select("request_url", "http_status", "content")
+
+    return downloads.download_and_scrape(_t(spark, root, "link_queue"), latest, _download_store(spark, root, "downloads"))
+
+
 # ---------------------------------------------------------------- text
 
 def _docs(spark, root):
