@@ -206,17 +206,21 @@ def approx_distinct_terms(docs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return est.join(n_docs, "source").select("source", "n_docs", "n_terms_est")
 
 
+#: Terms that a frequent-items sketch tracks: its counts err by 3.5 / 2^17 of all tokens at most.
+TRACKED_TERMS = 98_000
+
+
 def approx_top_terms(docs: DataFrame, support: float = 0.001) -> DataFrame:
-    """Terms above ``support`` of all tokens, with their counts.
+    """Terms above ``support`` of all tokens, with approximate counts, in one pass.
 
-    Counts are combined map-side, so a very frequent term never concentrates
-    in one task; the cut-off sits between the required support and half of
-    it, so rounding in the total cannot drop a qualifying term.
+    Every task keeps a frequent-items sketch of bounded size, and only
+    sketches are merged.  The cut-off lies halfway between the required
+    support and half of it, farther from both than a count can err.
     """
     toks = explode_terms(docs, [], T.tokenize(F.col("text")))
-    total = toks.select(F.count(F.lit(1))).scalar()
-    counts = toks.groupBy("term").agg(F.count(F.lit(1)).alias("cf_est"))
-    return counts.where(F.col("cf_est") >= total * F.lit(support * 0.75))
+    top = toks.agg(F.count("term").alias("total"), F.expr(f"approx_top_k(term, {int(2 / support)}, {TRACKED_TERMS})").alias("top"))
+    return (top.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * F.lit(support * 0.75))
+               .select(F.col("item").alias("term"), F.col("count").alias("cf_est")))
 
 
 def _tokens_sql() -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import entities, features, fetch, links, pdf, text
-from quire.plans import downloads, scrape
+from quire.plans import catalog, downloads, scrape
 from quire.sources import history
 from quire.session import scratch_path, table_path_for
 from quire.sources.tables import read_table, table_path
@@ -410,6 +410,16 @@ def merge_scrape_results(spark, root):
     return history.merge_scrape_results(loaded, table_path_for(spark, "merged_scrapes", root))
 
 
+def pdf_catalog(spark, root):
+    """All earlier scrape files and the present queue in one lasting table, also to be queried as ``pdf_catalog``."""
+    stamp = table_stamp(spark, *(table_path(root, t) for t in ("link_queue", "pdf_fetches", "scrape_history")))
+    path = table_path_for(spark, f"pdf_catalog-{stamp}", root)
+    catalog.add_run(catalog.file_records(history.loaded_records(_parsed_history(spark, root))), path)
+    catalog.add_run(catalog.queue_records(_records(spark, root)), path)
+    catalog.catalog(spark, path).createOrReplaceTempView("pdf_catalog")
+    return spark.sql("SELECT * FROM pdf_catalog")
+
+
 def history_entities(spark, root):
     return history.history_entities(history.loaded_records(_parsed_history(spark, root)))
 
