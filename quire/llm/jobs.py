@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import (centroids, decontaminate, langid, licenses, mixing, near_duplicates, neighbour_votes, quality,
@@ -92,13 +92,17 @@ def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return centroids.cluster_vectors(read(spark, root, "embeddings"), "vec_id", "embedding", dimensions=64)
 
 
+def own_source() -> Column:
+    """The array of a document's one source; no source sorts after all others."""
+    return F.array(F.coalesce("source", F.lit("\U0010FFFF")))
+
+
 def source_of(docs: DataFrame) -> DataFrame:
-    """Documents with ``sources``, the array of their one source; no source sorts after all others."""
-    return docs.withColumn("sources", F.array(F.coalesce("source", F.lit("\U0010FFFF"))))
+    """Documents with :func:`own_source` as ``sources``."""
+    return docs.withColumn("sources", own_source())
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
-    docs = source_of(read(spark, root, "documents"))
-    return mixing.mix_sources(docs, F.col("sources")).select(
+    return mixing.mix_sources(read(spark, root, "documents"), own_source()).select(
         "row.doc_id", "size", F.col("sources")[0]["size"].alias("source_size"), F.col("sources")[0]["target"].alias("target"), "taken")
