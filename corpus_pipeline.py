@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import decontaminate, langid, mixing, near_duplicates, secret_scan
-from quire.llm.jobs import read, source_of
+from quire.llm.jobs import own_source, read
 from quire.session import scratch_path
 
 #: The least share of a text's character n-grams that its language must explain.
@@ -51,7 +51,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the mix takes, with their words, the words taken and how often that repeats them."""
     columns = docs.columns
-    mixed = mixing.mix_sources(source_of(docs), F.col("sources")).filter("taken > 0")
+    mixed = mixing.mix_sources(docs, own_source()).filter("taken > 0")
     own = {"mix_size": F.col("size"), "mix_taken": F.col("taken"), "mix_repeats": F.col("taken") / F.col("size")}
     return mixed.select(*(F.col("row")[c].alias(c) for c in columns), *(c.alias(n) for n, c in own.items() if n not in columns))
 
