@@ -97,11 +97,6 @@ def own_source() -> Column:
     return F.array(F.coalesce("source", F.lit("\U0010FFFF")))
 
 
-def source_of(docs: DataFrame) -> DataFrame:
-    """Documents with :func:`own_source` as ``sources``."""
-    return docs.withColumn("sources", own_source())
-
-
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     return mixing.mix_sources(read(spark, root, "documents"), own_source()).select(
