@@ -18,12 +18,10 @@ from quire.operators.parallel import spread
 #: Licence sentences as their licences word them; none holds a break of its own.
 SENTENCES = {
     "apache-notice": 'Licensed under the Apache License, Version 2.0 (the "License");',
-    "apache-short": "Licensed under the Apache License, Version 2.0.",
     "apache-comply": "you may not use this file except in compliance with the License.",
     "apache-copy": "You may obtain a copy of the License at",
     "mit-name": "The MIT License (MIT)",
     "mit-short": "Released under the MIT License.",
-    "mit-short-2": "Licensed under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
                  "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
                  "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
@@ -52,9 +50,9 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
     ("MIT", ("mit-grant", "mit-notice")),
-    ("MIT", ("mit-short",)), ("MIT", ("mit-short-2",)), ("MIT", ("mit-name",)),
+    ("MIT", ("mit-short",)), ("MIT", ("mit-name",)),
     ("Apache-2.0", ("apache-notice", "apache-comply", "apache-copy")),
-    ("Apache-2.0", ("apache-notice",)), ("Apache-2.0", ("apache-short",)),
+    ("Apache-2.0", ("apache-notice",)),
     ("GPL-3.0-or-later", ("gpl-free",)), ("GPL-3.0-only", ("gpl3-short",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-short",)), ("CC-BY-NC-4.0", ("cc-by-nc",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-short",)), ("CC-BY-SA-4.0", ("cc-by-sa",)),
@@ -75,8 +73,18 @@ NAMES = {
     "BSL-1.0": ("Boost Software License, Version 1.0",), "ISC": ("ISC License",), "Zlib": ("zlib License",),
     "CC0-1.0": ("CC0 1.0 Universal License", "CC0 1.0 license"), "Unlicense": ("Unlicense",),
 }
-NOTICES = ("Licensed under the {}.", "Released under the {}.", "Distributed under the {}.", "This project is licensed under the {}.",
-           "This software is licensed under the {}.", "This work is licensed under the {}.")
+#: Short names, which notices use without "the".
+SHORT_NAMES = {
+    "GPL-2.0-only": ("GPLv2", "GPL v2", "GPL-2.0"), "GPL-3.0-only": ("GPLv3", "GPL v3", "GPL-3.0"), "LGPL-2.1-only": ("LGPLv2.1",), "LGPL-3.0-only": ("LGPLv3", "LGPL v3"),
+    "AGPL-3.0-only": ("AGPLv3", "AGPL v3"), "MPL-2.0": ("MPL 2.0",), "Apache-2.0": ("Apache 2.0",), "MIT": ("MIT",), "CC0-1.0": ("CC0 1.0", "CC0"),
+    **{f"CC-{kind}-4.0": (f"CC {kind} 4.0",) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+}
+#: Identifiers that a tag may name beside the licences above.
+TAGGED = ("GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later", "0BSD")
+#: What stands before a name that says nothing by itself: "SPDX-License-Identifier: MIT".
+TAGS = {"spdx-tag": "SPDX-License-Identifier:", "license-tag": "License:"}
+#: How notices begin and end around a name, in normalised sentences: all say the same.
+NOTICE = r"^(?:this [a-z]+ is )?(?:licensed|released|distributed|available) under (?:the terms (?:and conditions )?of )?(?:the |a )?(.*?)(?: the license)?$"
 #: Sentences that tell a licence by themselves, from standard notices and full texts.
 TELLING = {
     "Apache-2.0": ("Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",),
@@ -125,25 +133,32 @@ def _add_wordings() -> None:
             rules += [(f"{short}-{end}", (whole,)), (f"{short}-{end}", (kind, tail))]
         rules.append((f"{short}-only", (heading,)))
     wordings = [(licence, sentence) for licence, sentences in TELLING.items() for sentence in sentences]
-    wordings += [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
+    wordings += [(licence, f"Licensed under {name}.") for names_by_licence in (NAMES, SHORT_NAMES) for licence, names in names_by_licence.items() for name in names]
+    wordings += [(licence, name) for licence, names in NAMES.items() for name in names if name.endswith("License")]
     for i, (licence, sentence) in enumerate(wordings):
         if add(f"{licence}-{i}", sentence):
             rules.append((licence, (f"{licence}-{i}",)))
+    for name, tag in TAGS.items():
+        add(name, tag)
+    for licence in dict.fromkeys((*NAMES, *SHORT_NAMES, *TAGGED)):
+        for name in dict.fromkeys((licence, *SHORT_NAMES.get(licence, ()))):
+            add(f"name-{name.replace(' ', '-')}", name)
+            rules[:0] = [(licence, (tag, f"name-{name.replace(' ', '-')}")) for tag in TAGS if f"name-{name.replace(' ', '-')}" in SENTENCES]
     RULES = (*(r for r in rules if len(r[1]) > 1), *RULES, *(r for r in rules if len(r[1]) == 1))
 
 
 def _plain(sentence: str) -> str:
-    return " ".join(re.findall(r"[a-z0-9]+", sentence.lower()))
+    return re.sub(NOTICE, r"notice \1", " ".join(re.findall(r"[a-z0-9]+", sentence.lower())))
 
 
 _add_wordings()
 #: Every known sentence holds one of these, so other texts need not be cut up.
-CUES = ("licen", "software", "redistribut", "cc0 1.0")
+CUES = ("licen", "software", "redistribut", "cc0 1.0", "released under", "distributed under", "available under")
 
 
 def normalise(text: Column) -> Column:
-    """Lower case, with one blank for each run of anything but letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, with one blank for each run of anything but letters and digits, and one opening for all notices."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), NOTICE, "notice $1")
 
 
 def sentence_ids(text: Column, breaks: str, known: Mapping[str, str] = SENTENCES) -> Column:

@@ -51,13 +51,23 @@ def test_common_licences_by_notice_and_heading(spark):
          "copyright notice and this permission notice appear in all copies.\n", "ISC"),
         ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n", "CC0-1.0"), ("Eclipse Public License - v 2.0\n\n", "EPL-2.0"),
         ("This is free and unencumbered software released into the public domain.\n", "Unlicense"),
+        ("# SPDX-License-Identifier: MIT\nimport os", "MIT"), ("// SPDX-License-Identifier: GPL-2.0-or-later\n", "GPL-2.0-or-later"), ("License: MIT", "MIT"),
+        ("License: Apache-2.0\nName: x", "Apache-2.0"), ("Licensed under GPLv3.", "GPL-3.0-only"), ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        ('This file is licensed under the Apache License, Version 2.0 (the "License");\n', "Apache-2.0"), ("MIT License\n\nCopyright (c) 2021 Nobody", "MIT"),
         ("This project is licensed under the Mozilla Public License 2.0.", "MPL-2.0"), ("This project is licensed under the MIT License.", "MIT"),
     ]
     out = L.scan_licenses(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
     assert {r.doc_id: r.licenses for r in out} == {i: [licence] for i, (_, licence) in enumerate(cases)}
 
 
+def test_a_name_alone_names_no_licence(spark):
+    rows = [(0, "She studied at MIT. The software license: none."), (1, "MIT\nlicense fees")]
+    assert all(r.licenses == [] for r in L.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+
+
 def test_every_sentence_is_one_and_has_a_cue():
-    for sentence in L.SENTENCES.values():
+    for name, sentence in L.SENTENCES.items():
+        if name.startswith("name-"):
+            continue                                         # counts only after a tag, which has one
         assert len(re.split(r"(?<=[.:;!?])\s+|\n", sentence)) == 1, sentence
         assert any(c in sentence.lower() or sentence.startswith("Licensed") for c in L.CUES), sentence
