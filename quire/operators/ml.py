@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions import text as T
+from quire.operators.pdf import FILLABLE, fillable_verdict, joined_text
 
 HASH_FEATURES = 1 << 18
 EVERY_TERM = (1 << 31) - 1
@@ -141,6 +142,23 @@ def evaluate_form_classifier(model: PipelineModel, docs: DataFrame) -> DataFrame
                  .select(n_train.cast("long").alias("n_train"), "n_test", "accuracy", "auc"))
 
 
+def identify_forms(decoded: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every stored PDF as a fillable form, a form to print, another document or unknown.
+
+    ``decoded`` comes from :func:`quire.operators.pdf.decoded_documents` with
+    all text.  Fields anywhere in a document make it fillable; ``form_prob``
+    is judged from its text alone, and NULL where that can't be extracted or
+    holds no letters.
+    """
+    texts = decoded.select("pdf_url", fillable_verdict(0).alias("is_fillable"),
+                           F.when(F.col("readable") & F.col("text_ok"), joined_text(F.col("pages"))).alias("text"))
+    prob = F.when(F.col("text").rlike(r"\p{L}"), vector_to_array("probability")[1])
+    kind = (F.when(F.col("is_fillable") == FILLABLE, "fillable").when(F.col("form_prob").isNull(), "unknown")
+             .when(F.col("form_prob") >= 0.5, "print").otherwise("other"))
+    return (model.transform(with_form_cues(texts)).select("pdf_url", "is_fillable", prob.alias("form_prob"))
+                 .withColumn("kind", kind))
+
+
 # ---------------------------------------------------------------- unsupervised
 
 def cluster_documents(docs: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 30) -> DataFrame:

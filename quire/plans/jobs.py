@@ -551,6 +551,13 @@ def predict_form_labels(spark, root):
     return ml.score_forms(model, docs.where(F.col("form_label").isNull()))
 
 
+def identify_forms(spark, root):
+    """Fillable forms by their fields and forms to print by their text, learned from reviewed texts."""
+    from quire.operators import ml
+    model = ml.train_form_classifier(_docs(spark, root), model_path=scratch_path(spark, "form_classifier"))
+    return ml.identify_forms(_decoded(spark, root), model)
+
+
 def cluster_documents(spark, root):
     from quire.operators import ml
     return ml.cluster_documents(_docs(spark, root), k=20)

@@ -17,3 +17,31 @@ def test_form_classifier_held_out_quality(spark, data_dir, scale):
     bad = scored.where((F.col("form_prob") < 0) | (F.col("form_prob") > 1)
                        | (F.col("is_form") != (F.col("form_prob") >= 0.5))).count()
     assert bad == 0
+
+
+def test_forms_are_identified_by_fields_and_text(spark, data_dir):
+    from quire.plans import jobs
+    root = os.path.join(data_dir, "sf0.01")
+    rows = jobs.identify_forms(spark, root).collect()
+    fetched = read_table(spark, root, "pdf_fetches").toPandas().sort_values("fetched_at").drop_duplicates("pdf_url", keep="last")
+    assert sorted(r.pdf_url for r in rows) == sorted(fetched[(fetched.http_status == 200) & fetched.content.notna()].pdf_url)
+    for r in rows:
+        want = ("fillable" if r.is_fillable == "Fillable PDF." else "unknown" if r.form_prob is None else "print" if r.form_prob >= 0.5 else "other")
+        assert r.kind == want and (r.form_prob is None or 0 <= r.form_prob <= 1)
+    judged = [(r.form_prob, r.is_fillable == "Fillable PDF.") for r in rows if r.form_prob is not None]
+    forms, others = [p for p, f in judged if f], [p for p, f in judged if not f]
+    assert sum((a > b) + (a == b) / 2 for a in forms for b in others) >= 0.9 * len(forms) * len(others)
+
+
+def test_text_alone_judges_forms_to_print(spark):
+    """Made-up documents: a printed form, prose, a scan without text and a broken file."""
+    form = "Name: ____ Date: __/__/____ Signature: ____ [ ] Yes [ ] No applicant form office use only "
+    prose = "the river ran past the old mill and over the stones of the weir "
+    labelled = [(i, (form if i % 2 else prose) * (1 + i % 4), i % 2) for i in range(60)]
+    model = ml.train_form_classifier(spark.createDataFrame(labelled, "doc_id long, text string, form_label int"))
+    page = lambda t: [(1, t, [])]
+    docs = [("form", True, True, page(form)), ("prose", True, True, page(prose)), ("scan", True, True, page("")), ("broken", False, False, None)]
+    annots = "array<struct<annot_pos:int,subtype:string,own_ft:string,field_type:string,array_indirect:boolean,annot_indirect:boolean>>"
+    decoded = spark.createDataFrame(docs, f"pdf_url string, readable boolean, text_ok boolean, pages array<struct<page_no:int,text:string,annots:{annots}>>")
+    assert {r.pdf_url: r.kind for r in ml.identify_forms(decoded, model).collect()} == {
+        "form": "print", "prose": "other", "scan": "unknown", "broken": "unknown"}
