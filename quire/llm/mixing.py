@@ -59,6 +59,14 @@ def route(patterns: Mapping[tuple[str, ...], int], wanted: Mapping[str, int], ma
     for _ in range(max_repeats):
         for p, size in patterns.items():
             spare[p] += size
+            # What a pattern's own sources have room for needs no search.
+            for s in p:
+                amount = min(spare[p], room[s])
+                if amount:
+                    flow[p, s] = flow.get((p, s), 0) + amount
+                    into[s].add(p)
+                    spare[p] -= amount
+                    room[s] -= amount
         while True:
             # Shortest path from a pattern with words left to a source with room.
             came: dict = {p: None for p in patterns if spare[p] > 0}
@@ -122,7 +130,7 @@ def mix_sources(docs: DataFrame, memberships: Column, weights: Sequence[float] =
     rows.select("pattern", "order", "size").write.parquet(path)
     sized = spark.read.parquet(path).withColumn("bucket", F.shiftright("order", 64 - _BUCKET_BITS))
 
-    patterns = {tuple(r["pattern"]): r["size"] for r in sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect()}
+    patterns = dict(sorted((tuple(r["pattern"]), r["size"]) for r in sized.groupBy("pattern").agg(F.sum("size").alias("size")).collect()))
     sizes: dict[str, int] = {}
     for pattern, size in patterns.items():
         for source in pattern:

@@ -1,6 +1,7 @@
 """Source mixing: targets, the flow against brute force, and the words taken."""
 import itertools
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ def test_flow_is_largest_and_cheapest():
         assert (sum(got.values()), -sum(max(a - patterns[p], 0) for p, a in got.items())) == (best or (0, 0))
 
 
+def test_many_separate_sources_are_routed_at_once():
+    patterns = {(f"s{i}",): i % 7 + 1 for i in range(100_000)}
+    start = time.monotonic()
+    taken = M.route(patterns, {s: i % 11 for i, (s,) in enumerate(patterns)}, 2)
+    assert time.monotonic() - start < 20
+    assert all(taken[p] == min(i % 11, 2 * n) for i, (p, n) in enumerate(patterns.items()))
+
+
 def mixed(spark, rows):
     frame = spark.createDataFrame(rows, "doc_id long, text string, size string, sources array<string>")
     return M.mix_sources(frame, F.col("sources")).collect()
