@@ -62,3 +62,17 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert back[1].text is None and back[1].from_page is None and back[1].error == "boom"
     raw = b"".join(open(p, "rb").read() for p in __import__("glob").glob(f"{scratch}/csv/*.csv"))
     assert b"\r\n" in raw and raw.startswith(b"pdf_id`from_page`")
+
+
+def test_csv_files_stay_below_their_limit_when_one_text_fills_a_partition(spark, scratch):
+    from pathlib import Path
+
+    from pyspark.sql import functions as F
+
+    from quire.schemas import SCRAPE_RECORD
+    from quire.sources import csvio
+    filled = {"pdf_id": F.col("id"), "text": F.repeat(F.lit("word "), F.lit(200))}
+    rows = spark.range(300).coalesce(1).select(*[filled.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCRAPE_RECORD.fields])
+    csvio.write_scrape_csv(rows, f"{scratch}/csv", file_bytes=50_000)
+    assert max(p.stat().st_size for p in Path(scratch, "csv").glob("*.csv")) <= 50_000
+    assert csvio.read_scrape_csv(spark, f"{scratch}/csv").select("pdf_id").distinct().count() == 300
