@@ -1,5 +1,7 @@
 import os
 
+import pyarrow as pa
+
 from pyspark.sql import functions as F
 
 from quire.operators import pdf
@@ -52,3 +54,13 @@ def test_revisions_tell_what_changed(spark):
     out = pdf.document_revisions(spark.createDataFrame(rows, PDF_FETCHES)).orderBy("fetched_at").collect()
     assert [(r.previous_num_pages, r.num_pages, r.text_changed) for r in out] == [(1, 1, False), (1, 2, True), (2, 2, False), (2, None, None)]
     assert [r.is_fillable for r in out] == [pdf.NOT_FILLABLE, pdf.NOT_FILLABLE, pdf.FILLABLE, pdf.CHECK_FAILED]
+
+
+def test_decoded_rows_leave_the_worker_in_small_groups(spark, monkeypatch):
+    df, taken = spark.createDataFrame([], "pdf_url string, content binary"), []
+    monkeypatch.setattr(type(df), "mapInArrow", lambda self, run, schema: taken.append(run) or self)
+    pdf.decode_pdfs(df)
+    batch = pa.record_batch({"pdf_url": [f"u{i}" for i in range(5000)], "content": [b"made-up body, not a PDF"] * 5000})
+    groups = list(taken[0]([batch]))
+    assert max(g.num_rows for g in groups) <= 2048
+    assert [u for g in groups for u in g.column("pdf_url").to_pylist()] == batch.column("pdf_url").to_pylist()
