@@ -9,6 +9,9 @@ a very common word over several tasks.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
@@ -55,19 +58,22 @@ def remove_stopwords(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def stem_array_udf(algorithm: str):
-    """Pandas UDF stemming every token of an ``array<string>`` column.
+    """Arrow UDF stemming every token of an ``array<string>`` column.
 
-    Runs Arrow-batched; the stemmer memoises per Python worker, so each
-    distinct word is stemmed once per worker, and no token is shuffled.
+    Tokens stay in Arrow arrays: only a batch's distinct words become Python
+    strings and are stemmed, and no token is shuffled.
     """
-    from pyspark.sql.functions import pandas_udf
+    from pyspark.sql.functions import arrow_udf
 
-    @pandas_udf(ArrayType(StringType()))
-    def stem(arrays):
-        import pandas as pd
+    @arrow_udf(ArrayType(StringType()))
+    def stem(arrays: pa.Array) -> pa.Array:
         from quire.functions.stemmers import STEMMERS
         f = STEMMERS[algorithm]
-        return pd.Series([None if a is None else [f(t) for t in a] for a in arrays])
+        words = arrays.flatten().dictionary_encode()
+        stems = pa.array([f(t) for t in words.dictionary.to_pylist()], pa.string()).take(words.indices)
+        sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
+        return pa.ListArray.from_arrays(offsets, stems, mask=arrays.is_null())
 
     return stem
 

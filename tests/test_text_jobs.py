@@ -39,3 +39,12 @@ def test_concat_text_skips_null_and_empty(spark):
                                  "doc_id long, source string, text string")
     got = {r.source: (r.n_docs, r.text) for r in text.concat_text(docs).collect()}
     assert got == {"s": (2, "abcd"), "t": (0, "")}
+
+
+def test_stemming_keeps_tokens_in_arrow_arrays():
+    import pyarrow as pa
+
+    from quire.operators.text import stem_array_udf
+    tokens = pa.array([["running", "forms", "running"], None, [], ["forms"]])
+    stems = stem_array_udf("porter").func(tokens)
+    assert isinstance(stems, pa.ListArray) and stems.to_pylist() == [["run", "form", "run"], None, [], ["form"]]
