@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Word tokenising in five regex steps (Java regex, also valid in DuckDB):
-# contractions' endings, then punctuation, become spaces; split on ASCII
-# white space; strip edge apostrophes and one trailing dot; keep tokens made
-# only of letters.  So "don't" gives "do", while "re-use", "x2" and "a/b"
-# are dropped whole.
-CONTRACTIONS = r"(?iU)n't\b|'(s|m|d|ll|re|ve)\b"
-PUNCTUATION = r'[,;:@#$%&?!*()\[\]{}<>"]|--|\.{2,}'
-ASCII_SPACE = r"[ \t\n\x0B\f\r]+"
-EDGE_MARKS = r"^'+|'*\.?'*\z"
-LETTERS_ONLY = r"^\p{L}+\z"
+# Word tokenising in three regex steps (Java regex): contractions' endings,
+# then punctuation, become spaces; then words are taken that stand between
+# ASCII white space, are made only of letters, and may have apostrophes at
+# their edges and one trailing dot, which are left out.  So "don't" gives
+# "do", while "re-use", "x2" and "a/b" are dropped whole.
+CONTRACTIONS = r"(?iU)(?:n't|'(?:s|m|d|ll|re|ve))\b"
+PUNCTUATION = r'[,;:@#$%&?!*()\[\]{}<>"]++|--|\.{2,}'
+WORD = r"(?<![^ \t\n\x0B\f\r])'*+(\p{L}++)'*+\.?'*+(?![^ \t\n\x0B\f\r])"
 # Words as a default document-term analyser sees them: runs of two or more
 # letters, digits or underscores in lowercased text.
 ANALYSED_WORD = r"[\p{L}\p{N}_]{2,}"
@@ -39,8 +37,7 @@ def tokenize(text) -> Column:
     NULL text gives NULL.
     """
     t = F.regexp_replace(F.regexp_replace(_c(text), CONTRACTIONS, " "), PUNCTUATION, " ")
-    parts = F.transform(F.split(t, ASCII_SPACE), lambda p: F.regexp_replace(p, EDGE_MARKS, ""))
-    return F.transform(F.filter(parts, lambda p: p.rlike(LETTERS_ONLY)), lower)
+    return F.regexp_extract_all(lower(t), F.lit(WORD), 1)
 
 
 def analysed_words(text) -> Column:

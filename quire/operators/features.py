@@ -153,11 +153,12 @@ def term_matrix(docs: DataFrame, terms: list[str]) -> DataFrame:
     lowered = [t.lower() for t in terms]
     if len(set(lowered)) != len(terms) or "doc_id" in lowered:
         raise ValueError("term columns must be distinct ignoring case and differ from doc_id")
-    toks = T.tokenize(F.col("text"))
+    # Each text is tokenised once; an outer generator keeps Spark from copying the tokenizer into every column.
+    found = docs.select("doc_id", F.explode_outer(F.array(F.filter(T.tokenize(F.col("text")), lambda x: x.isin(*terms)))).alias("found"))
     def occurrences(term):
-        return F.coalesce(F.size(F.filter(toks, lambda x: x == F.lit(term))), F.lit(0)).cast("long")
+        return F.coalesce(F.size(F.filter("found", lambda x: x == F.lit(term))), F.lit(0)).cast("long")
     cols = [occurrences(t).alias(t) for t in terms]
-    return docs.select("doc_id", *cols)
+    return found.select("doc_id", *cols)
 
 
 def top_terms_corpus(docs: DataFrame, stop_words: DataFrame, n: int = 100) -> DataFrame:

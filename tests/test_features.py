@@ -41,3 +41,11 @@ def test_hash_vectors_are_unit_norm(spark):
     for d in (1, 2, 3):
         assert math.isclose(sum(r.value ** 2 for r in rows if r.doc_id == d), 1.0)
     assert all(0 <= r.bucket < features.HASH_FEATURES for r in rows)
+
+
+def test_term_matrix_tokenises_each_text_once(spark):
+    from quire.operators.features import term_matrix
+    docs = spark.createDataFrame([(1, "Fee, form; fee"), (2, None), (3, "")], "doc_id long, text string").repartition(2)
+    matrix = term_matrix(docs, ["form", "fee", "tax"])
+    assert sorted(tuple(r) for r in matrix.collect()) == [(1, 1, 2, 0), (2, 0, 0, 0), (3, 0, 0, 0)]
+    assert matrix._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
