@@ -88,31 +88,32 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def count_ngrams(rows: DataFrame, order: int, fold: np.ndarray = FOLD,
                  trusted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
-    """Character n-gram counts (lang, key, n) over all rows' text, per lang.
+    """Character n-gram counts (lang, key, n, doubted) over all rows' text, per lang.
 
-    ``trusted`` takes a slice's bytes and row offsets and says which rows
-    count.  Each task sends one partial count per language and key.
+    ``trusted`` takes a slice's bytes and row offsets and says which rows count
+    as ``n``; the others count as ``doubted``.  Each task sends one partial
+    count per language and key.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters: dict[str, Counter] = {}
+        counters: dict[tuple[str, bool], Counter] = {}
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), object)
             for first, data, offsets in K.text_slices(batch.column(0)):
                 keys, lang = ngram_keys(data, offsets, order, fold), langs[first:first + len(offsets) - 1]
-                if trusted is not None:
-                    lang = np.where(trusted(data, offsets), lang, None)
+                sure = trusted(data, offsets) if trusted is not None else np.ones(len(lang), bool)
                 of_byte = np.repeat(np.arange(len(lang)), np.diff(offsets))
-                for name in set(lang) - {None}:
-                    counters.setdefault(name, Counter()).add(keys[(lang == name)[of_byte]])
-        for name, counter in counters.items():
+                for name, kind in {*zip(lang, sure.tolist())} - {(None, True), (None, False)}:
+                    counters.setdefault((name, kind), Counter()).add(keys[((lang == name) & (sure == kind))[of_byte]])
+        for (name, kind), counter in counters.items():
             keys, counts = counter.result()
             for i in range(0, len(keys), 100_000):
                 part = slice(i, i + 100_000)
                 yield pa.record_batch([pa.array([name] * len(keys[part]), pa.string()), pa.array(keys[part].astype(np.int32)),
-                                       pa.array(counts[part].astype(np.int64))], ["lang", "key", "n"])
+                                       pa.array(counts[part] * kind, pa.int64()), pa.array(counts[part] * (not kind), pa.int64())],
+                                      ["lang", "key", "n", "doubted"])
 
-    return (rows.select("text", "lang").mapInArrow(count, "lang string, key int, n long")
-            .groupBy("lang", "key").agg(F.sum("n").alias("n")))
+    return (rows.select("text", "lang").mapInArrow(count, "lang string, key int, n long, doubted long")
+            .groupBy("lang", "key").agg(F.sum("n").alias("n"), F.sum("doubted").alias("doubted")))
 
 
 @dataclass(frozen=True)

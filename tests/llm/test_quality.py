@@ -1,11 +1,13 @@
 """Quality measures against a plain per-word count, and the model against its definition."""
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from quire.llm import ngram_model as M
 from quire.llm.quality import quality_rules
+from quire.llm.word_pairs import PRIOR
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made-up texts: empty, blank, marks, repeated lines and windows, accents, odd white space, a long one.
@@ -82,3 +84,48 @@ def test_shuffled_and_too_plain_texts_are_rejected(spark):
     assert all(out[i].kept for i in range(400))
     assert all(out[1000 + i].log_perplexity > out[1000 + i].high and not out[1000 + i].kept for i in range(5))
     assert all(out[2000 + i].log_perplexity < out[2000 + i].low and not out[2000 + i].kept for i in range(5))
+
+
+def test_word_order_is_judged_by_the_corpus(spark):
+    """Made-up words that all begin and end alike, so that only the order of whole words tells a shuffled text."""
+    rng = np.random.default_rng(8)
+    words = ["ab" + "".join(rng.choice(list("cdefghklmnoprstu"), 4)) + "ba" for _ in range(300)]
+    after = rng.integers(0, 300, (300, 4))
+
+    def prose():
+        at, text = rng.integers(300), []
+        for _ in range(rng.integers(60, 300)):
+            at = after[at, rng.integers(4)]
+            text.append(words[at])
+        return text
+
+    texts = [prose() for _ in range(400)]
+    rows = [(i, " ".join(t), "en") for i, t in enumerate(texts)] + [(1000 + i, " ".join(rng.permutation(t)), "en") for i, t in enumerate(texts[:5])]
+    out = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(out[i].kept for i in range(400))
+    assert all(out[1000 + i].log_perplexity <= out[1000 + i].high and not out[1000 + i].kept for i in range(5))
+
+
+def test_a_language_of_marked_up_texts_has_a_model(spark):
+    """Made-up marked-up texts, and letters drawn at random among them."""
+    rng = np.random.default_rng(9)
+    words = ["".join(rng.choice(list("aeioulnrst"), rng.integers(2, 8))) for _ in range(200)]
+    rows = [(i, " ".join(f"<b>{w}</b>" for w in rng.choice(words, 80)), "xx") for i in range(200)]
+    rows += [(1000 + i, " ".join("".join(rng.choice(list("bcdfghjkmpqvwxyz"), 7)) for _ in range(80)), "xx") for i in range(3)]
+    out = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert all(out[i].kept and out[i].log_perplexity > 0 for i in range(200))
+    assert not any(out[1000 + i].kept for i in range(3))
+
+
+def test_word_surprise_follows_its_definition(spark):
+    """Counts gathered over several blocks give the same probabilities as one plain count."""
+    texts = ["a b a c", "b a", None, "a b", "c", " "]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    out = {r.doc_id: r.word_log_perplexity for r in quality_rules(docs).collect()}
+    rows = [["<"] + (t or "").split() for t in texts]
+    single = Counter(w for r in rows if len(r) > 1 for w in r)
+    pairs = Counter(p for r in rows for p in zip(r, r[1:]))
+    total = sum(n for w, n in single.items() if w != "<")
+    for i, r in enumerate(rows):
+        want = [-np.log((pairs[v, w] - 1 + PRIOR * max(single[w] - 1, 0.5) / total) / (single[v] - 1 + PRIOR)) for v, w in zip(r, r[1:])]
+        assert out[i] == pytest.approx(np.mean(want) if want else 0)
