@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import kernels as K
 from quire.llm.ngram_model import NgramModel, count_ngrams, fit_kneser_ney, ngram_keys, summed
-from quire.llm.word_pairs import corpus_counts, in_blocks, range_count, unpacked, word_surprise
+from quire.llm.word_pairs import corpus_counts, in_blocks, known_counts, range_count, unpacked, word_surprise
 from quire.operators.parallel import spread
 from quire.session import scratch_path, ship_package
 
@@ -95,9 +95,12 @@ def measure(docs: DataFrame, models: dict[str, NgramModel]) -> DataFrame:
 
     def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         # Blocks of equal name are copies of each other, and so are their answers.
-        docs = unpacked(blocks["docs"][0])
         answers = answers.group_by("range", use_threads=False).aggregate([("size", "first"), ("n", "first")]).rename_columns(["range", "size", "n"])
-        wording, langs = word_surprise(docs, answers, ranges), np.array(docs["lang"].to_pylist(), object)
+        known = known_counts(blocks["docs"][0], answers, ranges)
+        return pa.concat_tables([score_part(unpacked(part), known) for part in blocks["docs"][0]] * len(blocks))
+
+    def score_part(docs: pa.Table, known: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+        wording, langs = word_surprise(docs, known, ranges), np.array(docs["lang"].to_pylist(), object)
         parts = []
         for first, data, rows in K.text_slices(docs["text"]):
             size = len(rows) - 1
@@ -111,9 +114,8 @@ def measure(docs: DataFrame, models: dict[str, NgramModel]) -> DataFrame:
                     surprise[at] = -model.log_probs(ngram_keys(data, rows, model.order)[at])
             out["log_perplexity"] = np.bincount(of_byte, surprise, size) / np.maximum(np.diff(rows), 1)
             parts.append(pa.table({name: out[name] for name in _COMPUTED}))
-        table = (pa.concat_tables(parts).add_column(0, "lang", docs["lang"]).add_column(0, "doc_id", docs["doc_id"])
-                 .append_column("word_log_perplexity", pa.array(wording)))
-        return pa.concat_tables([table] * len(blocks))
+        return (pa.concat_tables(parts).add_column(0, "lang", docs["lang"]).add_column(0, "doc_id", docs["doc_id"])
+                .append_column("word_log_perplexity", pa.array(wording)))
 
     return (blocks.groupBy("block").cogroup(corpus_counts(blocks, ranges).groupBy("block")).applyInArrow(score, _MEASURES))
 

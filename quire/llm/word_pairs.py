@@ -3,7 +3,9 @@
 These counts grow with the corpus, so they are never gathered in one place.
 Documents are packed into blocks of bounded size.  Each block sends its distinct
 words and pairs to ranges of their hashes; a range adds up what all blocks sent
-and answers each block with the totals.  A word's probability after the one
+and answers each block with the totals.  The larger the blocks, the fewer words
+and pairs are sent more than once, so a block has several parts, and only one
+of them is worked on at a time.  A word's probability after the one
 before it then mixes the pair's share with the word's own (Dirichlet smoothing).
 """
 
@@ -18,9 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm import kernels as K
+from quire.llm.ngram_model import summed
 
-#: Text bytes of a block, about; the hashes of its words and pairs take some twenty times as much memory.
-BLOCK_BYTES = 8 << 20
+#: Text bytes of a part, about; the hashes of its words and pairs take some twenty times as much memory.
+PART_BYTES = 8 << 20
+#: Parts of a block; its distinct words and pairs take some twice as much memory as its text.
+BLOCK_PARTS = 4
 #: Text bytes for each range: so few that the last 32 bits of a hash tell a range's words and pairs apart, all but one in 2,000.
 RANGE_BYTES = 16 << 20
 #: How many sightings of a word outweigh what is known of its followers in general.
@@ -35,29 +40,39 @@ def range_count(docs: DataFrame) -> int:
 
 
 def in_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` (with text and lang) as one row (block, docs) per block, a compressed Arrow stream that :func:`unpacked` reads."""
+    """``docs`` (with text and lang) as one row (block, docs) per block; each of its parts is a compressed Arrow stream that :func:`unpacked` reads."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        parts, held, size = [], [], 0
         for batch in batches:
             for first, data, rows in K.text_slices(batch["text"]):
                 held.append(batch.slice(first, len(rows) - 1))
                 size += len(data)
-                if size >= BLOCK_BYTES:
-                    yield packed(held)
+                if size >= PART_BYTES:
+                    parts.append(packed(held))
                     held, size = [], 0
+                if len(parts) == BLOCK_PARTS:
+                    yield named(parts)
+                    parts = []
         if held:
-            yield packed(held)
+            parts.append(packed(held))
+        if parts:
+            yield named(parts)
 
-    def packed(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def packed(held: list[pa.RecordBatch]) -> bytes:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as out:
             out.write_table(pa.Table.from_batches(held).combine_chunks())
-        body = sink.getvalue().to_pybytes()
+        return sink.getvalue().to_pybytes()
+
+    def named(parts: list[bytes]) -> pa.RecordBatch:
         # Named by its content, so that a repeated task gives the same block.
-        return pa.record_batch({"block": pa.array([int.from_bytes(blake2b(body, digest_size=8).digest(), "little", signed=True)]),
-                                "docs": pa.array([body], pa.binary())})
+        name = blake2b(digest_size=8)
+        for part in parts:
+            name.update(part)
+        return pa.record_batch({"block": pa.array([int.from_bytes(name.digest(), "little", signed=True)]),
+                                "docs": pa.array([parts], pa.list_(pa.binary()))})
 
-    return docs.mapInArrow(pack, "block long, docs binary").repartition("block")
+    return docs.mapInArrow(pack, "block long, docs array<binary>").repartition("block")
 
 
 def unpacked(docs: pa.Scalar) -> pa.Table:
@@ -93,6 +108,15 @@ def _weighed(sizes: np.ndarray, words: np.ndarray, pairs: np.ndarray, language:
             np.concatenate((np.ones(2 * len(words), np.int64), sizes > 0, sizes)))
 
 
+def _distinct(parts: pa.ListScalar, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct keys, in order, and how often each counts."""
+    keys, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for part in parts:
+        more = summed(*_weighed(*_keys(unpacked(part), ranges)))
+        keys, n = summed(*map(np.concatenate, zip((keys, n), more)))
+    return keys, n
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers below 2**32, first all lowest bytes, then the next ones: mostly zeros, which compress well."""
     return pa.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
@@ -108,11 +132,7 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, docs in zip(batch["block"], batch["docs"]):
-                keys, count = _weighed(*_keys(unpacked(docs), ranges))
-                order = np.argsort(keys)
-                keys = keys[order]
-                first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-                keys, n = keys[first], np.add.reduceat(count[order], first)
+                keys, n = _distinct(docs, ranges)
                 at = np.flatnonzero(np.diff((keys >> _HALF).astype(np.int64), prepend=-1))
                 for i, j in zip(at, [*at[1:], len(keys)]):
                     yield pa.record_batch({"range": pa.array([int(keys[i] >> _HALF)], pa.int32()), "block": pa.array([block.as_py()], pa.int64()),
@@ -133,16 +153,22 @@ def corpus_counts(blocks: DataFrame, ranges: int) -> DataFrame:
             .groupBy("range").applyInArrow(answer, "block long, range int, size int, n binary"))
 
 
-def word_surprise(docs: pa.Table, answers: pa.Table, ranges: int) -> np.ndarray:
+def known_counts(parts: pa.ListScalar, answers: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct keys, in order, and how often the corpus holds each; ``answers`` are its rows of :func:`corpus_counts`."""
+    answers = answers.sort_by("range")
+    counts = [_numbers(x, size) for x, size in zip(answers["n"], answers["size"].to_pylist())]
+    return _distinct(parts, ranges)[0], np.concatenate(counts)
+
+
+def word_surprise(docs: pa.Table, known: tuple[np.ndarray, np.ndarray], ranges: int) -> np.ndarray:
     """Mean negative log-probability of each row's words, each given the one before; 0 without words.
 
-    ``answers`` are the block's rows of :func:`corpus_counts`.  The occurrence
-    that is judged doesn't count as evidence for itself.
+    ``known`` comes from :func:`known_counts` of the block that ``docs`` are a
+    part of.  The occurrence that is judged doesn't count as evidence for itself.
     """
     sizes, words, pairs, language = _keys(docs, ranges)
-    answers = answers.sort_by("range")
-    counts = np.concatenate([_numbers(x, size) for x, size in zip(answers["n"], answers["size"].to_pylist())]).astype(np.float64)
-    _, which = np.unique(_weighed(sizes, words, pairs, language)[0], return_inverse=True)
+    keys, which = np.unique(_weighed(sizes, words, pairs, language)[0], return_inverse=True)
+    counts = known[1][np.searchsorted(known[0], keys)].astype(np.float64)
     word, pair, starts, total = np.split(counts[which], np.cumsum([len(words), len(pairs), len(language)]))
     row = np.repeat(np.arange(len(sizes)), sizes)
     before = np.concatenate((word[:1], word[:-1]))

@@ -4,8 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quire.llm import ngram_model as M
+from quire.llm import word_pairs
 from quire.llm.quality import quality_rules
 from quire.llm.word_pairs import PRIOR
 
@@ -129,3 +131,18 @@ def test_word_surprise_follows_its_definition(spark):
     for i, r in enumerate(rows):
         want = [-np.log((pairs[v, w] - 1 + PRIOR * max(single[w] - 1, 0.5) / total) / (single[v] - 1 + PRIOR)) for v, w in zip(r, r[1:])]
         assert out[i] == pytest.approx(np.mean(want) if want else 0)
+
+
+def test_parts_of_a_block_ask_once(spark, monkeypatch):
+    """Made-up texts in several parts: the block sends each distinct word and pair once, and scores stay the same."""
+    rows = [(i, f"one two three four five six seven eight nine ten word{i % 3}", "en") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    sent = []
+    for size in (1 << 20, 200):
+        monkeypatch.setattr(word_pairs, "PART_BYTES", size)
+        monkeypatch.setattr(word_pairs, "BLOCK_PARTS", 1000)
+        blocks = word_pairs.in_blocks(docs)
+        assert [r[0] > 1 for r in blocks.select(F.size("docs")).collect()] == [size == 200]
+        sent.append(word_pairs.corpus_counts(blocks, 1).agg(F.sum("size")).first()[0])
+    # 13 words, 13 pairs (1 at the start, 9 inside, 3 at the end), a start mark and the number of words.
+    assert sent == [28, 28]
