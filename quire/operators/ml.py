@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from quire.functions import text as T
 from quire.operators.pdf import FILLABLE, fillable_verdict, joined_text
+from quire.operators.text import explode_terms
+from quire.session import saved
 
 HASH_FEATURES = 1 << 18
 EVERY_TERM = (1 << 31) - 1
@@ -180,19 +182,26 @@ def topic_model(docs: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 20,
     """
     data = with_terms(docs)
     if stop_words is not None:
-        kept = (data.select("doc_id", F.explode("terms").alias("word")).join(stop_words.select("word"), "word", "left_anti")
+        kept = (explode_terms(data, ["doc_id"], "terms", "word").join(stop_words.select("word"), "word", "left_anti")
                     .groupBy("doc_id").agg(F.collect_list("word").alias("terms")))
         data = data.drop("terms").join(kept, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast("array<string>")))
     cv = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=EVERY_TERM, minDF=1)
     lda = LDA(featuresCol="counts", k=k, seed=seed, maxIter=max_iter, optimizer="online",
               topicDistributionCol="mix")
-    model = Pipeline(stages=[cv, lda]).fit(data)
-    mixed = model.transform(data)
-    doc_topics = mixed.select("doc_id", F.posexplode(vector_to_array("mix")).alias("topic", "weight")) \
+    # Persisted (not checkpointed): the optimiser reads the counts in every
+    # iteration, and the texts shall not be split into words each time.
+    terms = data.select("doc_id", "terms").persist()
+    counter = cv.fit(terms)
+    counts = counter.transform(terms).select("doc_id", "counts").persist()
+    model = lda.fit(counts)
+    mixed = saved(model.transform(counts).select("doc_id", vector_to_array("mix").alias("mix")), "doc_topics")
+    counts.unpersist()
+    terms.unpersist()
+    doc_topics = mixed.select("doc_id", F.posexplode("mix").alias("topic", "weight")) \
                       .select("doc_id", F.col("topic").cast("int"), "weight")
-    vocab = docs.sparkSession.createDataFrame(list(enumerate(model.stages[0].vocabulary)),
+    vocab = docs.sparkSession.createDataFrame(list(enumerate(counter.vocabulary)),
                                               "term_index int, term string")
-    desc = model.stages[1].describeTopics(10)
+    desc = model.describeTopics(10)
     topic_terms = (desc.select(F.col("topic").cast("int"),
                                F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "z"))
                        .select("topic", F.col("rank").cast("int"),

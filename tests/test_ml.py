@@ -45,3 +45,18 @@ def test_text_alone_judges_forms_to_print(spark):
     decoded = spark.createDataFrame(docs, f"pdf_url string, readable boolean, text_ok boolean, pages array<struct<page_no:int,text:string,annots:{annots}>>")
     assert {r.pdf_url: r.kind for r in ml.identify_forms(decoded, model).collect()} == {
         "form": "print", "prose": "other", "scan": "unknown", "broken": "unknown"}
+
+
+@pytest.mark.parametrize("learn", [lambda docs: ml.topic_model(docs, k=2, max_iter=4)[0]])
+def test_learning_splits_each_text_once(spark, learn):
+    """Made-up texts that count how often they are read."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        reads.add(1)
+        return ("river mill stone " if i % 2 else "form permit signature ") * (1 + i % 5)
+
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), text("id").alias("text"))
+    assert {r.doc_id for r in learn(docs).collect()} == set(range(60))
+    assert reads.value == 60
