@@ -166,11 +166,14 @@ def identify_forms(decoded: DataFrame, model: PipelineModel) -> DataFrame:
 def cluster_documents(docs: DataFrame, k: int = 20, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """K-means over L2-normalised TF-IDF vectors (cosine geometry); one row per document."""
     data = with_terms(docs)
-    stages = tfidf_pipeline() + [Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-                                 KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed,
-                                        maxIter=max_iter)]
-    model = Pipeline(stages=stages).fit(data)
-    return model.transform(data).select("doc_id", F.col("cluster").cast("int").alias("cluster"))
+    hashing, idf = tfidf_pipeline()
+    # Persisted (not checkpointed): weighing and clustering read the counts
+    # many times, and the texts shall not be split into words each time.
+    counts = hashing.transform(data).select("tf").persist()
+    model = Pipeline(stages=[idf, Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
+                             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter)]).fit(counts)
+    counts.unpersist()
+    return model.transform(hashing.transform(data)).select("doc_id", F.col("cluster").cast("int").alias("cluster"))
 
 
 def topic_model(docs: DataFrame, k: int = 10, seed: int = 7, max_iter: int = 20,

@@ -47,8 +47,8 @@ def test_text_alone_judges_forms_to_print(spark):
         "form": "print", "prose": "other", "scan": "unknown", "broken": "unknown"}
 
 
-@pytest.mark.parametrize("learn", [lambda docs: ml.topic_model(docs, k=2, max_iter=4)[0]])
-def test_learning_splits_each_text_once(spark, learn):
+@pytest.mark.parametrize("learn, times", [(lambda docs: ml.cluster_documents(docs, k=2), 2), (lambda docs: ml.topic_model(docs, k=2, max_iter=4)[0], 1)])
+def test_learning_seldom_splits_texts(spark, learn, times):
     """Made-up texts that count how often they are read."""
     reads = spark.sparkContext.accumulator(0)
 
@@ -59,4 +59,4 @@ def test_learning_splits_each_text_once(spark, learn):
 
     docs = spark.range(60).select(F.col("id").alias("doc_id"), text("id").alias("text"))
     assert {r.doc_id for r in learn(docs).collect()} == set(range(60))
-    assert reads.value == 60
+    assert reads.value == 60 * times
