@@ -40,6 +40,25 @@ def tokenize(text) -> Column:
     return F.regexp_extract_all(lower(t), F.lit(WORD), 1)
 
 
+def word_counts(words) -> Column:
+    """``array<struct<term, count>>``: each distinct word of an array with its occurrences, in code-point order.
+
+    Equal words stand together once sorted, so a word's count is the distance
+    between the ends of its run and the one before.  NULL words give NULL.
+    """
+    def runs(ordered):
+        ends = F.transform(ordered, lambda word, i: F.when(
+            ~word.eqNullSafe(F.get(ordered, i + 1)), F.struct(word.alias("term"), (i + 1).alias("end"))))
+        return F.filter(ends, lambda run: run.isNotNull())
+
+    def counts(ended):
+        return F.transform(ended, lambda run, i: F.struct(
+            run["term"].alias("term"), (run["end"] - F.coalesce(F.get(ended, i - 1)["end"], F.lit(0))).cast("long").alias("count")))
+
+    # Arrays of one element give each step's result a name, so that it is worked out once.
+    return F.transform(F.transform(F.array(F.sort_array(_c(words))), runs), counts)[0]
+
+
 def analysed_words(text) -> Column:
     """Raw-text analyser: lowercased runs of 2+ letters, digits or underscores."""
     return F.regexp_extract_all(lower(text), F.lit(ANALYSED_WORD), 0)

@@ -2,7 +2,7 @@
 
 Everything is a long, sparse table ``(doc_id, term, value)``: the document-term
 matrix is never made dense.  Shuffles happen only at changes of key:
-``(doc_id, term)`` for counts (combined map-side), ``term`` for document
+``(doc_id, term)`` for counts (added up within each row first), ``term`` for document
 frequencies, and ``doc_id`` for row norms.
 
 Tables with one row a term are saved before term counts are joined to them:
@@ -32,8 +32,19 @@ def doc_terms(docs: DataFrame, min_len: int = 2, **normalise) -> DataFrame:
     if normalise:
         rows = preprocess(docs, **{"stemmer": None, **normalise}).where(F.length("token") >= min_len)
         return rows.groupBy("doc_id", F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("count"))
-    toks = explode_terms(docs, ["doc_id"], F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= min_len))
-    return toks.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
+    words = F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= min_len)
+    return _counted(docs, words)
+
+
+def _counted(docs: DataFrame, words) -> DataFrame:
+    """``(doc_id, term, count)`` of an array of words; rows with the same id are one document.
+
+    Words are counted within their row, and rows are dealt out before equal
+    ids are added up.  Grouping them where texts are read would hold the terms
+    of all texts of a task in memory.
+    """
+    rows = explode_terms(docs, ["doc_id"], T.word_counts(words), "counted").select("doc_id", "counted.*")
+    return rows.repartition("doc_id", "term").groupBy("doc_id", "term").agg(F.sum("count").alias("count"))
 
 
 def _idf(n_docs, df_col) -> F.Column:
@@ -90,9 +101,8 @@ def tfidf_vectors_compat(docs: DataFrame) -> DataFrame:
     n_tokens = tokens.select(F.count(F.lit(1))).scalar()
     vocab = saved(tokens.where(F.length("term") >= 2).groupBy("term")
                         .agg(_idf(n_tokens, F.count(F.lit(1))).alias("idf")), "term_weights")
-    words = explode_terms(docs, ["doc_id"], T.analysed_words(F.col("text")))
-    tf = words.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    raw = tf.join(vocab, "term").withColumn("_w", F.col("tf") * F.col("idf"))
+    counts = _counted(docs, T.analysed_words(F.col("text")))
+    raw = counts.join(vocab, "term").withColumn("_w", F.col("count") * F.col("idf"))
     return l2_normalise(raw, "_w", "tfidf").select("doc_id", "term", "tfidf")
 
 
@@ -162,10 +172,7 @@ def term_matrix(docs: DataFrame, terms: list[str]) -> DataFrame:
 
 
 def top_terms_corpus(docs: DataFrame, stop_words: DataFrame, n: int = 100) -> DataFrame:
-    toks = F.filter(T.tokenize(F.col("text")), lambda t: F.length(t) >= 2)
-    counts = (explode_terms(docs, ["doc_id"], toks)
-                  .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("c")))
-    stats = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("c").cast("long").alias("cf"))
+    stats = doc_terms(docs).groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("count").cast("long").alias("cf"))
     # Stop words go once each term is one row, so the join is as small as the vocabulary.
     stats = stats.join(stop_words.select(F.col("word").alias("term")), "term", "left_anti")
     top = stats.orderBy(F.col("df").desc(), F.col("cf").desc(), F.col("term")).limit(n)

@@ -49,3 +49,12 @@ def test_term_matrix_tokenises_each_text_once(spark):
     matrix = term_matrix(docs, ["form", "fee", "tax"])
     assert sorted(tuple(r) for r in matrix.collect()) == [(1, 1, 2, 0), (2, 0, 0, 0), (3, 0, 0, 0)]
     assert matrix._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+
+
+def test_terms_are_counted_within_rows(spark):
+    docs = spark.createDataFrame([(1, "the form the Form"), (1, "form x"), (2, None), (3, ""), (None, "no no")], "doc_id long, text string")
+    counts = features.doc_terms(docs)
+    assert {(r.doc_id, r.term): r["count"] for r in counts.collect()} == {(1, "the"): 2, (1, "form"): 3, (None, "no"): 2}
+    # Printed from the result to the input: nothing is grouped in the tasks that read texts.
+    reading = counts._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Generate" in reading and "Aggregate" not in reading
