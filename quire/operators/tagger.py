@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.entities import first_sentence, matches_with_offsets, tag_entities
-from quire.session import saved
+from quire.session import saved, ship_package
 
 FEATURES = 1 << 15
 #: Words with their inner apostrophes and hyphens, initials with their dot, and single marks.
@@ -71,13 +71,13 @@ def _tag(names: Column) -> Column:
 def train_tagger(reviewed: DataFrame, model_path: str | None = None, reg: float = 1e-3) -> tuple[PipelineModel, list[str]]:
     """Fit on ``sentence`` and ``names`` (begin, end, ner; null: not reviewed); returns the model and its tags."""
     words = word_rows(reviewed.where("names IS NOT NULL"), ["names"])
-    rows = words.select(_tag(F.col("names")).alias("tag"), "features").persist()
+    hashing = HashingTF(inputCol="features", outputCol="hashed", numFeatures=FEATURES, binary=True)
+    # Hashed once and stored, so that memory is left for the rows that the regression goes over again and again.
+    rows = saved(hashing.transform(words.select(_tag(F.col("names")).alias("tag"), "features")).select("tag", "hashed"), "tagged_words")
     tags = sorted(r.tag for r in rows.select("tag").distinct().collect())
     numbered = rows.withColumn("label", (F.array_position(F.array(*map(F.lit, tags or ["O"])), F.col("tag")) - 1).cast("double"))
-    hashing = HashingTF(inputCol="features", outputCol="hashed", numFeatures=FEATURES, binary=True)
     regression = LogisticRegression(featuresCol="hashed", labelCol="label", family="multinomial", regParam=reg, maxIter=40, standardization=False)
-    model = PipelineModel([hashing, regression.fit(hashing.transform(numbered))])
-    rows.unpersist()
+    model = PipelineModel([hashing, regression.fit(numbered)])
     if model_path:
         model.save(f"{model_path}/model")
         reviewed.sparkSession.createDataFrame(list(enumerate(tags)), "number int, tag string").write.parquet(f"{model_path}/tags")
@@ -111,6 +111,7 @@ def tag_names(sentences: DataFrame, tagger: tuple[PipelineModel, list[str]], key
 
     ``key`` must be unique.  Null and blank sentences hold no names.
     """
+    ship_package(sentences.sparkSession)
     model, tags = tagger
     judged = model.transform(word_rows(sentences, [key, "sentence"]))
     line = judged.groupBy(key).agg(F.first("sentence").alias("sentence"), F.sort_array(F.collect_list(F.struct(

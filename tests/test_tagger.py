@@ -46,3 +46,12 @@ def test_likeliest_sequence_equals_trying_all():
         chances = rng.dirichlet(np.ones(5), 4)
         best = max(filter(valid, product(range(5), repeat=4)), key=lambda path: np.prod(chances[range(4), path]))
         assert tagger.likeliest_tags(chances, tags) == list(best)
+
+
+def test_regression_learns_from_stored_vectors(spark, monkeypatch):
+    given, fit = [], tagger.LogisticRegression.fit
+    monkeypatch.setattr(tagger.LogisticRegression, "fit", lambda self, rows: given.append(rows) or fit(self, rows))
+    # Made-up sentence with one reviewed name.
+    reviewed = spark.createDataFrame([(1, "Signed by Ulvanto Greshby.", [(10, 25, "PERSON")])], "sentence_id long, sentence string, names array<struct<begin:int,end:int,ner:string>>")
+    assert tagger.train_tagger(reviewed)[1] == ["B-PERSON", "I-PERSON", "O"]
+    assert "features" not in given[0].columns and "InMemoryTableScan" not in given[0]._jdf.queryExecution().executedPlan().toString()
